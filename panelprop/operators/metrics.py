@@ -71,12 +71,14 @@ def brier(df: DataFrame, group_cols: Sequence[str], y="y", s="s") -> DataFrame:
 def threshold_table(df: DataFrame, group_cols: Sequence[str], y: str = "y", s: str = "s") -> DataFrame:
     """Per group and distinct score: pos, neg, running tp/fp (score >= t), P, N."""
     group_cols = list(group_cols)
+    if not group_cols:
+        raise ValueError("threshold_table needs at least one group column")
     per_score = df.groupBy(*group_cols, s).agg(
         F.sum(F.col(y).cast("long")).alias("pos"), F.sum((1 - F.col(y)).cast("long")).alias("neg")
     )
     cum = prefix_sums(per_score, group_cols, s, ["pos", "neg"], descending=True)
     totals = per_score.groupBy(*group_cols).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    joined = cum.join(totals, group_cols) if group_cols else cum.crossJoin(totals)
+    joined = cum.join(totals, group_cols)
     return joined.withColumnRenamed("cum_pos", "tp").withColumnRenamed("cum_neg", "fp")
 
 
