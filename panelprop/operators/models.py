@@ -121,6 +121,40 @@ class FittedClassifier:
         self.model.write().overwrite().save(path)
 
 
+def knn(k: int = 5) -> ClassifierSpec:
+    return ClassifierSpec("knn", {"k": k})
+
+
+def _row_id(df: DataFrame):
+    return F.xxhash64(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
+
+
+@dataclass
+class NeighbourClassifier:
+    """k-NN classifier: the positive share among the k nearest training rows
+    (exact blocked search; the training rows are the model)."""
+
+    spec: ClassifierSpec
+    train: DataFrame
+    label: str = "target"
+
+    def score(self, df: DataFrame, features: str = "features", out: str = "probability") -> DataFrame:
+        from panelprop.operators.neighbours import k_nearest
+
+        k = int(self.spec.params.get("k", 5))
+        ref = self.train.select(F.col("_nid").alias("vec_id"), F.col("features"))
+        q = df.withColumn("_qid", _row_id(df))
+        query = q.select(F.col("_qid").alias("vec_id"), F.col(features).alias("features")).dropDuplicates(["vec_id"])
+        nb = k_nearest(query, ref, k, exclude_self=False)
+        labels = self.train.select(F.col("_nid").alias("nid"), F.col(self.label).alias("_y"))
+        share = nb.join(labels, "nid").groupBy(F.col("qid").alias("_qid")).agg(F.avg(F.col("_y").cast("double")).alias(out))
+        scored = q.join(share, "_qid", "left").drop("_qid")
+        return scored.withColumn("_proba", F.array(F.lit(1.0) - F.col(out), F.col(out)))
+
+    def save(self, path: str) -> None:
+        self.train.select("_nid", "features", self.label).write.mode("overwrite").parquet(path)
+
+
 def fit_classifier(
     spec: ClassifierSpec,
     rows: DataFrame,
@@ -128,8 +162,11 @@ def fit_classifier(
     label: str = "target",
     weight_col: str | None = None,
     n_classes: int = 2,
-) -> FittedClassifier:
+):
     """Fit on rows holding a feature array and a 0/1 (or 0..k-1) label."""
+    if spec.kind == "knn":
+        keyed = rows.select(F.col(features).alias("features"), F.col(label)).withColumn("_nid", _row_id(rows.select(features, label)))
+        return NeighbourClassifier(spec, keyed, label)
     first = rows.select(F.size(features).alias("d")).first()
     n_features = int(first.d) if first else 0
     n_rows = rows.agg(F.sum(F.col(weight_col)) if weight_col else F.count(F.lit(1))).first()[0] or 1.0
@@ -139,7 +176,11 @@ def fit_classifier(
     return FittedClassifier(spec, model)
 
 
-def load_classifier(path: str, spec: ClassifierSpec) -> FittedClassifier:
+def load_classifier(path: str, spec: ClassifierSpec, label: str = "target"):
+    if spec.kind == "knn":
+        from pyspark.sql import SparkSession
+
+        return NeighbourClassifier(spec, SparkSession.getActiveSession().read.parquet(path), label)
     return FittedClassifier(spec, PipelineModel.load(path))
 
 

@@ -12,7 +12,9 @@ from panelprop.operators.columns import normalize_column_names, numeric_to_doubl
 from panelprop.operators.member_features import add_member_features
 from panelprop.operators.rare_levels import lump_rare_levels
 from panelprop.plans import settings as s
+from panelprop.plans.settings import DEFAULT_CALENDAR as _CAL
 from panelprop.plans.silver import enrichment_silver, members_silver, responders_silver
+from panelprop.plans.silver import greedy_match_sql as _greedy
 from panelprop.session import run_folder
 from panelprop.sources.tables import overwrite_table, read_table
 
@@ -154,3 +156,94 @@ def gold_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate's report on the gold training table, one row per rule."""
     gold = build_gold_training(spark, data_dir)
     return q.validate(gold, gold_expectations(True))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the gold tables.
+
+
+MEMBER_FEATURES_SQL = """
+  LEAST(99, GREATEST(0, COALESCE(CUSTAGE, CASE WHEN EMBRTYP = 'JUV' THEN 10 ELSE 40 END))) AS age_cust,
+  CASE WHEN year(BIRTHDTE) <= 1945 THEN 'F Seniors' WHEN year(BIRTHDTE) <= 1955 THEN 'E LeadBoomers'
+       WHEN year(BIRTHDTE) <= 1964 THEN 'D TailBoomers' WHEN year(BIRTHDTE) <= 1974 THEN 'C GenX'
+       WHEN year(BIRTHDTE) <= 1990 THEN 'B Millennial' WHEN year(BIRTHDTE) <= 2010 THEN 'A GenZ' ELSE 'UNKNOWN' END AS age_segment,
+  CASE WHEN BIRTHDTE IS NULL THEN NULL WHEN year(BIRTHDTE) <= 1942 THEN 65.0 WHEN year(BIRTHDTE) <= 1954 THEN 66.0
+       WHEN year(BIRTHDTE) = 1955 THEN 66.1667 WHEN year(BIRTHDTE) = 1956 THEN 66.3333 WHEN year(BIRTHDTE) = 1957 THEN 66.5
+       WHEN year(BIRTHDTE) = 1958 THEN 66.6667 WHEN year(BIRTHDTE) = 1959 THEN 66.8333 ELSE 67.0 END AS socsec_full_retire_age,
+  CASE WHEN TOTPREM IS NULL OR TOTPREM < 1 THEN 0.0
+       WHEN TRADPREM IS NULL OR ULPREM IS NULL OR VULPREM IS NULL THEN 1.0
+       ELSE LEAST(1.0, (TRADPREM::DOUBLE + ULPREM::DOUBLE + VULPREM::DOUBLE) / TOTPREM::DOUBLE) END AS pct_cvlprem_totprem,
+  CASE WHEN TOTSA IS NULL OR TOTSA < 1 THEN 0.0
+       ELSE LEAST(1.0, COALESCE(TRADSA::DOUBLE, COALESCE(ULSA::DOUBLE, 0) + COALESCE(VULSA::DOUBLE, 0)) / TOTSA::DOUBLE) END AS pct_cvlsa_totsa,
+  CASE WHEN HHAUA IS NULL THEN NULL WHEN HHAUA > 0 THEN 1 ELSE 0 END AS hh_aua,
+  COALESCE(LEAST(HHAUA, 1000000), 1000000) AS hhaua_capped,
+  CASE WHEN COALESCE(HHWRAPOWN, 0) > 0 THEN 1 ELSE 0 END AS hh_own_wrap,
+  LEAST(99, COALESCE(YEARSMEMBER, CASE WHEN YRSPURCH > 0 THEN YRSPURCH END, 25)) AS yearsmember_imputed,
+  CASE WHEN MBRDT IS NULL THEN LEAST(99, COALESCE(YEARSMEMBER, CASE WHEN YRSPURCH > 0 THEN YRSPURCH END, 25))::DOUBLE
+       ELSE GREATEST(0.0, date_diff('day', MBRDT, EFF_BEG_DT) / 365.25) END AS mbr_yrs,
+  PROPASSETS::DOUBLE / GREATEST(0.5, LEAST(99, COALESCE(YEARSMEMBER, CASE WHEN YRSPURCH > 0 THEN YRSPURCH END, 25))) AS tot_aum_per_yrmbr"""
+
+MEMBER_DERIVED_FEATURES_SQL = f"""
+SELECT CIFIDNBR AS cifidnbr, EFF_BEG_DT AS eff_beg_dt, {MEMBER_FEATURES_SQL.replace("AS hhaua_capped", "AS hhaua").replace("AS yearsmember_imputed", "AS yearsmember")}
+FROM member_snapshots"""
+
+
+def _gold_sql(training: bool) -> str:
+    first = f"DATE '{_CAL.first_training_period.isoformat()}'"
+    periods = _CAL.training_periods if training else _CAL.serving
+    where = f"WHERE EFF_BEG_DT >= {first}" if training else ""
+    test = ", ".join(f"DATE '{d.isoformat()}'" for d in _CAL.test)
+    set_type = f", CASE WHEN m.period_start IN ({test}) THEN 'test' ELSE 'train' END AS set_type" if training else ""
+    parts = [
+        f"ms AS (SELECT * FROM member_snapshots {where})",
+        _greedy("SELECT DISTINCT EFF_BEG_DT AS d FROM ms WHERE EFF_BEG_DT IS NOT NULL", periods, "mmatch", "mem_"),
+        f"es AS (SELECT * FROM enrichment_snapshots {where})",
+        _greedy("SELECT DISTINCT EFF_BEG_DT AS d FROM es WHERE EFF_BEG_DT IS NOT NULL", periods, "ematch", "enr_"),
+        f"""members AS (
+  SELECT trim(ms.CIFIDNBR, ' ') AS cifidnbr, strftime(m.period_start, '%Y-%m-%d') AS adjusted_effective_date,
+    ms.EMBRTYP AS embrtyp, NULLIF(ms.SEGMENT, 'AGE UNKNOWN') AS seg0, {MEMBER_FEATURES_SQL} {set_type}
+  FROM ms JOIN mmatch m ON ms.EFF_BEG_DT = m.snapshot_date
+)""",
+        """feat AS (SELECT *, NULLIF(age_segment, 'UNKNOWN') AS ageseg0 FROM members)""",
+        """seg_share AS (SELECT seg0, 100.0 * COUNT(*) / (SELECT COUNT(*) FROM feat) AS pct FROM feat GROUP BY seg0)""",
+        """age_share AS (SELECT ageseg0, 100.0 * COUNT(*) / (SELECT COUNT(*) FROM feat) AS pct FROM feat GROUP BY ageseg0)""",
+        """lumped AS (
+  SELECT feat.*,
+    CASE WHEN feat.seg0 IS NULL THEN NULL WHEN s.pct < 5 THEN 'Others' ELSE feat.seg0 END AS segment_l,
+    CASE WHEN feat.ageseg0 IS NULL THEN NULL WHEN a.pct < 5 THEN 'Others' ELSE feat.ageseg0 END AS age_segment_l
+  FROM feat LEFT JOIN seg_share s ON feat.seg0 = s.seg0 LEFT JOIN age_share a ON feat.ageseg0 = a.ageseg0
+)""",
+        """enr AS (
+  SELECT trim(es.CLIENT_ID, ' ') AS cifidnbr, strftime(m.period_start, '%Y-%m-%d') AS adjusted_effective_date,
+    es.EST_HOUSEHOLD_INCOME AS est_household_income, es.HOME_VALUE AS home_value, es.NUM_CHILDREN AS num_children,
+    es.Urbanicity AS urbanicity, es.NET_WORTH_BAND AS net_worth_band
+  FROM es JOIN ematch m ON es.EFF_BEG_DT = m.snapshot_date
+)""",
+    ]
+    if training:
+        parts += [
+            f"rs AS (SELECT *, CAST(purchase_period_begin_timestamp AS DATE) AS pdate FROM responders WHERE CAST(purchase_period_begin_timestamp AS DATE) >= {first})",
+            _greedy("SELECT DISTINCT pdate AS d FROM rs WHERE pdate IS NOT NULL", periods, "rmatch", "rsp_"),
+            """lab AS (
+  SELECT trim(rs.customer_id_number, ' ') AS cifidnbr, strftime(m.period_start, '%Y-%m-%d') AS adjusted_effective_date, rs.Target AS target
+  FROM rs JOIN rmatch m ON rs.pdate = m.snapshot_date
+)""",
+        ]
+    label_join = "LEFT JOIN lab ON lab.cifidnbr = l.cifidnbr AND lab.adjusted_effective_date = l.adjusted_effective_date" if training else ""
+    label_cols = ", lab.target, l.adjusted_effective_date, l.set_type" if training else ", l.adjusted_effective_date"
+    label_filter = "WHERE lab.target IS NOT NULL" if training else ""
+    return "WITH " + ",\n".join(parts) + f"""
+SELECT l.cifidnbr, l.age_cust::DOUBLE AS age_cust, l.age_segment_l AS age_segment, l.segment_l AS segment, l.embrtyp,
+  l.socsec_full_retire_age::DOUBLE AS socsec_full_retire_age, l.pct_cvlprem_totprem, l.pct_cvlsa_totsa,
+  l.hh_aua::DOUBLE AS hh_aua, l.hhaua_capped::DOUBLE AS hhaua, l.hh_own_wrap::DOUBLE AS hh_own_wrap,
+  l.yearsmember_imputed::DOUBLE AS yearsmember, l.mbr_yrs, l.tot_aum_per_yrmbr,
+  e.est_household_income, e.home_value, e.num_children::DOUBLE AS num_children, e.urbanicity, e.net_worth_band
+  {label_cols}
+FROM lumped l
+LEFT JOIN enr e ON e.cifidnbr = l.cifidnbr AND e.adjusted_effective_date = l.adjusted_effective_date
+{label_join}
+{label_filter}"""
+
+
+GOLD_TRAINING_TABLE_SQL = _gold_sql(True)
+GOLD_SERVING_TABLE_SQL = _gold_sql(False)

@@ -178,3 +178,118 @@ def segment_lift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = [*VERSION, "segment"]
     rk = m.ranking_metrics(m.threshold_table(tagged, groups), groups)
     return rk.select(*groups, "rows", (F.col("positives") / F.col("rows")).alias("response_rate"), "auprc_lift")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names) for the exact
+# results above; tests compare the jobs with it.
+
+_TEST_ROWS_CTE = """
+WITH t AS (
+  SELECT model_name, model_version, cifidnbr, period_start, score AS s, responded AS y,
+         CASE WHEN score >= 0.5 THEN 1 ELSE 0 END AS pred
+  FROM campaign_scores
+  WHERE score_set = 'test' AND responded IN (0, 1) AND score IS NOT NULL
+)"""
+
+_THRESHOLDS_CTE = _TEST_ROWS_CTE + """,
+th AS (
+  SELECT model_name, model_version, s, SUM(y) AS pos, SUM(1 - y) AS neg
+  FROM t GROUP BY model_name, model_version, s
+),
+c AS (
+  SELECT *,
+    SUM(pos) OVER (PARTITION BY model_name, model_version ORDER BY s DESC ROWS UNBOUNDED PRECEDING) AS tp,
+    SUM(neg) OVER (PARTITION BY model_name, model_version ORDER BY s DESC ROWS UNBOUNDED PRECEDING) AS fp,
+    SUM(pos) OVER (PARTITION BY model_name, model_version) AS p_all,
+    SUM(neg) OVER (PARTITION BY model_name, model_version) AS n_all
+  FROM th
+),
+r AS (
+  SELECT model_name, model_version,
+    CASE WHEN MAX(p_all) > 0 AND MAX(n_all) > 0
+         THEN SUM(neg * (2 * tp - pos)) / (2.0 * MAX(p_all) * MAX(n_all)) END AS roc_auc,
+    CASE WHEN MAX(p_all) > 0 THEN SUM(pos * tp / (tp + fp)) / MAX(p_all) ELSE 0.0 END AS auprc,
+    MAX(p_all) / (MAX(p_all) + MAX(n_all)) AS auprc_baseline
+  FROM c GROUP BY model_name, model_version
+)"""
+
+BRIER_SCORE_SQL = _TEST_ROWS_CTE + """
+SELECT model_name, model_version, AVG((s - y) * (s - y)) AS brier FROM t GROUP BY 1, 2"""
+
+CLASSIFICATION_METRICS_SQL = _TEST_ROWS_CTE + """,
+k AS (
+  SELECT model_name, model_version, COUNT(*) AS rows,
+    SUM(CASE WHEN y = 1 AND pred = 1 THEN 1 ELSE 0 END) AS tp,
+    SUM(CASE WHEN y = 0 AND pred = 1 THEN 1 ELSE 0 END) AS fp,
+    SUM(CASE WHEN y = 1 AND pred = 0 THEN 1 ELSE 0 END) AS fn,
+    SUM(CASE WHEN y = pred THEN 1 ELSE 0 END) AS correct
+  FROM t GROUP BY 1, 2
+),
+pr AS (
+  SELECT *, COALESCE(tp / NULLIF(tp + fp, 0), 0.0) AS precision, COALESCE(tp / NULLIF(tp + fn, 0), 0.0) AS recall FROM k
+)
+SELECT model_name, model_version, CAST(rows AS BIGINT) AS rows, precision, recall,
+  COALESCE(2 * precision * recall / NULLIF(precision + recall, 0), 0.0) AS f1, correct / rows AS accuracy
+FROM pr"""
+
+HARD_LOG_LOSS_SQL = _TEST_ROWS_CTE + """
+SELECT model_name, model_version,
+  AVG(-LN(CASE WHEN y = 1 THEN GREATEST(1e-15, LEAST(1 - 1e-15, pred)) ELSE 1 - GREATEST(1e-15, LEAST(1 - 1e-15, pred)) END)) AS log_loss,
+  AVG(-LN(CASE WHEN y = 1 THEN GREATEST(1e-15, LEAST(1 - 1e-15, s)) ELSE 1 - GREATEST(1e-15, LEAST(1 - 1e-15, s)) END)) AS log_loss_proba
+FROM t GROUP BY 1, 2"""
+
+ROC_AUC_SQL = _THRESHOLDS_CTE + """
+SELECT model_name, model_version, roc_auc FROM r"""
+
+AVERAGE_PRECISION_LIFT_SQL = _THRESHOLDS_CTE + """
+SELECT model_name, model_version, auprc, auprc_baseline,
+  CASE WHEN auprc_baseline > 0 THEN auprc / auprc_baseline ELSE 0.0 END AS auprc_lift FROM r"""
+
+ROC_CURVE_SQL = _THRESHOLDS_CTE + """
+SELECT model_name, model_version, s AS threshold, fp / NULLIF(n_all, 0) AS fpr, tp / NULLIF(p_all, 0) AS tpr FROM c"""
+
+PRECISION_RECALL_CURVE_SQL = _THRESHOLDS_CTE + """
+SELECT model_name, model_version, s AS threshold, tp / (tp + fp) AS precision, tp / NULLIF(p_all, 0) AS recall,
+  p_all / (p_all + n_all) AS baseline FROM c"""
+
+CONFUSION_MATRIX_SQL = _TEST_ROWS_CTE + """,
+v AS (SELECT DISTINCT model_name, model_version FROM t),
+cells AS (SELECT * FROM v, (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) AS p(actual, predicted)),
+n AS (SELECT model_name, model_version, y AS actual, pred AS predicted, COUNT(*) AS rows FROM t GROUP BY 1, 2, 3, 4)
+SELECT cells.model_name, cells.model_version, cells.actual, cells.predicted, CAST(COALESCE(n.rows, 0) AS BIGINT) AS rows,
+  COALESCE(COALESCE(n.rows, 0) / NULLIF(SUM(COALESCE(n.rows, 0)) OVER (PARTITION BY cells.model_name, cells.model_version, cells.actual), 0), 0.0) AS share
+FROM cells LEFT JOIN n USING (model_name, model_version, actual, predicted)"""
+
+CALIBRATION_CURVE_SQL = _TEST_ROWS_CTE + """
+SELECT model_name, model_version,
+  CAST((s > 0.1)::INT + (s > 0.2)::INT + (s > 0.3)::INT + (s > 0.4)::INT + (s > 0.5)::INT
+     + (s > 0.6)::INT + (s > 0.7)::INT + (s > 0.8)::INT + (s > 0.9)::INT AS INTEGER) AS bin,
+  CAST(COUNT(*) AS BIGINT) AS rows, AVG(s) AS mean_score, AVG(y) AS response_rate
+FROM t GROUP BY 1, 2, 3"""
+
+TEST_REPORT_SQL = """
+SELECT l.model_name, l.model_version, l.log_loss AS test_log_loss, c.precision AS test_precision, c.recall AS test_recall,
+  c.f1 AS test_f1, a.roc_auc AS test_roc_auc, p.auprc AS test_auprc, p.auprc_baseline AS test_auprc_baseline,
+  p.auprc_lift AS test_auprc_lift, b.brier AS test_brier
+FROM ({ll}) l JOIN ({cm}) c USING (model_name, model_version) JOIN ({auc}) a USING (model_name, model_version)
+JOIN ({ap}) p USING (model_name, model_version) JOIN ({br}) b USING (model_name, model_version)""".format(
+    ll=HARD_LOG_LOSS_SQL, cm=CLASSIFICATION_METRICS_SQL, auc=ROC_AUC_SQL, ap=AVERAGE_PRECISION_LIFT_SQL, br=BRIER_SCORE_SQL
+)
+
+GAINS_BY_DECILE_SQL = _TEST_ROWS_CTE + """,
+rk AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY model_name, model_version ORDER BY s DESC, cifidnbr) AS r,
+    COUNT(*) OVER (PARTITION BY model_name, model_version) AS n,
+    AVG(y) OVER (PARTITION BY model_name, model_version) AS rate
+  FROM t
+),
+d AS (
+  SELECT model_name, model_version, CAST(CEIL(10.0 * r / n) AS INTEGER) AS decile, COUNT(*) AS rows, SUM(y) AS responders, MAX(rate) AS rate
+  FROM rk GROUP BY 1, 2, 3
+)
+SELECT model_name, model_version, decile, CAST(rows AS BIGINT) AS rows, CAST(responders AS BIGINT) AS responders,
+  responders / rows AS response_rate,
+  SUM(responders) OVER (PARTITION BY model_name, model_version ORDER BY decile) / NULLIF(SUM(responders) OVER (PARTITION BY model_name, model_version), 0) AS cum_capture,
+  (responders / rows) / NULLIF(rate, 0) AS lift
+FROM d"""

@@ -96,3 +96,67 @@ def responder_silver_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return responder_silver_job(spark, data_dir).select(
         CLIENT_KEY, "purchase_period_begin_timestamp", "product_line", "target", "adjusted_effective_date", "set_type"
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the silver jobs. The greedy one-to-one date match
+# is unrolled into one step per period.
+
+def greedy_match_sql(dates_sql: str, periods, name: str = "matches", prefix: str = "") -> str:
+    """CTEs ending in ``{name}(period_start, snapshot_date)``; ``dates_sql``
+    selects distinct non-NULL dates as column ``d``."""
+    d, m = f"{prefix}d", f"{prefix}m"
+    ctes = [f"{d}0 AS ({dates_sql})"]
+    picks = []
+    for i, p in enumerate(sorted(periods), start=1):
+        lit = f"DATE '{p.isoformat()}'"
+        ctes.append(
+            f"{m}{i} AS (SELECT {lit} AS period_start, d AS snapshot_date FROM {d}{i - 1} "
+            f"ORDER BY ABS(date_diff('day', {lit}, d)), d LIMIT 1)"
+        )
+        ctes.append(f"{d}{i} AS (SELECT d FROM {d}{i - 1} WHERE d NOT IN (SELECT snapshot_date FROM {m}{i}))")
+        picks.append(f"SELECT * FROM {m}{i}")
+    ctes.append(f"{name} AS (" + " UNION ALL ".join(picks) + ")")
+    return ",\n".join(ctes)
+
+
+def _set_type_sql(col: str = "m.period_start") -> str:
+    test = ", ".join(f"DATE '{d.isoformat()}'" for d in DEFAULT_CALENDAR.test)
+    return f"CASE WHEN {col} IN ({test}) THEN 'test' ELSE 'train' END"
+
+
+_FIRST = f"DATE '{DEFAULT_CALENDAR.first_training_period.isoformat()}'"
+
+MEMBER_SILVER_SQL = f"""
+WITH src AS (SELECT * FROM member_snapshots WHERE EFF_BEG_DT >= {_FIRST}),
+{greedy_match_sql("SELECT DISTINCT EFF_BEG_DT AS d FROM src WHERE EFF_BEG_DT IS NOT NULL", DEFAULT_CALENDAR.training_periods)}
+SELECT trim(src.CIFIDNBR, ' ') AS cifidnbr, src.EFF_BEG_DT AS eff_beg_dt, src.SEGMENT AS segment, src.CUSTAGE AS custage,
+  src.TOTPREM AS totprem, strftime(m.period_start, '%Y-%m-%d') AS adjusted_effective_date, {_set_type_sql()} AS set_type
+FROM src JOIN matches m ON src.EFF_BEG_DT = m.snapshot_date"""
+
+ENRICHMENT_SILVER_SQL = f"""
+WITH src AS (SELECT * FROM enrichment_snapshots WHERE EFF_BEG_DT >= {_FIRST}),
+{greedy_match_sql("SELECT DISTINCT EFF_BEG_DT AS d FROM src WHERE EFF_BEG_DT IS NOT NULL", DEFAULT_CALENDAR.training_periods)}
+SELECT trim(src.CLIENT_ID, ' ') AS cifidnbr, src.EFF_BEG_DT AS eff_beg_dt, src.EST_HOUSEHOLD_INCOME AS est_household_income,
+  src.Urbanicity AS urbanicity, strftime(m.period_start, '%Y-%m-%d') AS adjusted_effective_date, {_set_type_sql()} AS set_type
+FROM src JOIN matches m ON src.EFF_BEG_DT = m.snapshot_date"""
+
+RESPONDER_SILVER_SQL = f"""
+WITH src AS (
+  SELECT *, CAST(purchase_period_begin_timestamp AS DATE) AS pdate FROM responders
+  WHERE CAST(purchase_period_begin_timestamp AS DATE) >= {_FIRST}
+),
+{greedy_match_sql("SELECT DISTINCT pdate AS d FROM src WHERE pdate IS NOT NULL", DEFAULT_CALENDAR.training_periods)}
+SELECT trim(src.customer_id_number, ' ') AS cifidnbr, src.pdate AS purchase_period_begin_timestamp, src.product_line,
+  src.Target AS target, strftime(m.period_start, '%Y-%m-%d') AS adjusted_effective_date, {_set_type_sql()} AS set_type
+FROM src JOIN matches m ON src.pdate = m.snapshot_date"""
+
+SERVING_SILVER_SQL = f"""
+WITH {greedy_match_sql("SELECT DISTINCT EFF_BEG_DT AS d FROM member_snapshots WHERE EFF_BEG_DT IS NOT NULL", DEFAULT_CALENDAR.serving, "mm", "mem_")},
+{greedy_match_sql("SELECT DISTINCT EFF_BEG_DT AS d FROM enrichment_snapshots WHERE EFF_BEG_DT IS NOT NULL", DEFAULT_CALENDAR.serving, "em", "enr_")}
+SELECT 'members' AS source, trim(s.CIFIDNBR, ' ') AS cifidnbr, s.EFF_BEG_DT AS eff_beg_dt,
+  strftime(mm.period_start, '%Y-%m-%d') AS adjusted_effective_date, 'serving' AS set_type
+FROM member_snapshots s JOIN mm ON s.EFF_BEG_DT = mm.snapshot_date
+UNION ALL
+SELECT 'enrichment', trim(e.CLIENT_ID, ' '), e.EFF_BEG_DT, strftime(em.period_start, '%Y-%m-%d'), 'serving'
+FROM enrichment_snapshots e JOIN em ON e.EFF_BEG_DT = em.snapshot_date"""
