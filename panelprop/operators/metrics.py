@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelprop.operators.ranking import prefix_sums, rank_within
+from panelprop.operators.ranking import join_on_keys, prefix_sums, rank_within
 
 CLIP = 1e-15
 CALIBRATION_EDGES = [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
@@ -78,7 +78,7 @@ def threshold_table(df: DataFrame, group_cols: Sequence[str], y: str = "y", s: s
     )
     cum = prefix_sums(per_score, group_cols, s, ["pos", "neg"], descending=True)
     totals = per_score.groupBy(*group_cols).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    joined = cum.join(totals, group_cols)
+    joined = join_on_keys(cum, totals, group_cols)
     return joined.withColumnRenamed("cum_pos", "tp").withColumnRenamed("cum_neg", "fp")
 
 
@@ -161,7 +161,7 @@ def gains_by_decile(df: DataFrame, group_cols: Sequence[str], id_col: str, y="y"
     group_cols = list(group_cols)
     ranked = rank_within(df, group_cols, s, descending=True, tiebreak=[id_col], rank_col="_r")
     sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"), F.avg(F.col(y).cast("double")).alias("_rate"))
-    dec = ranked.join(sizes, group_cols).withColumn(
+    dec = join_on_keys(ranked, sizes, group_cols).withColumn(
         "decile", F.ceil(F.lit(DECILES) * F.col("_r") / F.col("_n")).cast("int")
     )
     per = dec.groupBy(*group_cols, "decile").agg(

@@ -16,6 +16,19 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 2048
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL (group keys may be NULL)."""
+    keys = list(keys)
+    if not keys:
+        raise ValueError("join_on_keys needs at least one key")
+    renamed = right.select(*[F.col(c).alias(f"_rk_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        term = left[k].eqNullSafe(renamed[f"_rk_{k}"])
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, how).drop(*[f"_rk_{k}" for k in keys])
+
+
 def _bucket(order_col: str, lo: float, hi: float, buckets: int, descending: bool):
     scaled = F.floor((F.col(order_col).cast("double") - F.lit(lo)) / F.lit(hi - lo) * F.lit(buckets))
     b = F.least(F.lit(buckets - 1), F.greatest(F.lit(0), scaled)).cast("int")
@@ -64,8 +77,7 @@ def prefix_sums(
     local = tagged.select(
         "*", *[F.sum(v).over(wl).alias(f"_loc_{v}") for v in value_cols]
     )
-    joined = local.join(offsets, [*group_cols, "_bkt"], "left") if group_cols else local.join(offsets, ["_bkt"], "left")
-    out = joined
+    out = join_on_keys(local, offsets, [*group_cols, "_bkt"], "left")
     for v in value_cols:
         out = out.withColumn(f"{prefix}{v}", F.col(f"_off_{v}") + F.col(f"_loc_{v}"))
     drop = ["_bkt"] + [f"_off_{v}" for v in value_cols] + [f"_loc_{v}" for v in value_cols]

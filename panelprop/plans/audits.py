@@ -15,6 +15,8 @@ from panelprop.operators.columns import normalize_column_names, numeric_to_doubl
 from panelprop.operators.member_features import FEATURE_COLUMNS, add_member_features
 from panelprop.operators.rare_levels import RareLevelLumper
 from panelprop.plans import settings as s
+from panelprop.plans.gold import MEMBER_FEATURES_SQL
+from panelprop.plans.silver import greedy_match_sql
 from panelprop.session import run_folder
 from panelprop.sources.tables import overwrite_table, read_table
 from panelprop.sources.upsert import latest_per_key
@@ -199,3 +201,136 @@ def member_bronze_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
     path = out_dir or run_folder(spark, "bronze_members")
     written = overwrite_table(table, path, partition_by=["eff_beg_dt"])
     return written.select("cifidnbr", "eff_beg_dt", "custage", "totprem", "load_ts")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the audit jobs.
+
+CLEAN_CATEGORIES_SQL = """
+WITH raw AS (
+  SELECT 'segment' AS column_name, SEGMENT AS raw_value FROM member_snapshots
+  UNION ALL SELECT 'urbanicity', Urbanicity FROM enrichment_snapshots
+)
+SELECT column_name, raw_value,
+  lower(regexp_replace(regexp_replace(raw_value, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g'), '[^A-Za-z0-9_]+', '_', 'g')) AS clean,
+  CAST(COUNT(*) AS BIGINT) AS rows
+FROM raw GROUP BY 1, 2"""
+
+NEAREST_SNAPSHOT_MATCH_SQL = "WITH " + greedy_match_sql(
+    "SELECT DISTINCT EFF_BEG_DT AS d FROM member_snapshots WHERE EFF_BEG_DT IS NOT NULL", s.DEFAULT_CALENDAR.all_periods
+) + """
+SELECT period_start, snapshot_date, CAST(date_diff('day', period_start, snapshot_date) AS INTEGER) AS gap_days FROM matches"""
+
+SNAPSHOT_CADENCE_AUDIT_SQL = """
+WITH p AS (SELECT DISTINCT trim(CIFIDNBR, ' ') AS cifidnbr, EFF_BEG_DT AS d FROM member_snapshots WHERE EFF_BEG_DT IS NOT NULL),
+g AS (SELECT cifidnbr, date_diff('day', LAG(d) OVER (PARTITION BY cifidnbr ORDER BY d), d) AS gap FROM p)
+SELECT cifidnbr, CAST(COUNT(*) AS BIGINT) AS n_dates, CAST(MIN(gap) AS INTEGER) AS min_gap, CAST(MAX(gap) AS INTEGER) AS max_gap,
+  MAX(gap) - MIN(gap) <= 5 AS consistent
+FROM g GROUP BY cifidnbr HAVING COUNT(*) >= 3"""
+
+PERIOD_CALENDAR_AUDIT_SQL = """
+WITH e AS (
+  SELECT run_name, mode, set_type, period_start,
+    CASE WHEN regexp_full_match(period_start, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(period_start AS DATE) END AS d
+  FROM run_calendars WHERE period_start IS NOT NULL
+),
+runs AS (SELECT run_name, first(mode) AS mode FROM run_calendars GROUP BY 1),
+st AS (
+  SELECT run_name, COUNT(*) AS n_dates,
+    SUM(CASE WHEN set_type = 'train' THEN 1 ELSE 0 END) AS n_train,
+    SUM(CASE WHEN set_type = 'test' THEN 1 ELSE 0 END) AS n_test,
+    SUM(CASE WHEN set_type = 'serving' THEN 1 ELSE 0 END) AS n_serving,
+    SUM(CASE WHEN d IS NULL THEN 1 ELSE 0 END) AS bad,
+    MAX(CASE WHEN set_type = 'train' THEN d END) AS max_train,
+    MIN(CASE WHEN set_type = 'test' THEN d END) AS min_test
+  FROM e GROUP BY 1
+),
+sc AS (
+  SELECT e.run_name, e.d FROM e JOIN runs USING (run_name)
+  WHERE e.d IS NOT NULL AND ((runs.mode = 'feature' AND e.set_type IN ('train', 'test')) OR (runs.mode <> 'feature' AND e.set_type = 'serving'))
+),
+gaps AS (SELECT run_name, date_diff('day', LAG(d) OVER (PARTITION BY run_name ORDER BY d), d) AS gap FROM sc),
+cad AS (SELECT run_name, COUNT(*) AS n_scope, MAX(gap) - MIN(gap) AS spread FROM gaps GROUP BY 1),
+j AS (
+  SELECT runs.run_name, runs.mode, CAST(COALESCE(st.n_dates, 0) AS INTEGER) AS n_dates,
+    CASE WHEN runs.mode = 'feature' THEN COALESCE(st.n_train, 0) > 0 AND COALESCE(st.n_test, 0) > 0 AND COALESCE(st.n_serving, 0) = 0
+         WHEN runs.mode = 'inference' THEN COALESCE(st.n_train, 0) = 0 AND COALESCE(st.n_test, 0) = 0 ELSE FALSE END AS mode_ok,
+    COALESCE(st.bad, 0) = 0 AS format_ok,
+    CASE WHEN runs.mode = 'feature' THEN COALESCE(st.max_train < st.min_test, FALSE) ELSE TRUE END AS order_ok,
+    COALESCE(COALESCE(cad.n_scope, 0) < 3 OR cad.spread <= 5, FALSE) AS cadence_ok
+  FROM runs LEFT JOIN st USING (run_name) LEFT JOIN cad USING (run_name)
+)
+SELECT run_name, mode, n_dates,
+  mode_ok AND format_ok AND order_ok AND cadence_ok AS valid,
+  CASE WHEN NOT mode_ok THEN 'mode' WHEN NOT format_ok THEN 'format' WHEN NOT order_ok THEN 'order' WHEN NOT cadence_ok THEN 'cadence' END AS reason
+FROM j"""
+
+LUMP_RARE_LEVELS_FIT_APPLY_SQL = """
+WITH fit AS (SELECT SEGMENT FROM member_snapshots WHERE EFF_BEG_DT >= DATE '2022-01-01' AND EFF_BEG_DT < DATE '2024-01-01'),
+freq AS (SELECT SEGMENT FROM fit WHERE SEGMENT IS NOT NULL GROUP BY SEGMENT HAVING 100.0 * COUNT(*) / (SELECT COUNT(*) FROM fit) >= 5),
+app AS (SELECT SEGMENT AS segment, COUNT(*) AS apply_rows FROM member_snapshots WHERE EFF_BEG_DT >= DATE '2024-07-01' GROUP BY 1)
+SELECT segment, CASE WHEN segment IS NULL THEN NULL WHEN segment IN (SELECT SEGMENT FROM freq) THEN segment ELSE 'Others' END AS lumped,
+  CAST(apply_rows AS BIGINT) AS apply_rows
+FROM app"""
+
+RECODE_VALUES_SQL = """
+SELECT INTEREST_TRAVEL AS raw_value,
+  CASE INTEREST_TRAVEL WHEN 'Y' THEN 'Interested' WHEN 'N' THEN 'Not interested' END AS label,
+  CAST(COUNT(*) AS BIGINT) AS rows
+FROM enrichment_snapshots GROUP BY 1"""
+
+TIMESTAMP_PERIOD_ALIGNMENT_SQL = "WITH src AS (SELECT CAST(purchase_period_begin_timestamp AS DATE) AS pdate, Target FROM responders WHERE CAST(purchase_period_begin_timestamp AS DATE) >= DATE '2022-01-01'),\n" + greedy_match_sql("SELECT DISTINCT pdate AS d FROM src WHERE pdate IS NOT NULL", s.DEFAULT_CALENDAR.training_periods) + """
+SELECT strftime(m.period_start, '%Y-%m-%d') AS adjusted_effective_date, src.Target AS target, CAST(COUNT(*) AS BIGINT) AS rows
+FROM src JOIN matches m ON src.pdate = m.snapshot_date GROUP BY 1, 2"""
+
+DECIMAL_INTEGER_CASTS_SQL = """
+SELECT CIFIDNBR, EFF_BEG_DT, CUSTAGE::DOUBLE AS CUSTAGE, TOTPREM::DOUBLE AS TOTPREM, HHAUA::DOUBLE AS HHAUA,
+  CAST(LOAD_TS AS TIMESTAMP) AS LOAD_TS
+FROM member_snapshots"""
+
+NOT_NULL_CHECK_SQL = """
+SELECT CAST(purchase_period_begin_timestamp AS DATE) AS period_date, CAST(COUNT(*) AS BIGINT) AS rows,
+  CAST(COUNT(*) - COUNT(Target) AS BIGINT) AS null_target, COUNT(*) = COUNT(Target) AS success
+FROM responders GROUP BY 1"""
+
+RANGE_CHECK_SQL = """
+WITH c AS (
+  SELECT SUM(CASE WHEN CUSTAGE NOT BETWEEN 0 AND 120 THEN 1 ELSE 0 END) AS a,
+    SUM(CASE WHEN YEARSMEMBER NOT BETWEEN 0 AND 99 THEN 1 ELSE 0 END) AS b,
+    SUM(CASE WHEN YRSPURCH NOT BETWEEN 0 AND 99 THEN 1 ELSE 0 END) AS c,
+    SUM(CASE WHEN TOTPREM NOT BETWEEN 0 AND 10000000 THEN 1 ELSE 0 END) AS d
+  FROM member_snapshots
+)
+SELECT 'CUSTAGE' AS column_name, 0.0 AS min_value, 120.0 AS max_value, CAST(COALESCE(a, 0) AS BIGINT) AS unexpected_count, COALESCE(a, 0) = 0 AS success FROM c
+UNION ALL SELECT 'YEARSMEMBER', 0.0, 99.0, CAST(COALESCE(b, 0) AS BIGINT), COALESCE(b, 0) = 0 FROM c
+UNION ALL SELECT 'YRSPURCH', 0.0, 99.0, CAST(COALESCE(c, 0) AS BIGINT), COALESCE(c, 0) = 0 FROM c
+UNION ALL SELECT 'TOTPREM', 0.0, 10000000.0, CAST(COALESCE(d, 0) AS BIGINT), COALESCE(d, 0) = 0 FROM c"""
+
+IN_SET_CHECK_SQL = """
+SELECT 'EMBRTYP' AS column_name, EMBRTYP AS value, CAST(COUNT(*) AS BIGINT) AS rows FROM member_snapshots
+WHERE EMBRTYP IS NOT NULL AND EMBRTYP NOT IN ('IND', 'JNT', 'ORG', 'GRP', 'JUV') GROUP BY 1, 2
+UNION ALL
+SELECT 'SEGMENT', SEGMENT, CAST(COUNT(*) AS BIGINT) FROM member_snapshots
+WHERE SEGMENT IS NOT NULL AND SEGMENT NOT IN ('Mass Market', 'Mass Affluent', 'Emerging Affluent', 'High Net Worth',
+  'Young Family', 'Pre-Retiree', 'Retiree', 'AGE UNKNOWN') GROUP BY 1, 2"""
+
+CLASS_BALANCE_SQL = """
+SELECT CAST(purchase_period_begin_timestamp AS DATE) AS period_date, CAST(COUNT(*) AS BIGINT) AS rows,
+  CAST(SUM(CASE WHEN Target = 1 THEN 1 ELSE 0 END) AS BIGINT) AS positives,
+  CAST(SUM(CASE WHEN Target = 0 THEN 1 ELSE 0 END) AS BIGINT) AS negatives,
+  CAST(SUM(CASE WHEN Target IN (0, 1) THEN 0 ELSE 1 END) AS BIGINT) AS other,
+  SUM(CASE WHEN Target = 1 THEN 1 ELSE 0 END) / NULLIF(SUM(CASE WHEN Target IN (0, 1) THEN 1 ELSE 0 END), 0) AS prevalence
+FROM responders GROUP BY 1"""
+
+MEMBER_BRONZE_UPSERT_SQL = """
+SELECT trimmed_id AS cifidnbr, EFF_BEG_DT AS eff_beg_dt, CUSTAGE AS custage, TOTPREM AS totprem, CAST(LOAD_TS AS TIMESTAMP) AS load_ts
+FROM (
+  SELECT *, trim(CIFIDNBR, ' ') AS trimmed_id,
+    ROW_NUMBER() OVER (PARTITION BY trim(CIFIDNBR, ' '), EFF_BEG_DT ORDER BY LOAD_TS DESC, TOTPREM DESC NULLS LAST) AS rn
+  FROM member_snapshots
+) WHERE rn = 1"""
+
+MEMBER_DERIVED_FEATURES_SQL = f"""
+SELECT CIFIDNBR AS cifidnbr, EFF_BEG_DT AS eff_beg_dt,
+{MEMBER_FEATURES_SQL.replace("AS hhaua_capped", "AS hhaua").replace("AS yearsmember_imputed", "AS yearsmember")}
+FROM member_snapshots"""

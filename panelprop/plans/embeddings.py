@@ -45,3 +45,29 @@ def borderline_smote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adasyn(spark: SparkSession, data_dir: str) -> DataFrame:
     return ov.adasyn_allocation(embedding_rows(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): brute-force neighbours over all pairs, for testing.
+
+_ROWS_AND_PAIRS = """
+WITH e AS (SELECT vec_id, CAST(embedding AS DOUBLE[]) AS v, CASE WHEN label = 0 THEN 1 ELSE 0 END AS y FROM embeddings),
+pairs AS (
+  SELECT a.vec_id AS q, a.y AS qy, b.vec_id AS n, b.y AS ny, list_distance(a.v, b.v) AS d
+  FROM e a JOIN e b ON a.vec_id <> b.vec_id
+),
+ranked AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY q ORDER BY d, n) AS r FROM pairs)"""
+
+KNN_CLASSIFIER_SQL = _ROWS_AND_PAIRS + """
+SELECT e.vec_id, CAST(e.y AS INTEGER) AS y, AVG(ranked.ny::DOUBLE) AS probability
+FROM e JOIN ranked ON ranked.q = e.vec_id AND ranked.r <= 5 GROUP BY 1, 2"""
+
+ADASYN_SQL = _ROWS_AND_PAIRS + """,
+counts AS (SELECT SUM(y) AS n_min, SUM(1 - y) AS n_maj FROM e),
+shares AS (
+  SELECT q AS vec_id, SUM(CASE WHEN ny = 0 THEN 1 ELSE 0 END) / 5.0 AS share
+  FROM ranked WHERE qy = 1 AND r <= 5 GROUP BY q
+)
+SELECT vec_id, share,
+  CAST(ROUND(share / (SELECT SUM(share) FROM shares) * (SELECT GREATEST(0, FLOOR(0.5 * n_maj - n_min)) FROM counts)) AS BIGINT) AS n_synthetic
+FROM shares"""

@@ -183,11 +183,6 @@ MEMBER_FEATURES_SQL = """
        ELSE GREATEST(0.0, date_diff('day', MBRDT, EFF_BEG_DT) / 365.25) END AS mbr_yrs,
   PROPASSETS::DOUBLE / GREATEST(0.5, LEAST(99, COALESCE(YEARSMEMBER, CASE WHEN YRSPURCH > 0 THEN YRSPURCH END, 25))) AS tot_aum_per_yrmbr"""
 
-MEMBER_DERIVED_FEATURES_SQL = f"""
-SELECT CIFIDNBR AS cifidnbr, EFF_BEG_DT AS eff_beg_dt, {MEMBER_FEATURES_SQL.replace("AS hhaua_capped", "AS hhaua").replace("AS yearsmember_imputed", "AS yearsmember")}
-FROM member_snapshots"""
-
-
 def _gold_sql(training: bool) -> str:
     first = f"DATE '{_CAL.first_training_period.isoformat()}'"
     periods = _CAL.training_periods if training else _CAL.serving
@@ -247,3 +242,30 @@ LEFT JOIN enr e ON e.cifidnbr = l.cifidnbr AND e.adjusted_effective_date = l.adj
 
 GOLD_TRAINING_TABLE_SQL = _gold_sql(True)
 GOLD_SERVING_TABLE_SQL = _gold_sql(False)
+
+GOLD_QUALITY_REPORT_SQL = f"""
+WITH g AS ({GOLD_TRAINING_TABLE_SQL}),
+c AS (
+  SELECT
+    SUM(CASE WHEN target IS NULL THEN 1 ELSE 0 END) AS target_null,
+    SUM(CASE WHEN target NOT BETWEEN 0 AND 1 THEN 1 ELSE 0 END) AS target_range,
+    SUM(CASE WHEN age_cust NOT BETWEEN 0 AND 99 THEN 1 ELSE 0 END) AS age_range,
+    SUM(CASE WHEN pct_cvlprem_totprem NOT BETWEEN 0 AND 1 THEN 1 ELSE 0 END) AS prem_range,
+    SUM(CASE WHEN pct_cvlsa_totsa NOT BETWEEN 0 AND 1 THEN 1 ELSE 0 END) AS sa_range,
+    SUM(CASE WHEN hhaua NOT BETWEEN 0 AND 1000000 THEN 1 ELSE 0 END) AS hhaua_range,
+    SUM(CASE WHEN set_type NOT IN ('train', 'test') THEN 1 ELSE 0 END) AS set_bad
+  FROM g
+),
+rules AS (
+  SELECT 'missingness_check' AS suite, 'target' AS column_name, 'not_be_null' AS rule, COALESCE(target_null, 0) AS n FROM c
+  UNION ALL SELECT 'numerical_ranges', 'target', 'be_between', COALESCE(target_range, 0) FROM c
+  UNION ALL SELECT 'numerical_ranges', 'age_cust', 'be_between', COALESCE(age_range, 0) FROM c
+  UNION ALL SELECT 'numerical_ranges', 'pct_cvlprem_totprem', 'be_between', COALESCE(prem_range, 0) FROM c
+  UNION ALL SELECT 'numerical_ranges', 'pct_cvlsa_totsa', 'be_between', COALESCE(sa_range, 0) FROM c
+  UNION ALL SELECT 'numerical_ranges', 'hhaua', 'be_between', COALESCE(hhaua_range, 0) FROM c
+  UNION ALL SELECT 'categorical_options', 'set_type', 'be_in_set', COALESCE(set_bad, 0) FROM c
+  UNION ALL SELECT 'schema_check', column_name, 'be_of_type', 0 FROM (VALUES {", ".join(f"('{c}')" for c, _ in GOLD_TRAINING_TYPES)}) v(column_name)
+)
+SELECT suite, column_name, rule, CAST(n AS BIGINT) AS unexpected_count, n = 0 AS success,
+  bool_and(n = 0) OVER (PARTITION BY suite) AS suite_success
+FROM rules"""

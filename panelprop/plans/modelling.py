@@ -21,7 +21,7 @@ from panelprop.operators.preprocess import (
 )
 from panelprop.operators.sampling import stratified_folds
 from panelprop.plans import settings as s
-from panelprop.plans.gold import build_gold_training
+from panelprop.plans.gold import GOLD_TRAINING_TABLE_SQL, build_gold_training
 from panelprop.session import run_folder
 from panelprop.sources.tables import overwrite_table, read_table
 
@@ -301,3 +301,51 @@ def shapley_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.withColumn("feature_index", F.col("feature_index").cast("int")).join(med_df, "feature_index", "left").select(
         "feature_index", "rows", "mean_abs", "median"
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the preprocessing summaries.
+
+_FIT_ROWS = "SELECT * FROM member_snapshots WHERE EFF_BEG_DT < DATE '2024-01-01'"
+
+IMPUTE_MEDIAN_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, (SELECT MEDIAN({c}::DOUBLE) FROM ({_FIT_ROWS})) AS median, "
+    f"CAST((SELECT COUNT(*) - COUNT({c}) FROM member_snapshots) AS BIGINT) AS filled_rows"
+    for c in MEMBER_NUMERIC
+)
+
+STANDARDIZE_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, m AS mean, sd AS std, (SELECT AVG((COALESCE({c}::DOUBLE, med) - m) / sd) FROM member_snapshots) AS apply_mean
+FROM (SELECT med, AVG(COALESCE(f.{c}::DOUBLE, med)) AS m, CASE WHEN STDDEV_POP(COALESCE(f.{c}::DOUBLE, med)) > 0 THEN STDDEV_POP(COALESCE(f.{c}::DOUBLE, med)) ELSE 1.0 END AS sd
+      FROM ({_FIT_ROWS}) f, (SELECT MEDIAN({c}::DOUBLE) AS med FROM ({_FIT_ROWS})) GROUP BY med)"""
+    for c in MEMBER_NUMERIC
+)
+
+_CLEAN = "lower(regexp_replace(regexp_replace({c}, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g'), '[^A-Za-z0-9_]+', '_', 'g'))"
+
+IMPUTE_MODE_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name,
+  (SELECT v FROM (SELECT {_CLEAN.format(c=c)} AS v, COUNT(*) AS n FROM ({_FIT_ROWS}) WHERE {c} IS NOT NULL GROUP BY 1)
+   WHERE v IS NOT NULL ORDER BY n DESC, v LIMIT 1) AS mode,
+  CAST((SELECT COUNT(*) FROM member_snapshots WHERE {_CLEAN.format(c=c)} IS NULL) AS BIGINT) AS filled_rows"""
+    for c in MEMBER_CATEGORICAL
+)
+
+ONE_HOT_ENCODE_SQL = f"""
+WITH fit AS (SELECT {_CLEAN.format(c="SEGMENT")} AS v FROM ({_FIT_ROWS})),
+mode AS (SELECT v FROM (SELECT v, COUNT(*) AS n FROM fit WHERE v IS NOT NULL GROUP BY v) ORDER BY n DESC, v LIMIT 1),
+levels AS (SELECT v, CAST(ROW_NUMBER() OVER (ORDER BY v) - 1 AS INTEGER) AS level_index FROM (SELECT DISTINCT v FROM fit WHERE v IS NOT NULL)),
+app AS (SELECT COALESCE({_CLEAN.format(c="SEGMENT")}, (SELECT v FROM mode)) AS segment FROM member_snapshots)
+SELECT app.segment, levels.level_index, CAST(COUNT(*) AS BIGINT) AS rows
+FROM app LEFT JOIN levels ON app.segment = levels.v GROUP BY 1, 2"""
+
+BALANCED_CLASS_WEIGHTS_SQL = f"""
+WITH g AS ({GOLD_TRAINING_TABLE_SQL}),
+t AS (SELECT * FROM g WHERE set_type = 'train' AND target IN (0, 1))
+SELECT target, CAST(COUNT(*) AS BIGINT) AS rows,
+  (SELECT COUNT(*) FROM t) / ((SELECT COUNT(DISTINCT target) FROM t) * COUNT(*)::DOUBLE) AS weight
+FROM t GROUP BY target"""
+
+TEMPORAL_SPLIT_SQL = f"""
+WITH g AS ({GOLD_TRAINING_TABLE_SQL})
+SELECT set_type, target, CAST(COUNT(*) AS BIGINT) AS rows FROM g WHERE set_type IN ('train', 'test') GROUP BY 1, 2"""

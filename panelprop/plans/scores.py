@@ -9,7 +9,7 @@ from panelprop.functions.random import uniform
 from panelprop.functions.text import clean_category, trim_spaces
 from panelprop.operators import calibration as cal
 from panelprop.operators import metrics as m
-from panelprop.operators.ranking import rank_within
+from panelprop.operators.ranking import join_on_keys, rank_within
 from panelprop.plans.settings import SEED
 from panelprop.sources.tables import read_table
 
@@ -65,7 +65,7 @@ def test_report_of(rows: DataFrame, group_cols=VERSION) -> DataFrame:
     ll = m.log_losses(rows, group_cols)
     br = m.brier(rows, group_cols)
     rk = m.ranking_metrics(m.threshold_table(rows, group_cols), group_cols)
-    j = cls.join(ll, group_cols).join(br, group_cols).join(rk.drop("rows"), group_cols)
+    j = join_on_keys(join_on_keys(join_on_keys(cls, ll, group_cols), br, group_cols), rk.drop("rows"), group_cols)
     return j.select(
         *group_cols,
         F.col("log_loss").alias("test_log_loss"),
@@ -293,3 +293,29 @@ SELECT model_name, model_version, decile, CAST(rows AS BIGINT) AS rows, CAST(res
   SUM(responders) OVER (PARTITION BY model_name, model_version ORDER BY decile) / NULLIF(SUM(responders) OVER (PARTITION BY model_name, model_version), 0) AS cum_capture,
   (responders / rows) / NULLIF(rate, 0) AS lift
 FROM d"""
+
+SEGMENT_LIFT_REPORT_SQL = _TEST_ROWS_CTE + """,
+snaps AS (
+  SELECT trim(CIFIDNBR, ' ') AS cid, EFF_BEG_DT AS snap, LOAD_TS AS ts,
+    lower(regexp_replace(regexp_replace(SEGMENT, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g'), '[^A-Za-z0-9_]+', '_', 'g')) AS seg
+  FROM member_snapshots
+),
+latest_seg AS (
+  SELECT t.model_name, t.model_version, t.cifidnbr, t.s, t.y,
+    (SELECT seg FROM snaps WHERE snaps.cid = t.cifidnbr AND snaps.snap <= t.period_start
+     ORDER BY snap DESC, ts DESC, seg DESC NULLS LAST LIMIT 1) AS segment
+  FROM t
+),
+th AS (SELECT model_name, model_version, segment, s, SUM(y) AS pos, SUM(1 - y) AS neg FROM latest_seg GROUP BY 1, 2, 3, 4),
+c AS (
+  SELECT *,
+    SUM(pos) OVER (PARTITION BY model_name, model_version, segment ORDER BY s DESC ROWS UNBOUNDED PRECEDING) AS tp,
+    SUM(neg) OVER (PARTITION BY model_name, model_version, segment ORDER BY s DESC ROWS UNBOUNDED PRECEDING) AS fp,
+    SUM(pos) OVER (PARTITION BY model_name, model_version, segment) AS p_all,
+    SUM(neg) OVER (PARTITION BY model_name, model_version, segment) AS n_all
+  FROM th
+)
+SELECT model_name, model_version, segment, CAST(MAX(p_all) + MAX(n_all) AS BIGINT) AS rows,
+  MAX(p_all) / (MAX(p_all) + MAX(n_all)) AS response_rate,
+  CASE WHEN MAX(p_all) > 0 THEN (SUM(pos * tp / (tp + fp)) / MAX(p_all)) / (MAX(p_all) / (MAX(p_all) + MAX(n_all))) ELSE 0.0 END AS auprc_lift
+FROM c GROUP BY 1, 2, 3"""

@@ -199,3 +199,41 @@ def macro_roc_auc(scored: DataFrame) -> float | None:
     aucs = m.ranking_metrics(m.threshold_table(parts, ["level"]), ["level"]).collect()
     vals = [r.roc_auc for r in aucs if r.roc_auc is not None]
     return sum(vals) / len(vals) if vals else None
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the survey jobs.
+
+SURVEY_BATCH_PERIOD_GUARD_SQL = """
+SELECT source_file, CAST(NULLIF(regexp_extract(source_file, 'survey_wave([0-9]+)', 1), '') AS INTEGER) AS expected_period,
+  CAST(COUNT(*) AS BIGINT) AS rows,
+  CAST(SUM(CASE WHEN time_period = CAST(NULLIF(regexp_extract(source_file, 'survey_wave([0-9]+)', 1), '') AS INTEGER) THEN 0 ELSE 1 END) AS BIGINT) AS mismatched,
+  SUM(CASE WHEN time_period = CAST(NULLIF(regexp_extract(source_file, 'survey_wave([0-9]+)', 1), '') AS INTEGER) THEN 0 ELSE 1 END) = 0 AS passed
+FROM survey_responses GROUP BY 1, 2"""
+
+
+def _first_set_sql(flags) -> str:
+    whens = " ".join(f"WHEN {f} = 1 THEN {i}" for i, f in enumerate(flags, start=1))
+    return f"CASE {whens} END"
+
+
+_INST_SQL = _first_set_sql(hh.INDICATOR_GROUPS["inst"])
+
+COLLAPSE_INDICATORS_SQL = f"""
+SELECT Id, time_period, source_file, {_INST_SQL} AS inst, {_first_set_sql(hh.INDICATOR_GROUPS["elec"])} AS elec,
+  {_first_set_sql(hh.INDICATOR_GROUPS["wall_quality"])} AS wall_quality
+FROM survey_responses"""
+
+PERSON_RATIOS_SQL = f"""
+SELECT Id, time_period, source_file, escolari::DOUBLE / NULLIF(age, 0) AS escolari_normalized_by_age,
+  ({_INST_SQL})::DOUBLE / NULLIF(age, 0) AS inst_normalized_by_age,
+  CAST(mobilephone + v18q + computer + television AS INTEGER) AS tech
+FROM survey_responses"""
+
+PRUNE_COLUMN_GROUPS_SQL = f"""
+SELECT * EXCLUDE ({", ".join(hh.PRUNED_COLUMNS)}) FROM survey_responses"""
+
+POVERTY_LEVEL_LABELS_SQL = """
+SELECT time_period, CASE Target WHEN 1 THEN 'extreme' WHEN 2 THEN 'moderate' WHEN 3 THEN 'vulnerable' WHEN 4 THEN 'not vulnerable' END AS label,
+  CAST(COUNT(*) AS BIGINT) AS rows
+FROM survey_responses GROUP BY 1, 2"""
