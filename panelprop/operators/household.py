@@ -87,7 +87,7 @@ def household_table(persons: DataFrame, household: str = "idhogar", wave: str =
     """One row per household and wave: person aggregates plus the head's
     household columns and poverty level (head: parentesco1 = 1, else the
     lowest person id)."""
-    p = person_ratios(collapse_indicators(persons))
+    p = person_ratios(collapse_indicators(persons, {"inst": INDICATOR_GROUPS["inst"]}))
     head_rank = F.struct(F.when(F.col("parentesco1") == 1, 0).otherwise(1), F.col("Id"))
     head_values = F.struct("hhsize", "rooms", "overcrowding", "Target")
     g = p.groupBy(household, wave).agg(
