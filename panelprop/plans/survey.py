@@ -237,3 +237,16 @@ POVERTY_LEVEL_LABELS_SQL = """
 SELECT time_period, CASE Target WHEN 1 THEN 'extreme' WHEN 2 THEN 'moderate' WHEN 3 THEN 'vulnerable' WHEN 4 THEN 'not vulnerable' END AS label,
   CAST(COUNT(*) AS BIGINT) AS rows
 FROM survey_responses GROUP BY 1, 2"""
+
+
+def current_persons(responses: DataFrame) -> DataFrame:
+    """One row per person and wave: the latest load (then the later file)."""
+    from panelprop.sources.upsert import latest_per_key
+
+    return latest_per_key(responses, SURVEY_KEYS, ["loaded_at", "source_file"])
+
+
+def household_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selected person aggregates per household and wave, over the latest load
+    of every person."""
+    return household_rollup(current_persons(read_table(spark, data_dir, "survey_responses")))
