@@ -89,7 +89,7 @@ def household_rollup(persons: DataFrame, aggregates: Sequence[str] = SELECTED_HO
                      household: str = "idhogar", wave: str = "time_period") -> DataFrame:
     """Person rows to one row per household and wave, with the selected
     aggregates named ``{column}-{statistic}``, in one aggregate."""
-    p = hh.person_ratios(hh.collapse_indicators(persons))
+    p = hh.person_ratios(hh.collapse_indicators(persons, {"inst": hh.INDICATOR_GROUPS["inst"]}))
     return p.groupBy(household, wave).agg(*[_stat(a).cast("double").alias(a) for a in aggregates])
 
 
@@ -118,10 +118,16 @@ def ingest_batch_files(
     commit log are skipped, so an interrupted load resumes where it stopped.
     Returns the table, the guard report and the per-batch results.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def header(path: str) -> list[str]:
+        return spark.read.option("header", True).csv(path).columns
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        headers = dict(zip(files, pool.map(header, files)))
     frames = {}
     for path in files:
-        header = spark.read.option("header", True).csv(path).columns
-        fields = [f for f in schema.fields if f.name in header]
+        fields = [f for f in schema.fields if f.name in headers[path]]
         frames[path] = spark.read.option("header", True).schema(StructType(fields)).csv(path)
     tagged = None
     for path, df in frames.items():
@@ -130,12 +136,10 @@ def ingest_batch_files(
     order = batch_order(tagged, "_path", time_col)
     table = BronzeTable(spark, table_root, SURVEY_KEYS, partition_by=["time_period"])
     guards = None
-    results = []
     for path in order:
-        df = frames[path]
-        g = period_guard(df, file_col)
+        g = period_guard(frames[path], file_col)
         guards = g if guards is None else guards.unionByName(g)
-        results.append(table.apply(path.rsplit("/", 1)[-1], df))
+    results = table.apply_all([(path.rsplit("/", 1)[-1], frames[path]) for path in order])
     return table, guards, results
 
 

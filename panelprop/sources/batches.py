@@ -1,6 +1,6 @@
 """Bronze table fed by keyed-upsert batches, stored merge-on-read.
 
-Each accepted batch is written as-is under ``{root}/batches/seq=N`` and then
+Accepted batches are written as-is under ``{root}/batches/_seq=N`` and then
 recorded in the commit log ``{root}/_commits``. The current table is the
 merge of all committed batches: per key and column, the value from the latest
 batch that holds the key and has the column. That equals applying the batches
@@ -9,14 +9,18 @@ inserted, new columns added, target-only columns kept), but costs one shuffle
 however many batches there are. ``compact`` writes the merged table
 partitioned by period.
 
-A batch whose name is already in the commit log is skipped, so a restart
-resumes at the first unapplied batch and replaying a batch changes nothing.
-A batch that holds one key twice is rejected whole and logged as rejected.
+``apply_all`` checks all pending batches in one aggregate (rows and repeated
+keys per batch), writes the accepted ones in one partitioned write and logs
+them in one commit entry, so a load either commits or leaves no trace: a
+restart resumes at the first unapplied batch. A batch whose name is already
+logged is skipped, so replaying it changes nothing. A batch that holds one key
+twice is rejected whole and logged as rejected.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -24,8 +28,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from panelprop.sources.upsert import duplicate_keys
-
 COMMIT_SCHEMA = (
     "seq int, batch string, status string, rows bigint, duplicate_keys bigint, "
     "columns array<string>, committed_at timestamp"
@@ -50,39 +52,80 @@ class BronzeTable:
     # -- commit log -----------------------------------------------------
     def commits(self) -> DataFrame:
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
+            return self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{self.root}/_commits")
         except AnalysisException:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def _log(self) -> list:
-        return self.commits().orderBy("seq").collect()
-
-    def _commit(self, seq: int, batch: str, status: str, rows: int, dups: int, columns: list[str]) -> None:
-        entry = self.spark.createDataFrame(
-            [(seq, batch, status, rows, dups, columns, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], COMMIT_SCHEMA
-        )
-        entry.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_commits/seq={seq:06d}")
+        return sorted(self.commits().collect(), key=lambda r: r.seq)
 
     # -- applying ---------------------------------------------------------
     def apply(self, name: str, batch: DataFrame) -> BatchResult:
-        """Apply one batch unless it is already logged."""
-        log = self._log()
-        done = {r.batch: r for r in log}
-        if name in done:
-            r = done[name]
-            return BatchResult(name, "skipped", r.rows, r.duplicate_keys)
-        seq = (max((r.seq for r in log), default=0)) + 1
-        stats = batch.agg(F.count(F.lit(1)).alias("rows")).collect()[0]
-        dups = duplicate_keys(batch, self.keys).count()
-        if dups:
-            self._commit(seq, name, "rejected", stats.rows, dups, batch.columns)
-            return BatchResult(name, "rejected", stats.rows, dups)
-        batch.write.mode("overwrite").parquet(f"{self.root}/batches/seq={seq:06d}")
-        self._commit(seq, name, "applied", stats.rows, 0, batch.columns)
-        return BatchResult(name, "applied", stats.rows, 0)
+        return self.apply_all([(name, batch)])[0]
 
     def apply_all(self, batches: Iterable[tuple[str, DataFrame]]) -> list[BatchResult]:
-        return [self.apply(name, df) for name, df in batches]
+        """Apply batches in the given order, skipping those already logged."""
+        batches = list(batches)
+        log = self._log()
+        done = {r.batch: r for r in log}
+        next_seq = max((r.seq for r in log), default=0) + 1
+        pending: list[tuple[int, str, DataFrame]] = []
+        planned: dict[str, int] = {}
+        for name, df in batches:
+            if name in done or name in planned:
+                continue
+            planned[name] = next_seq
+            pending.append((next_seq, name, df))
+            next_seq += 1
+        stats: dict[int, tuple[int, int]] = {}
+        if pending:
+            tagged = None
+            for seq, _, df in pending:
+                part = df.withColumn("_seq", F.lit(seq))
+                tagged = part if tagged is None else tagged.unionByName(part, allowMissingColumns=True)
+            key_ok = None
+            for k in self.keys:
+                term = F.col(k).isNotNull()
+                key_ok = term if key_ok is None else key_ok & term
+            # one pass: rows per batch and keys held more than once (NULL keys never match)
+            per_key = tagged.groupBy("_seq", *self.keys).agg(
+                F.count(F.lit(1)).alias("_n"), F.first(key_ok).alias("_key_ok")
+            )
+            counts = per_key.groupBy("_seq").agg(
+                F.sum("_n").alias("rows"), F.count_if((F.col("_n") > 1) & F.col("_key_ok")).alias("dups")
+            )
+            for r in counts.collect():
+                stats[r["_seq"]] = (int(r.rows), int(r.dups))
+            accepted = [seq for seq, _, _ in pending if stats.get(seq, (0, 0))[1] == 0]
+            if accepted:
+                (
+                    tagged.where(F.col("_seq").isin(accepted))
+                    .write.mode("overwrite")
+                    .option("partitionOverwriteMode", "dynamic")
+                    .partitionBy("_seq")
+                    .parquet(f"{self.root}/batches")
+                )
+            now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+            entries = [
+                (seq, name, "applied" if seq in accepted else "rejected", stats.get(seq, (0, 0))[0], stats.get(seq, (0, 0))[1], df.columns, now)
+                for seq, name, df in pending
+            ]
+            self.spark.createDataFrame(entries, COMMIT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+                f"{self.root}/_commits/part-{pending[0][0]:06d}-{uuid.uuid4().hex[:8]}"
+            )
+        out = []
+        for name, _ in batches:
+            if name in done:
+                r = done[name]
+                out.append(BatchResult(name, "skipped", r.rows, r.duplicate_keys))
+            elif name in planned and planned[name] is not None:
+                seq = planned[name]
+                rows, dups = stats.get(seq, (0, 0))
+                out.append(BatchResult(name, "rejected" if dups else "applied", rows, dups))
+                planned[name] = None
+            else:
+                out.append(BatchResult(name, "skipped", 0, 0))
+        return out
 
     # -- reading ----------------------------------------------------------
     def current(self) -> DataFrame:
@@ -95,35 +138,30 @@ class BronzeTable:
             for c in r.columns:
                 if c not in columns:
                     columns.append(c)
-        parts = []
-        for r in applied:
-            df = self.spark.read.parquet(f"{self.root}/batches/seq={r.seq:06d}")
-            df = df.select(*[F.col(c) for c in df.columns if c != "seq"])
-            present = F.array(*[F.lit(c) for c in r.columns])
-            parts.append(df.withColumn("_seq", F.lit(r.seq)).withColumn("_present", present))
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p, allowMissingColumns=True)
+        rows = self.spark.read.parquet(f"{self.root}/batches").where(F.col("_seq").isin([r.seq for r in applied]))
         key_ok = None
         for k in self.keys:
             term = F.col(k).isNotNull()
             key_ok = term if key_ok is None else key_ok & term
-        keyed = rows.where(key_ok)
         values = [c for c in columns if c not in self.keys]
-        merged = keyed.groupBy(*self.keys).agg(
-            *[F.max_by(F.col(c), F.when(F.array_contains("_present", c), F.col("_seq"))).alias(c) for c in values]
-        )
+
+        def having(c: str):
+            seqs = [r.seq for r in applied if c in r.columns]
+            return F.when(F.col("_seq").isin(seqs), F.col("_seq"))
+
+        merged = rows.where(key_ok).groupBy(*self.keys).agg(*[F.max_by(F.col(c), having(c)).alias(c) for c in values])
         orphans = rows.where(~key_ok).select(*columns)
         return merged.select(*columns).unionByName(orphans)
 
     def compact(self) -> DataFrame:
         """Write the merged table (partitioned by period) and return it read back."""
         path = f"{self.root}/current"
-        writer = self.current().write.mode("overwrite")
+        current = self.current()
+        writer = current.write.mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(current.schema).parquet(path)
 
 
 def batch_order(files: DataFrame, file_col: str, time_col: str) -> list[str]:

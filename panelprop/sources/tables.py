@@ -39,3 +39,15 @@ def overwrite_table(
     writer.parquet(path)
     spark = spark or df.sparkSession
     return spark.read.parquet(path)
+
+
+def create_layer_namespaces(spark: SparkSession, env: str, location_root: str | None = None) -> list[str]:
+    """Create one namespace per layer, named ``{env}_{layer}`` (the session
+    catalog does not accept dotted names)."""
+    names = []
+    for layer in LAYERS:
+        name = f"{env}_{layer}"
+        location = f" LOCATION '{location_root.rstrip('/')}/{name}'" if location_root else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`{location}")
+        names.append(name)
+    return names

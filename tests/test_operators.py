@@ -241,3 +241,45 @@ def test_latest_per_key_is_idempotent(spark):
     twice = latest_per_key(once.unionByName(df), ["k"], ["ts", "v"])
     assert sorted(map(tuple, once.collect())) == [("a", 2, 5), ("b", 1, 1)]
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_python_model_scoring(spark):
+    from panelprop.functions.scoring import positive_class_probability
+
+    class Halves:
+        """A stand-in model: probability is half the first feature."""
+
+        def predict_proba(self, frame):
+            import numpy as np
+
+            p = frame["a"].to_numpy() / 2.0
+            return np.column_stack([1 - p, p])
+
+    df = spark.createDataFrame([(0.2, 1.0), (1.0, 0.0)], "a double, b double")
+    score = positive_class_probability(Halves(), ["a", "b"])
+    got = [r.p for r in df.select(score("a", "b").alias("p")).collect()]
+    assert got == pytest.approx([0.1, 0.5])
+
+
+def test_household_rollup_matches_pandas(spark):
+    import numpy as np
+    import pandas as pd
+
+    from panelprop.plans.survey import household_rollup
+
+    rng = np.random.default_rng(8)
+    n = 40
+    pdf = pd.DataFrame({"Id": [f"p{i}" for i in range(n)], "idhogar": [f"h{i % 7}" for i in range(n)], "time_period": 1})
+    for c in ["v18q", "dis", "escolari", "age", "rez_esc", "mobilephone", "computer", "television"] + [f"instlevel{i}" for i in range(1, 10)]:
+        pdf[c] = rng.integers(0, 3, n)
+    pdf.loc[3, "rez_esc"] = None
+    df = spark.createDataFrame(pdf.astype({"rez_esc": "float"})).withColumn("rez_esc", F.when(~F.isnan("rez_esc"), F.col("rez_esc")).cast("int"))
+    aggs = ["v18q-min", "escolari-std", "age-range_", "dis-sum", "rez_esc-max", "v18q-count"]
+    got = household_rollup(df, aggs).toPandas().set_index("idhogar").sort_index()
+    g = pdf.groupby("idhogar")
+    assert np.allclose(got["v18q-min"], g["v18q"].min())
+    assert np.allclose(got["escolari-std"], g["escolari"].std(ddof=1))
+    assert np.allclose(got["age-range_"], g["age"].max() - g["age"].min())
+    assert np.allclose(got["dis-sum"], g["dis"].sum())
+    assert np.allclose(got["rez_esc-max"], g["rez_esc"].max())
+    assert np.allclose(got["v18q-count"], g["v18q"].count())
