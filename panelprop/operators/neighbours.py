@@ -78,7 +78,10 @@ def k_nearest(
 
     Distances are Euclidean; ties go to the smaller id; with ``exclude_self``
     a row is never its own neighbour (matched by id, not by zero distance).
+    Rows without a vector take no part.
     """
+    query = query.where(F.col(vec_col).isNotNull())
+    reference = reference.where(F.col(vec_col).isNotNull())
     n_q = query.count()
     n_r = reference.count()
     nq_blocks = max(1, math.ceil(n_q / block_rows))

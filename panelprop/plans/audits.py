@@ -186,7 +186,9 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_members(raw: DataFrame) -> DataFrame:
     """One current row per (trimmed client, snapshot date): latest load wins,
-    then the larger total premium (NULL lowest)."""
+    then the larger total premium (NULL lowest); rows equal in both are
+    ordered by their remaining columns in table order (NULL lowest), so the
+    result never depends on row order."""
     df = normalize_column_names(raw).withColumn("cifidnbr", trim_spaces("cifidnbr"))
     return latest_per_key(df, ["cifidnbr", "eff_beg_dt"], ["load_ts", "totprem"])
 
@@ -326,7 +328,8 @@ MEMBER_BRONZE_UPSERT_SQL = """
 SELECT trimmed_id AS cifidnbr, EFF_BEG_DT AS eff_beg_dt, CUSTAGE AS custage, TOTPREM AS totprem, CAST(LOAD_TS AS TIMESTAMP) AS load_ts
 FROM (
   SELECT *, trim(CIFIDNBR, ' ') AS trimmed_id,
-    ROW_NUMBER() OVER (PARTITION BY trim(CIFIDNBR, ' '), EFF_BEG_DT ORDER BY LOAD_TS DESC, TOTPREM DESC NULLS LAST) AS rn
+    ROW_NUMBER() OVER (PARTITION BY trim(CIFIDNBR, ' '), EFF_BEG_DT ORDER BY LOAD_TS DESC, TOTPREM DESC NULLS LAST,
+      EMBRTYP DESC NULLS LAST, SEGMENT DESC NULLS LAST, BIRTHDTE DESC NULLS LAST, MBRDT DESC NULLS LAST, CUSTAGE DESC NULLS LAST, YEARSMEMBER DESC NULLS LAST, YRSPURCH DESC NULLS LAST, HHWRAPOWN DESC NULLS LAST, TOTPREM DESC NULLS LAST, TRADPREM DESC NULLS LAST, ULPREM DESC NULLS LAST, VULPREM DESC NULLS LAST, TOTSA DESC NULLS LAST, TRADSA DESC NULLS LAST, ULSA DESC NULLS LAST, VULSA DESC NULLS LAST, HHAUA DESC NULLS LAST, PROPASSETS DESC NULLS LAST, LOAD_TS DESC NULLS LAST) AS rn
   FROM member_snapshots
 ) WHERE rn = 1"""
 

@@ -20,7 +20,7 @@ def embedding_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return e.select(
         F.col("vec_id").cast("long").alias("vec_id"),
         F.col("embedding").cast("array<double>").alias("features"),
-        F.when(F.col("label") == 0, 1).otherwise(0).alias("y"),
+        F.when(F.col("label") == 0, 1).when(F.col("label").isNotNull(), 0).alias("y"),
     )
 
 
@@ -51,19 +51,22 @@ def adasyn(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB): brute-force neighbours over all pairs, for testing.
 
 _ROWS_AND_PAIRS = """
-WITH e AS (SELECT vec_id, CAST(embedding AS DOUBLE[]) AS v, CASE WHEN label = 0 THEN 1 ELSE 0 END AS y FROM embeddings),
+WITH e AS (
+  SELECT vec_id, CAST(embedding AS DOUBLE[]) AS v, CASE WHEN label = 0 THEN 1 WHEN label IS NOT NULL THEN 0 END AS y FROM embeddings
+),
 pairs AS (
   SELECT a.vec_id AS q, a.y AS qy, b.vec_id AS n, b.y AS ny, list_distance(a.v, b.v) AS d
   FROM e a JOIN e b ON a.vec_id <> b.vec_id
+  WHERE a.v IS NOT NULL AND b.v IS NOT NULL AND b.y IS NOT NULL
 ),
 ranked AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY q ORDER BY d, n) AS r FROM pairs)"""
 
 KNN_CLASSIFIER_SQL = _ROWS_AND_PAIRS + """
 SELECT e.vec_id, CAST(e.y AS INTEGER) AS y, AVG(ranked.ny::DOUBLE) AS probability
-FROM e JOIN ranked ON ranked.q = e.vec_id AND ranked.r <= 5 GROUP BY 1, 2"""
+FROM e LEFT JOIN ranked ON ranked.q = e.vec_id AND ranked.r <= 5 GROUP BY 1, 2"""
 
 ADASYN_SQL = _ROWS_AND_PAIRS + """,
-counts AS (SELECT SUM(y) AS n_min, SUM(1 - y) AS n_maj FROM e),
+counts AS (SELECT SUM(y) AS n_min, SUM(1 - y) AS n_maj FROM e WHERE v IS NOT NULL),
 shares AS (
   SELECT q AS vec_id, SUM(CASE WHEN ny = 0 THEN 1 ELSE 0 END) / 5.0 AS share
   FROM ranked WHERE qy = 1 AND r <= 5 GROUP BY q

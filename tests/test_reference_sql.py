@@ -1,9 +1,11 @@
 """Each job against its reference SQL over the sf0.01 tables."""
 
+import os
+
 import pytest
 
 from panelprop.plans import audits, embeddings, gold, modelling, registry, scores, silver, survey
-from tests.compare import diff
+from tests.compare import data_root, diff, duck
 
 CASES = [
     (audits.clean_categories, audits.CLEAN_CATEGORIES_SQL),
@@ -66,3 +68,19 @@ CASES = [
 @pytest.mark.parametrize("job, sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, sf_dir, con, job, sql):
     assert diff(job(spark, sf_dir), con, sql) is None
+
+
+ODD = os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="module")
+def odd_con():
+    if not os.path.isdir(ODD):
+        pytest.skip("no odd tables next to the scale folders")
+    return duck(ODD)
+
+
+@pytest.mark.parametrize("job, sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_con, job, sql):
+    """The same on a copy of the tables with NULLs, repeated rows and repeated keys."""
+    assert diff(job(spark, ODD), odd_con, sql) is None
