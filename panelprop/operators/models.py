@@ -39,8 +39,12 @@ def logistic_regression(C: float = 1.0, max_iter: int = 200) -> ClassifierSpec:
     return ClassifierSpec("logistic_regression", {"C": C, "max_iter": max_iter})
 
 
-def decision_tree(max_depth: int = 3, min_rows: int = 10, impurity: str = "gini") -> ClassifierSpec:
-    return ClassifierSpec("decision_tree", {"max_depth": max_depth, "min_rows": min_rows, "impurity": impurity})
+def decision_tree(max_depth: int = 3, min_rows: int = 10, impurity: str = "gini", bins: int = 256) -> ClassifierSpec:
+    """Single tree. MLlib has no minimum split size, only a minimum per child;
+    children may be as small as one row, which matches a minimum split size
+    with no leaf minimum except on nodes just under ``min_rows``. Fine
+    binning approximates exact split search."""
+    return ClassifierSpec("decision_tree", {"max_depth": max_depth, "min_rows": min_rows, "impurity": impurity, "bins": bins})
 
 
 def random_forest(n_trees: int = 100, max_depth: int = 30, subset: str = "sqrt", impurity: str = "gini") -> ClassifierSpec:
@@ -62,7 +66,7 @@ def gaussian_naive_bayes() -> ClassifierSpec:
     return ClassifierSpec("gaussian_nb", {})
 
 
-def multilayer_perceptron(hidden: tuple[int, ...] = (16,), max_iter: int = 200, solver: str = "gd", step: float = 0.03) -> ClassifierSpec:
+def multilayer_perceptron(hidden: tuple[int, ...] = (16,), max_iter: int = 200, solver: str = "gd", step: float = 0.1) -> ClassifierSpec:
     """Feed-forward network with sigmoid hidden units and a softmax output.
 
     Plain gradient descent is the default: on small, noisy tables L-BFGS
@@ -81,13 +85,14 @@ def _estimator(spec: ClassifierSpec, n_features: int, n_rows: float, weight_col:
         )
     if spec.kind == "decision_tree":
         return DecisionTreeClassifier(
-            **common, **w, maxDepth=p.get("max_depth", 3), minInstancesPerNode=max(1, p.get("min_rows", 10) // 2),
+            **common, **w, maxDepth=p.get("max_depth", 3), minInstancesPerNode=1, maxBins=p.get("bins", 256),
             impurity=p.get("impurity", "gini"), seed=SEED,
         )
     if spec.kind == "random_forest":
         return RandomForestClassifier(
             **common, **w, numTrees=p.get("n_trees", 100), maxDepth=min(30, p.get("max_depth", 30)),
             featureSubsetStrategy=p.get("subset", "sqrt"), impurity=p.get("impurity", "gini"), bootstrap=True, seed=SEED,
+            cacheNodeIds=True, maxMemoryInMB=2048, checkpointInterval=10,
         )
     if spec.kind == "boosted_trees":
         return GBTClassifier(
