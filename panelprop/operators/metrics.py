@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelprop.operators.ranking import join_on_keys, prefix_sums, rank_within
+from panelprop.operators.ranking import join_on_keys, prefix_sums, sorted_positions
 
 CLIP = 1e-15
 CALIBRATION_EDGES = [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
@@ -157,9 +157,12 @@ def calibration_curve(df: DataFrame, group_cols: Sequence[str], y="y", s="s") ->
 
 
 def gains_by_decile(df: DataFrame, group_cols: Sequence[str], id_col: str, y="y", s="s") -> DataFrame:
-    """Cumulative gains and lift by score decile (score descending, ties by id)."""
+    """Cumulative gains and lift by score decile (score descending, ties by id).
+
+    Scores tie heavily, so positions come from a global sort rather than from
+    value-range buckets, which cannot split a tie group."""
     group_cols = list(group_cols)
-    ranked = rank_within(df, group_cols, s, descending=True, tiebreak=[id_col], rank_col="_r")
+    ranked = sorted_positions(df, [F.col(s).desc(), F.col(id_col).asc()], group_cols, rank_col="_r")
     sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"), F.avg(F.col(y).cast("double")).alias("_rate"))
     dec = join_on_keys(ranked, sizes, group_cols).withColumn(
         "decile", F.ceil(F.lit(DECILES) * F.col("_r") / F.col("_n")).cast("int")

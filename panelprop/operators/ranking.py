@@ -107,3 +107,35 @@ def rank_within(
         buckets=buckets,
     )
     return ranked.withColumnRenamed("cum__one", rank_col).drop("_one")
+
+
+def sorted_positions(df: DataFrame, order: Sequence, group_cols: Sequence[str] = (), rank_col: str = "rank") -> DataFrame:
+    """1-based position of each row in a total order, restarting per group.
+
+    A global sort range-partitions the rows by sampled boundaries of the full
+    sort key, so heavy ties in a leading column are split across tasks as
+    long as the key as a whole is unique. Each row's position is its index
+    inside its sorted partition plus the row count of earlier partitions (a
+    table with one row per partition). The sorted rows are checkpointed so
+    both passes see the same partitioning.
+    """
+    from panelprop.session import shared_root
+
+    shared_root(df.sparkSession)  # checkpoints go to the shared folder
+    group_cols = list(group_cols)
+    ordered = df.orderBy(*[F.col(g) for g in group_cols], *order)
+    tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    tagged = tagged.checkpoint(eager=True)
+    per_part = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select("_pid", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
+    positioned = tagged.join(F.broadcast(offsets), "_pid").withColumn(
+        "_global", F.col("_before") + (F.col("_mid") - F.col("_first")) + 1
+    )
+    if group_cols:
+        starts = positioned.groupBy(*group_cols).agg(F.min("_global").alias("_start"))
+        positioned = join_on_keys(positioned, starts, group_cols).withColumn(rank_col, F.col("_global") - F.col("_start") + 1)
+        positioned = positioned.drop("_start")
+    else:
+        positioned = positioned.withColumn(rank_col, F.col("_global"))
+    return positioned.drop("_pid", "_mid", "_first", "_before", "_global")

@@ -213,3 +213,15 @@ def test_stream_restart_equals_single_run(spark):
         split.run(src2, spark.createDataFrame([], schema).schema, os.path.join(scratch, "c2"))
     assert sorted(map(tuple, split.current().collect())) == expected
     assert sorted(map(tuple, split.compact().collect())) == expected
+
+
+def test_sorted_positions_with_heavy_ties(spark):
+    from panelprop.operators.ranking import sorted_positions
+
+    rows = [(g, float(i % 3 == 0), f"id{i:04d}") for g in ("a", "b") for i in range(300)]
+    df = spark.createDataFrame(rows, "g string, s double, id string").repartition(6)
+    got = sorted_positions(df, [F.col("s").desc(), F.col("id").asc()], ["g"]).toPandas()
+    pdf = pd.DataFrame(rows, columns=["g", "s", "id"]).sort_values(["g", "s", "id"], ascending=[True, False, True])
+    pdf["rank"] = pdf.groupby("g").cumcount() + 1
+    merged = got.merge(pdf, on=["g", "s", "id"], suffixes=("", "_exp"))
+    assert len(merged) == 600 and (merged["rank"] == merged["rank_exp"]).all()
