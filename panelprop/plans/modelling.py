@@ -3,6 +3,8 @@ cross-validation, learning curves and attributions."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from panelprop.operators.preprocess import (
 from panelprop.operators.sampling import stratified_folds
 from panelprop.plans import settings as s
 from panelprop.plans.gold import GOLD_TRAINING_TABLE_SQL, build_gold_training
-from panelprop.session import run_folder
+from panelprop.session import run_folder, shared_root
 from panelprop.sources.tables import overwrite_table, read_table
 
 ID_COLS = [s.CLIENT_KEY, s.PERIOD_COL, "set_type", s.LABEL]
@@ -184,36 +186,59 @@ def fold_metrics(scored: DataFrame, group_cols=("fold",)) -> DataFrame:
     )
 
 
-def cross_validate_gold(
-    gold: DataFrame, spec: mdl.ClassifierSpec, k: int = 2, seed: int = s.SEED, base: str | None = None, spark=None
-) -> DataFrame:
-    """Stratified k-fold cross-validation; preprocessing and the classifier are
-    refitted on each training part, and held-out rows are never resampled."""
+@dataclass
+class Fold:
+    """One cross-validation fold: preprocessed training and held-out rows
+    (``features``, label), checkpointed so every candidate reuses them."""
+
+    fold: int
+    train: DataFrame
+    held: DataFrame
+
+
+def prepare_folds(gold: DataFrame, k: int = 2, seed: int = s.SEED) -> list[Fold]:
+    """Stratified k folds of the labelled train rows; preprocessing is fitted
+    on each training part and applied to both parts."""
+    shared_root(gold.sparkSession)
     rows = gold.where((F.col("set_type") == "train") & F.col(s.LABEL).isin(0, 1))
-    folded = stratified_folds(rows, s.LABEL, k, seed)
-    if base:
-        folded = overwrite_table(folded, f"{base}/folds")
-    scored_parts = []
+    folded = stratified_folds(rows, s.LABEL, k, seed).checkpoint(eager=True)
+    numeric = numeric_columns(gold, exclude=ID_COLS)
+    out = []
     for f in range(k):
         train = folded.where(F.col("fold") != f)
         held = folded.where(F.col("fold") == f)
-        prep = fit_feature_matrix(train, numeric_columns(gold, exclude=ID_COLS), s.CATEGORICAL_FEATURES)
-        model = mdl.fit_classifier(spec, prep.transform(train))
-        scored = model.score(prep.transform(held)).select(
-            F.lit(f).alias("fold"), F.col(s.LABEL).alias("y"), F.col("probability").alias("s")
-        )
-        scored_parts.append(m.with_prediction(scored))
-    allscored = scored_parts[0]
-    for p in scored_parts[1:]:
+        prep = fit_feature_matrix(train, numeric, s.CATEGORICAL_FEATURES)
+        t = prep.transform(train).select("features", s.LABEL).checkpoint(eager=True)
+        h = prep.transform(held).select("features", s.LABEL).checkpoint(eager=True)
+        out.append(Fold(f, t, h))
+    return out
+
+
+def evaluate_on_folds(folds: list[Fold], fit) -> DataFrame:
+    """Fit on each training part with ``fit(rows)`` and report the nine
+    metrics on the held-out part (never resampled)."""
+    parts = []
+    for fd in folds:
+        model = fit(fd.train)
+        scored = model.score(fd.held).select(F.lit(fd.fold).alias("fold"), F.col(s.LABEL).alias("y"), F.col("probability").alias("s"))
+        parts.append(m.with_prediction(scored))
+    allscored = parts[0]
+    for p in parts[1:]:
         allscored = allscored.unionByName(p)
     return fold_metrics(allscored)
 
 
+def cross_validate_gold(gold: DataFrame, spec: mdl.ClassifierSpec, k: int = 2, seed: int = s.SEED) -> DataFrame:
+    """Stratified k-fold cross-validation; preprocessing and the classifier are
+    refitted on each training part, and held-out rows are never resampled."""
+    return evaluate_on_folds(prepare_folds(gold, k, seed), lambda rows: mdl.fit_classifier(spec, rows))
+
+
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-fold stratified cross-validation of the logistic model on gold train rows."""
     base = run_folder(spark, "cross_validate")
     gold = overwrite_table(build_gold_training(spark, data_dir), f"{base}/gold")
-    return cross_validate_gold(gold, mdl.logistic_regression(), base=base)
+    return cross_validate_gold(gold, mdl.logistic_regression())
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
