@@ -246,8 +246,11 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     nested random subsets of 20% to 100%."""
     matrix, _ = training_matrix(spark, data_dir)
     rows = _fit_rows(matrix)
-    folded = stratified_folds(rows, s.LABEL, 2, s.SEED).withColumn(
-        "_u", uniform(s.SEED, "learning_curve", s.CLIENT_KEY, s.PERIOD_COL, "features")
+    shared_root(spark)
+    folded = (
+        stratified_folds(rows, s.LABEL, 2, s.SEED)
+        .withColumn("_u", uniform(s.SEED, "learning_curve", s.CLIENT_KEY, s.PERIOD_COL, "features"))
+        .checkpoint(eager=True)
     )
     scored = []
     sizes = []
