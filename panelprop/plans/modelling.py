@@ -377,3 +377,19 @@ FROM t GROUP BY target"""
 TEMPORAL_SPLIT_SQL = f"""
 WITH g AS ({GOLD_TRAINING_TABLE_SQL})
 SELECT set_type, target, CAST(COUNT(*) AS BIGINT) AS rows FROM g WHERE set_type IN ('train', 'test') GROUP BY 1, 2"""
+
+
+def permutation_shapley_values(spark: SparkSession, data_dir: str, n_permutations: int = 4) -> DataFrame:
+    """Sampled Shapley values of the boosted-trees probability for each train
+    row (background: training feature means)."""
+    from panelprop.functions.random import with_copy_index
+    from panelprop.operators.attribution import sampled_shapley
+
+    matrix, _ = training_matrix(spark, data_dir)
+    rows = with_copy_index(_fit_rows(matrix).select(s.CLIENT_KEY, s.PERIOD_COL, "features", s.LABEL), "_row_key").checkpoint(eager=True)
+    model = mdl.fit_classifier(mdl.boosted_trees(), rows)
+    d = rows.select(F.size("features")).first()[0]
+    means = rows.agg(*[F.avg(F.col("features")[j]).alias(f"m{j}") for j in range(d)]).first()
+    values = sampled_shapley(model, rows, "_row_key", [means[f"m{j}"] for j in range(d)], n_permutations, s.SEED)
+    ids = rows.select("_row_key", s.CLIENT_KEY, s.PERIOD_COL)
+    return values.join(ids, "_row_key").select(s.CLIENT_KEY, s.PERIOD_COL, "feature_index", "value")

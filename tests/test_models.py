@@ -89,3 +89,21 @@ def test_tree_has_few_leaves_and_forest_is_deterministic(matrix):
     b = mdl.fit_classifier(mdl.random_forest(n_trees=5, max_depth=5), rows).score(test).select("probability").collect()
     assert a == b
     assert all(0.0 <= r.probability <= 1.0 for r in a)
+
+
+def test_sampled_shapley_adds_up_to_output_change(spark, matrix):
+    from panelprop.operators.attribution import sampled_shapley
+
+    m, _ = matrix
+    rows = M._fit_rows(m).limit(40).withColumn("_rid", F.monotonically_increasing_id()).cache()
+    model = mdl.fit_classifier(mdl.boosted_trees(rounds=10), M._fit_rows(m))
+    d = rows.select(F.size("features")).first()[0]
+    background = [0.0] * d
+    vals = sampled_shapley(model, rows, "_rid", background, n_permutations=3, seed=1)
+    sums = {r._rid: r.total for r in vals.groupBy("_rid").agg(F.sum("value").alias("total")).collect()}
+    f_x = {r._rid: r.probability for r in model.score(rows).select("_rid", "probability").collect()}
+    bg = spark.createDataFrame([(background,)], "features array<double>")
+    f_bg = model.score(bg).first().probability
+    assert len(sums) == 40
+    for k, total in sums.items():
+        assert total == pytest.approx(f_x[k] - f_bg, abs=1e-9)
