@@ -76,10 +76,11 @@ def threshold_table(df: DataFrame, group_cols: Sequence[str], y: str = "y", s: s
     per_score = df.groupBy(*group_cols, s).agg(
         F.sum(F.col(y).cast("long")).alias("pos"), F.sum((1 - F.col(y)).cast("long")).alias("neg")
     )
-    cum = prefix_sums(per_score, group_cols, s, ["pos", "neg"], descending=True)
-    totals = per_score.groupBy(*group_cols).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    joined = join_on_keys(cum, totals, group_cols)
-    return joined.withColumnRenamed("cum_pos", "tp").withColumnRenamed("cum_neg", "fp")
+    cum = prefix_sums(per_score, group_cols, s, ["pos", "neg"], descending=True, with_totals=True)
+    return (
+        cum.withColumnRenamed("cum_pos", "tp").withColumnRenamed("cum_neg", "fp")
+        .withColumnRenamed("tot_pos", "P").withColumnRenamed("tot_neg", "N")
+    )
 
 
 def ranking_metrics(thresholds: DataFrame, group_cols: Sequence[str]) -> DataFrame:

@@ -46,8 +46,11 @@ def prefix_sums(
     value_range: tuple[float, float] = (0.0, 1.0),
     buckets: int = DEFAULT_BUCKETS,
     prefix: str = "cum_",
+    with_totals: bool = False,
 ) -> DataFrame:
-    """Add inclusive running sums ``cum_<v>`` of ``value_cols`` within each group.
+    """Add inclusive running sums ``cum_<v>`` of ``value_cols`` within each group
+    (and, with ``with_totals``, the group totals ``tot_<v>`` taken from the
+    small bucket table rather than another pass over the rows).
 
     Rows are ordered by ``order_col`` (ascending unless ``descending``) and
     then by ``tiebreak`` ascending. ``order_col`` should lie in
@@ -62,10 +65,12 @@ def prefix_sums(
         *[F.sum(v).alias(f"_bt_{v}") for v in value_cols]
     )
     wb = Window.partitionBy(*group_cols).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    wall = Window.partitionBy(*group_cols)
     offsets = totals.select(
         *group_cols,
         "_bkt",
         *[F.coalesce(F.sum(f"_bt_{v}").over(wb), F.lit(0)).alias(f"_off_{v}") for v in value_cols],
+        *([F.sum(f"_bt_{v}").over(wall).alias(f"tot_{v}") for v in value_cols] if with_totals else []),
     )
 
     order = F.col(order_col).desc() if descending else F.col(order_col).asc()
