@@ -1,9 +1,9 @@
 """Exact k-nearest-neighbour search by blocked pairwise comparison.
 
-Query and reference rows are hashed into blocks of bounded size. Each pair of
-(query block, reference block) meets in one co-grouped task that computes the
+Query and candidate rows are hashed into blocks of bounded size. Each pair of
+(query block, candidate block) meets in one co-grouped task that computes the
 exact Euclidean distances with NumPy and keeps, per query row, its k nearest
-reference rows ordered by (distance, id). The per-block winners (k x blocks
+candidate rows ordered by (distance, id). The per-block winners (k x blocks
 rows per query) are merged with a small window per query row. No task holds
 more than two blocks, and no pair list is ever materialised as rows.
 
@@ -66,7 +66,7 @@ def _top_k_pairs(k: int, exclude_self: bool):
 
 def k_nearest(
     query: DataFrame,
-    reference: DataFrame,
+    candidates: DataFrame,
     k: int,
     *,
     id_col: str = "vec_id",
@@ -74,20 +74,20 @@ def k_nearest(
     exclude_self: bool = True,
     block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
-    """(qid, nid, dist, rank): the k nearest reference rows of every query row.
+    """(qid, nid, dist, rank): the k nearest candidate rows of every query row.
 
     Distances are Euclidean; ties go to the smaller id; with ``exclude_self``
     a row is never its own neighbour (matched by id, not by zero distance).
     Rows without a vector take no part.
     """
     query = query.where(F.col(vec_col).isNotNull())
-    reference = reference.where(F.col(vec_col).isNotNull())
+    candidates = candidates.where(F.col(vec_col).isNotNull())
     n_q = query.count()
-    n_r = reference.count()
+    n_r = candidates.count()
     nq_blocks = max(1, math.ceil(n_q / block_rows))
     nr_blocks = max(1, math.ceil(n_r / block_rows))
     q = query.select(F.col(id_col).cast("long").alias("id"), F.col(vec_col).cast("array<double>").alias("vec"))
-    r = reference.select(F.col(id_col).cast("long").alias("id"), F.col(vec_col).cast("array<double>").alias("vec"))
+    r = candidates.select(F.col(id_col).cast("long").alias("id"), F.col(vec_col).cast("array<double>").alias("vec"))
     q_exp = q.withColumn("qb", _block("id", nq_blocks)).withColumn("rb", F.explode(F.sequence(F.lit(0), F.lit(nr_blocks - 1))))
     r_exp = r.withColumn("rb", _block("id", nr_blocks)).withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(nq_blocks - 1))))
     pairs = (

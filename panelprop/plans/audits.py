@@ -205,7 +205,7 @@ def member_bronze_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the audit jobs.
+# Expected-result SQL (DuckDB) for the audit jobs.
 
 CLEAN_CATEGORIES_SQL = """
 WITH raw AS (

@@ -48,7 +48,7 @@ def adasyn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB): brute-force neighbours over all pairs, for testing.
+# Expected-result SQL (DuckDB): brute-force neighbours over all pairs, for testing.
 
 _ROWS_AND_PAIRS = """
 WITH e AS (

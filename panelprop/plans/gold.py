@@ -159,7 +159,7 @@ def gold_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the gold tables.
+# Expected-result SQL (DuckDB) for the gold tables.
 
 
 MEMBER_FEATURES_SQL = """

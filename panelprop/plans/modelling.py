@@ -332,7 +332,7 @@ def shapley_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the preprocessing summaries.
+# Expected-result SQL (DuckDB) for the preprocessing summaries.
 
 _FIT_ROWS = "SELECT * FROM member_snapshots WHERE EFF_BEG_DT < DATE '2024-01-01'"
 

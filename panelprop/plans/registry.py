@@ -95,7 +95,7 @@ def promotion_decision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the registry jobs.
+# Expected-result SQL (DuckDB) for the registry jobs.
 
 MEDIAN_FOLD_METRICS_SQL = """
 WITH d AS (SELECT DISTINCT * FROM trial_fold_metrics)

@@ -181,7 +181,7 @@ def segment_lift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views under their names) for the exact
+# Expected-result SQL (DuckDB, tables as views under their names) for the exact
 # results above; tests compare the jobs with it.
 
 _TEST_ROWS_CTE = """

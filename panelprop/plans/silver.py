@@ -99,7 +99,7 @@ def responder_silver_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the silver jobs. The greedy one-to-one date match
+# Expected-result SQL (DuckDB) for the silver jobs. The greedy one-to-one date match
 # is unrolled into one step per period.
 
 def greedy_match_sql(dates_sql: str, periods, name: str = "matches", prefix: str = "") -> str:

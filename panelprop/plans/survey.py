@@ -206,7 +206,7 @@ def macro_roc_auc(scored: DataFrame) -> float | None:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the survey jobs.
+# Expected-result SQL (DuckDB) for the survey jobs.
 
 SURVEY_BATCH_PERIOD_GUARD_SQL = """
 SELECT source_file, CAST(NULLIF(regexp_extract(source_file, 'survey_wave([0-9]+)', 1), '') AS INTEGER) AS expected_period,

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL over the sf0.01 tables."""
+"""Each job against the SQL statement of its expected result, over the sf0.01 tables."""
 
 import os
 
@@ -66,7 +66,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job, sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, sf_dir, con, job, sql):
+def test_job_matches_expected_sql(spark, sf_dir, con, job, sql):
     assert diff(job(spark, sf_dir), con, sql) is None
 
 
@@ -81,6 +81,6 @@ def odd_con():
 
 
 @pytest.mark.parametrize("job, sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql_on_odd_rows(spark, odd_con, job, sql):
+def test_job_matches_expected_sql_on_odd_rows(spark, odd_con, job, sql):
     """The same on a copy of the tables with NULLs, repeated rows and repeated keys."""
     assert diff(job(spark, ODD), odd_con, sql) is None
