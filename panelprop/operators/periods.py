@@ -87,11 +87,15 @@ def align_to_periods(
     periods: Sequence,
     out_col: str = "adjusted_effective_date",
     matches: Sequence[tuple[dt.date, dt.date]] | None = None,
+    source_timestamp: str | None = None,
 ) -> DataFrame:
     """Keep rows on matched snapshot dates and add the period as a yyyy-MM-dd string.
 
     The filter is an ``isin`` on literal dates, which Parquet can use for
-    row-group pruning; the period comes from a literal map lookup.
+    row-group pruning; the period comes from a literal map lookup. When the
+    date was derived from a timestamp column still present as
+    ``source_timestamp``, the same days are also stated as timestamp ranges
+    on that column, so the scan can prune by it too.
     """
     if matches is None:
         matches = nearest_snapshot_match(df, date_col, periods)
@@ -100,9 +104,16 @@ def align_to_periods(
     snap_to_period = []
     for period, snap in matches:
         snap_to_period += [F.lit(snap), F.lit(period.isoformat())]
-    return df.where(F.col(date_col).isin([s for _, s in matches])).withColumn(
-        out_col, F.element_at(F.create_map(*snap_to_period), F.col(date_col))
-    )
+    kept = df.where(F.col(date_col).isin([s for _, s in matches]))
+    if source_timestamp:
+        ranges = None
+        for _, snap in matches:
+            start = F.to_timestamp(F.lit(snap.isoformat()))
+            end = F.to_timestamp(F.lit((snap + dt.timedelta(days=1)).isoformat()))
+            term = (F.col(source_timestamp) >= start) & (F.col(source_timestamp) < end)
+            ranges = term if ranges is None else ranges | term
+        kept = kept.where(ranges)
+    return kept.withColumn(out_col, F.element_at(F.create_map(*snap_to_period), F.col(date_col)))
 
 
 def label_set_type(

@@ -13,12 +13,12 @@ from panelprop.session import run_folder
 from panelprop.sources.tables import overwrite_table, read_table
 
 
-def _align(df: DataFrame, date_col: str, calendar: Calendar, training: bool) -> DataFrame:
+def _align(df: DataFrame, date_col: str, calendar: Calendar, training: bool, source_timestamp: str | None = None) -> DataFrame:
     if training:
         df = filter_from_date(df, date_col, calendar.first_training_period)
-        aligned = align_to_periods(df, date_col, calendar.training_periods)
+        aligned = align_to_periods(df, date_col, calendar.training_periods, source_timestamp=source_timestamp)
         return label_set_type(aligned, calendar)
-    return label_serving(align_to_periods(df, date_col, calendar.serving))
+    return label_serving(align_to_periods(df, date_col, calendar.serving, source_timestamp=source_timestamp))
 
 
 def members_silver(raw: DataFrame, calendar: Calendar = DEFAULT_CALENDAR, training: bool = True) -> DataFrame:
@@ -38,10 +38,11 @@ def enrichment_silver(raw: DataFrame, calendar: Calendar = DEFAULT_CALENDAR, tra
 def responders_silver(raw: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Campaign outcomes as labels on their period's UTC date; labels are not filtered."""
     df = normalize_column_names(raw)
+    df = df.withColumn("_source_ts", F.col("purchase_period_begin_timestamp"))
     df = timestamp_to_date(df, "purchase_period_begin_timestamp")
     df = normalize_key(df, CLIENT_KEY, source="customer_id_number")
     df = df.select(CLIENT_KEY, *[c for c in df.columns if c != CLIENT_KEY])
-    return _align(df, "purchase_period_begin_timestamp", calendar, True)
+    return _align(df, "purchase_period_begin_timestamp", calendar, True, "_source_ts").drop("_source_ts")
 
 
 def _written(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None) -> DataFrame:
