@@ -1,6 +1,7 @@
 """Operator behaviour on small rows built here, including odd ones."""
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
@@ -283,3 +284,21 @@ def test_household_rollup_matches_pandas(spark):
     assert np.allclose(got["dis-sum"], g["dis"].sum())
     assert np.allclose(got["rez_esc-max"], g["rez_esc"].max())
     assert np.allclose(got["v18q-count"], g["v18q"].count())
+
+
+def test_gold_written_only_when_gate_passes(spark):
+    import tempfile
+
+    from panelprop.operators import quality as q
+    from panelprop.plans.gold import write_if_valid
+
+    good = spark.createDataFrame([(0, "train"), (1, "test")], "target int, set_type string")
+    bad = spark.createDataFrame([(0, "train"), (9, "test")], "target int, set_type string")
+    rules = [q.expect_type("target", "int"), q.expect_not_null("target"), q.expect_between("target", 0, 1), q.expect_in_set("set_type", ["train", "test"])]
+    root = tempfile.mkdtemp(prefix="run-gate-")
+    _, written = write_if_valid(good, q.validate(good, rules), f"{root}/good")
+    assert written and spark.read.parquet(f"{root}/good").count() == 2
+    report = q.validate(bad, rules)
+    _, written = write_if_valid(bad, report, f"{root}/bad")
+    assert not written and not os.path.exists(f"{root}/bad")
+    assert q.gate(report) == {"schema_check": True, "missingness_check": True, "numerical_ranges": False, "categorical_options": True}
