@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from panelprop.operators import quality as q
 from panelprop.operators.columns import normalize_column_names, numeric_to_double, sentinels_to_null
+from panelprop.operators.joins import hot_keys, skew_safe_join
 from panelprop.operators.member_features import add_member_features
 from panelprop.operators.rare_levels import lump_rare_levels
 from panelprop.plans import settings as s
@@ -64,8 +65,8 @@ def gold_table(
     keys multiply rows. Training keeps rows with a label. Ints and decimals
     other than the label become double.
 
-    The hot placeholder client makes one join key very large; adaptive
-    execution splits that skewed partition of the member side.
+    The placeholder client makes one join key very large; both joins salt
+    such hot keys so no task receives all of their rows.
     """
     training = responders is not None
     keys = [s.CLIENT_KEY, s.PERIOD_COL]
@@ -73,10 +74,11 @@ def gold_table(
     m = sentinels_to_null(m, s.SENTINELS)
     m = lump_rare_levels(m, s.RARE_LEVEL_COLUMNS, rare_threshold_pct)
     e = enrichment.select(*keys, *ENRICHMENT_FEATURES)
-    joined = m.join(e, keys, "left")
+    hot = hot_keys(m, keys)
+    joined = skew_safe_join(m, e, keys, "left", hot=hot)
     if training:
         labels = responders.select(*keys, s.LABEL)
-        joined = joined.join(labels, keys, "left").where(F.col(s.LABEL).isNotNull())
+        joined = skew_safe_join(joined, labels, keys, "left", hot=hot).where(F.col(s.LABEL).isNotNull())
         cols = [s.CLIENT_KEY, *s.GOLD_FEATURES, s.LABEL, s.PERIOD_COL, "set_type"]
     else:
         cols = [s.CLIENT_KEY, *s.GOLD_FEATURES, s.PERIOD_COL]

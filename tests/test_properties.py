@@ -225,3 +225,18 @@ def test_sorted_positions_with_heavy_ties(spark):
     pdf["rank"] = pdf.groupby("g").cumcount() + 1
     merged = got.merge(pdf, on=["g", "s", "id"], suffixes=("", "_exp"))
     assert len(merged) == 600 and (merged["rank"] == merged["rank_exp"]).all()
+
+
+def test_skew_safe_join_equals_plain_join(spark):
+    from panelprop.operators.joins import hot_keys, skew_safe_join
+
+    # one key holds most left rows; right has repeated keys and a NULL key
+    left = spark.createDataFrame(
+        [("hot", 1, i) for i in range(400)] + [("k%d" % i, 1, i) for i in range(50)] + [(None, 1, 999)], "k string, p int, v int"
+    )
+    right = spark.createDataFrame([("hot", 1, "a"), ("hot", 1, "b"), ("k3", 1, "c"), (None, 1, "z")], "k string, p int, w string")
+    assert hot_keys(left, ["k", "p"], fraction=1.0) == [("hot", 1)]
+    for how in ("left", "inner"):
+        got = skew_safe_join(left, right, ["k", "p"], how, salts=8, hot=[("hot", 1)])
+        exp = left.join(right, ["k", "p"], how)
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, exp.collect()), key=str)
