@@ -107,3 +107,32 @@ def test_sampled_shapley_adds_up_to_output_change(spark, matrix):
     assert len(sums) == 40
     for k, total in sums.items():
         assert total == pytest.approx(f_x[k] - f_bg, abs=1e-9)
+
+
+def test_feature_matrix_layout(matrix):
+    m, prep = matrix
+    fit = m.where("set_type = 'train'").select("features").toPandas()
+    X = np.vstack(fit.features.to_numpy())
+    k = len(prep.numeric)
+    means, stds = X[:, :k].mean(0), X[:, :k].std(0)
+    assert np.allclose(means, 0, atol=1e-9)
+    assert np.all((np.abs(stds - 1) < 1e-9) | (stds < 1e-12))
+    start = k
+    for c in prep.categorical:
+        width = len(prep.levels[c])
+        assert np.allclose(X[:, start : start + width].sum(1), 1.0)
+        start += width
+    assert start == X.shape[1] == len(prep.feature_names())
+
+
+def test_learning_curve_subsets_grow(spark):
+    out = M.learning_curve(spark, os.path.join(data_root(), "sf0.001")).toPandas().sort_values(["fold", "fraction"])
+    assert len(out) == 10
+    for _, g in out.groupby("fold"):
+        assert list(g.fraction) == [0.2, 0.4, 0.6, 0.8, 1.0]
+        assert (np.diff(g.train_rows.to_numpy()) >= 0).all()
+    vals = out[["train_roc_auc", "validation_roc_auc"]].to_numpy(dtype=float)
+    finite = vals[~np.isnan(vals)]
+    assert np.all((finite >= 0) & (finite <= 1))
+    # a tiny training subset may hold one class only, leaving its AUC undefined
+    assert not np.isnan(out.validation_roc_auc.to_numpy(dtype=float)).any()
