@@ -302,3 +302,21 @@ def test_gold_written_only_when_gate_passes(spark):
     _, written = write_if_valid(bad, report, f"{root}/bad")
     assert not written and not os.path.exists(f"{root}/bad")
     assert q.gate(report) == {"schema_check": True, "missingness_check": True, "numerical_ranges": False, "categorical_options": True}
+
+
+def test_layer_namespaces_and_overwrite_sink(spark):
+    import tempfile
+
+    from panelprop.sources.tables import create_layer_namespaces, layer_path, overwrite_table
+
+    root = tempfile.mkdtemp(prefix="run-layers-")
+    names = create_layer_namespaces(spark, "dev", root)
+    assert names == ["dev_bronze", "dev_silver", "dev_gold", "dev_assets"]
+    assert {n for n in names} <= {r.namespace for r in spark.sql("SHOW DATABASES").collect()}
+    path = layer_path(root, "dev", "silver", "members")
+    first = overwrite_table(spark.createDataFrame([(1, "a")], "k int, v string"), path, ["k"])
+    assert first.count() == 1
+    second = overwrite_table(spark.createDataFrame([(2, 3.5)], "k int, w double"), path, ["k"])
+    assert sorted(second.columns) == ["k", "w"] and second.count() == 1 and second.first().w == 3.5
+    with pytest.raises(ValueError):
+        layer_path(root, "dev", "platinum", "x")
