@@ -88,7 +88,7 @@ def host_shares(pages: DataFrame, host: str = "host", good: str = "good") -> Dat
 
 
 def judge_pages(
-    pages: DataFrame, rules: Sequence[Rule] = RULES, url: str = "url", min_share: float = 0.5, deviations: float = 1.0
+    pages: DataFrame, rules: Sequence[Rule] = RULES, url: str = "url", min_share: float = 0.4, deviations: float = 1.0
 ) -> DataFrame:
     """Append host, path, rule, verdict (allow or block) and share_bound.
 

@@ -41,7 +41,8 @@ TEMPLATES = (
         "<<optional>> subject to the limitations in the disclaimer below <<end>> provided that the following conditions are met",
         "bsd",
     ),
-    ("copyright <<optional>> c <<end>> <<any 8>> all rights reserved", "all-rights-reserved"),
+    ("copyright <<optional>> c <<end>> <<any 8>> all rights reserved", "copyright-notice"),
+    ("all rights reserved", "all-rights-reserved"),
 )
 
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")

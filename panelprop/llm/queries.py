@@ -10,11 +10,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelprop.llm import byte_bpe, decontamination, hilbert, host_reputation, license_markup, line_frequency, quality_classifier
+from panelprop.llm import byte_bpe, decontamination, hilbert, host_reputation, jaccard_join, language_model, license_markup, line_frequency, quality_classifier
 from panelprop.llm import token_counts as counts
 from panelprop.sources.tables import read_table
 
 
+#: Documents that score less are taken for bad.
+MIN_QUALITY = 0.3
+
+
 def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -37,10 +41,10 @@ def quality_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> quality_
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How likely each document is of good quality; below 0.3 it is predicted bad."""
+    """How likely each document is of good quality, and whether it is taken for good."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     scored = quality_classifier.score(docs, quality_model(spark, docs, sf_dir))
-    return scored.select("doc_id", (_remainder() == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    return scored.select("doc_id", (_remainder() == 0).alias("held_out"), "score", (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"))
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -88,8 +92,14 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bpe_digests(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
 
 
+def bpe_ranks() -> dict[bytes, int]:
+    """The vocabulary of the byte-level tokenizer for many languages."""
+    return byte_bpe.read_ranks(_tokenizer("byte_bpe_multi_50k.tiktoken"))
+
+
 def bpe_digests(docs: DataFrame) -> DataFrame:
-    ranks = byte_bpe.read_ranks(_tokenizer("byte_bpe_multi_50k.tiktoken"))
+    """Number and SHA-256 of each document's ids, and SHA-256 of the bytes they decode to."""
+    ranks = bpe_ranks()
     coded = byte_bpe.decode(byte_bpe.encode(docs, ranks).select("doc_id", "ids"), ranks)
     n_tokens = (F.octet_length("ids") / 4).cast("long")
     return coded.select("doc_id", n_tokens.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
@@ -99,3 +109,14 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which pages pass the address rules or, where none fits, by their host's reputation."""
     pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
     return host_reputation.judge_pages(pages).select("page_id", "host", "path", "rule", "verdict", "share_bound")
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that are copies or near copies of each other."""
+    return jaccard_join.similar_groups(read_table(spark, sf_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How probable each document is; a fifth of them is kept out of the training."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", (_remainder() == 1).alias("held_out"))
+    return language_model.score_texts(docs, ~F.col("held_out"))

@@ -80,13 +80,15 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def small_batches(batches: Iterable[pa.RecordBatch], text: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that the texts of each hold about ``max_bytes`` at
-    most (one text is never cut), which bounds the memory of array work."""
+    most (one text is never cut), which bounds the memory of array work. No
+    batch has more than 65,536 rows, so two bytes tell its texts apart."""
     for batch in batches:
         size = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
         total, begin = np.cumsum(size, dtype=np.int64), 0
         while begin < batch.num_rows:
             before = total[begin - 1] if begin else 0
             end = max(begin + 1, int(np.searchsorted(total, before + max_bytes, "right")))
+            end = min(end, begin + (1 << 16))
             yield batch.slice(begin, end - begin)
             begin = end
 

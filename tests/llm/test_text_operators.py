@@ -96,8 +96,8 @@ def test_license_places_and_notices(spark, docs):
         ("Released under the MIT License.", ["mit-notice"]),
         ("Released under the terms of the MIT License.", ["mit-notice"]),
         ("Released under the terms of MIT License.", []),
-        ("Copyright (c) 2020 Some Person. All rights reserved.", ["all-rights-reserved"]),
-        ("Copyright one two three four five six seven eight nine. All rights reserved.", []),
+        ("Copyright (c) 2020 Some Person. All rights reserved.", ["copyright-notice", "all-rights-reserved"]),
+        ("Copyright one two three four five six seven eight nine. All rights reserved.", ["all-rights-reserved"]),
     ],
 )
 def test_templates(spark, text, labels):
