@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +27,10 @@ from panelprop.session import shared_root
 
 #: Stand for the place before the first word and the one after the last.
 START, END = mix(np.array([101, 102], np.uint64))
-#: Word occurrences of a shard; words whose counts every shard gets; least a(v).
-SHARD_WORDS, FREQUENT, PRIOR = 4_000_000, 1 << 16, 10.0
+#: Word occurrences of a shard, and the least a(v).
+SHARD_WORDS, PRIOR = 4_000_000, 10.0
+#: Every shard gets the counts of words that are at least one in so many; there can be no more words than that.
+FREQUENT = 1_000_000
 _CONTEXT = np.uint64((1 << CONTEXT_BITS) - 1)
 
 
@@ -58,6 +61,8 @@ def _pack(now, before, text, keys, train):
     return [x.tobytes() for x in (now[begin], runs, context, number[text], keys[present], train[present])]
 
 
+#: What a shard adds up for each text.
+_SUMS = {"key": "long", "tokens": "long", "known": "long", "copies": "long", "base": "double", "pairs": "double"}
 _PACKED = ["words", "runs", "contexts", "texts", "keys", "train"]
 
 
@@ -93,9 +98,12 @@ def score_texts(df: DataFrame, train: Column, text: str = "text") -> DataFrame:
     vocabulary = texts.where("train").select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     shards = total * 5 // 4 // SHARD_WORDS + 1
-    top = vocabulary.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    ends = next((r.n for r in top if r.word == int(END.view(np.int64))), 0) or sum(r.n for r in vocabulary.where(F.col("word") == int(END.view(np.int64))).collect())
-    known = np.array([(r.word % (1 << 64), r.n) for r in top] + [(int(START), ends)], np.uint64)  # each text has one start
+    parts = 4 * shards  # of the texts, to add up what the shards found
+    end = int(END.view(np.int64))
+    top = vocabulary.where((F.col("n") * FREQUENT >= total) | (F.col("word") == end)).toArrow()
+    words, counts = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy().astype(np.uint64)
+    ends = int(counts[words == END].sum())
+    known = np.stack([np.append(words, START), np.append(counts, np.uint64(ends))], axis=1)  # each text has one start
     known = known[np.argsort(known[:, 0])]
     growth = np.log(max(distinct, 2)) / np.log(max(total, 3))  # different words grow with all words to this power
     weights = np.maximum(PRIOR, known[:, 1].astype(float) ** growth)
@@ -150,11 +158,19 @@ def score_texts(df: DataFrame, train: Column, text: str = "text") -> DataFrame:
         terms -= np.where(end, np.log10(ends + first), np.log10(single + follow)[node])  # a text's start counts with its end
         add = lambda x: np.bincount(text, weights=x, minlength=len(keys))
         sums = [add(None).astype(np.int64), add(single[node] > 0).astype(np.int64), add(end).astype(np.int64), add(np.log10(share)[node]), add(terms)]
-        return pa.Table.from_arrays([pa.array(x) for x in (keys, *sums)], ["key", "tokens", "known", "copies", "base", "pairs"])
+        part = (mix(keys.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        cuts = np.searchsorted(part[order], np.arange(parts + 1))
+        return pa.table({"part": range(parts)} | {name: pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(x[order])) for name, x in zip(_SUMS, (keys, *sums))})
+
+    def total_up(table: pa.Table) -> pa.Table:
+        columns = {name: pc.list_flatten(table[name]) for name in _SUMS}
+        grouped = pa.table(columns).group_by("key").aggregate([(name, "sum") for name in list(_SUMS)[1:]])
+        return grouped.rename_columns([name.removesuffix("_sum") for name in grouped.column_names]).select(list(_SUMS))
 
     packed = texts.mapInArrow(deal, "shard long, " + ", ".join(f"{c} binary" for c in _PACKED))
-    parts = packed.groupBy("shard").applyInArrow(score, "key long, tokens long, known long, copies long, base double, pairs double")
-    sums = parts.groupBy("key").agg(*[F.sum(c).alias(c) for c in ("tokens", "known", "copies", "base", "pairs")])
+    scored = packed.groupBy("shard").applyInArrow(score, "part long, " + ", ".join(f"{c} array<{kind}>" for c, kind in _SUMS.items()))
+    sums = scored.groupBy("part").applyInArrow(total_up, ", ".join(f"{c} {kind}" for c, kind in _SUMS.items()))
     each = lambda c: F.col(c) / F.col("copies")
     return df.select(key.alias("key"), *kept).join(sums, "key").select(
         *[c for c in kept], each("tokens").cast("long").alias("n_tokens"), each("known").cast("long").alias("n_known"),

@@ -31,7 +31,7 @@ def test_trie_finds_values_by_word_and_context():
     assert np.allclose(got, [-1.0, np.nan, np.nan, np.nan, -7.0], atol=1e-3, equal_nan=True)
 
 
-@pytest.mark.parametrize("shard, frequent", [(4_000_000, 65536), (900, 10), (900, 1000)])
+@pytest.mark.parametrize("shard, frequent", [(4_000_000, 1_000_000), (900, 20), (900, 1000)])
 def test_scores_equal_plain_counting(spark, monkeypatch, shard, frequent):
     monkeypatch.setattr(language_model, "SHARD_WORDS", shard)
     rows = odd_rows() + [(100 + i, prose(i % 20, 60), "s", "old") for i in range(60)]
@@ -43,11 +43,9 @@ def test_scores_equal_plain_counting(spark, monkeypatch, shard, frequent):
             single.update(words)
             pairs.update(zip([0, *words], words))
     total, mass = sum(single.values()), sum(single.values()) + 0.5 * (len(single) + 1)
-    ranks = [*sorted(single.values(), reverse=True), 0]
-    frequent = next(k for k in range(min(frequent, len(single)), len(ranks)) if ranks[k - 1] > ranks[k])  # no tie at the limit
     monkeypatch.setattr(language_model, "FREQUENT", frequent)
     growth = math.log(len(single)) / math.log(total)
-    weight = lambda v: max(10, single[v or None] ** growth) if v == 0 or single[v] >= ranks[frequent - 1] else 10
+    weight = lambda v: max(10, single[v or None] ** growth) if v == 0 or single[v] * frequent >= total else 10
     got = language_model.score_texts(spark.createDataFrame(rows, SCHEMA), F.col("doc_id") % 3 != 0).collect()
     texts = {i: t for i, t, *_ in rows}
     assert Counter(r.doc_id for r in got) == Counter(i for i, *_ in rows)
