@@ -28,7 +28,7 @@ from panelprop.session import shared_root
 #: Stand for the place before the first word and the one after the last.
 START, END = mix(np.array([101, 102], np.uint64))
 #: Word occurrences of a shard, and the least a(v).
-SHARD_WORDS, PRIOR = 4_000_000, 10.0
+SHARD_WORDS, PRIOR = 2_500_000, 10.0
 #: Every shard gets the counts of words that are at least one in so many; there can be no more words than that.
 FREQUENT = 1_000_000
 _CONTEXT = np.uint64((1 << CONTEXT_BITS) - 1)
