@@ -58,9 +58,11 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return found
 
 
-def _names(host: Column) -> list[Column]:
-    """What each level calls a host: nothing, its suffix, its registered domain, itself."""
-    return [F.lit(""), F.substring_index(host, ".", -1), F.substring_index(host, ".", -2), host]
+def _names(host: Column) -> list[tuple[Column, Column]]:
+    """For each level below the whole table (suffix, registered domain, host): a
+    host's name there, and on the level above."""
+    suffix, domain = F.substring_index(host, ".", -1), F.substring_index(host, ".", -2)
+    return [(suffix, F.lit("")), (domain, suffix), (host, domain)]
 
 
 def host_shares(pages: DataFrame, host: str = "host", good: str = "good") -> DataFrame:
@@ -73,11 +75,12 @@ def host_shares(pages: DataFrame, host: str = "host", good: str = "good") -> Dat
     shared_root(pages.sparkSession)  # checkpoints go to the shared folder
     hosts = pages.where(F.col(host).isNotNull()).groupBy(F.col(host).alias("unit")).agg(F.count_if(F.col(good)).alias("k"), F.count(F.col(good)).alias("n"))
     hosts = hosts.checkpoint()
-    names = _names(F.col("unit"))
     k, n, mean = F.col("k"), F.col("n"), F.col("mean")
-    known = hosts.groupBy(names[0].alias("above")).agg(((F.sum("k") + 1) / (F.sum("n") + 2)).alias("mean"))
-    for above, own in zip(names, names[1:]):
-        units = hosts.groupBy(own.alias("unit"), above.alias("above")).agg(F.sum("k").alias("k"), F.sum("n").alias("n")).join(known, "above")
+    good_pages, judged = hosts.agg(F.coalesce(F.sum("k"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    overall, known = F.lit((good_pages + 1) / (judged + 2)), None
+    for own, above in _names(F.col("unit")):
+        units = hosts.groupBy(own.alias("unit"), above.alias("above")).agg(F.sum("k").alias("k"), F.sum("n").alias("n"))
+        units = units.withColumn("mean", overall) if known is None else units.join(known, "above")
         # With prior weight w, a unit's squared gap to its expectation is 1 + (n - 1) / (w + 1) times what chance alone gives.
         gap = F.pow(k - n * mean, 2) / (n * mean * (1 - mean))
         excess, room = units.where(n > 0).agg(F.sum(gap - 1), F.sum(n - 1)).first()
