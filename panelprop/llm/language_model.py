@@ -28,7 +28,7 @@ from panelprop.session import shared_root
 #: Stand for the place before the first word and the one after the last.
 START, END = mix(np.array([101, 102], np.uint64))
 #: Word occurrences of a shard, and the least a(v).
-SHARD_WORDS, PRIOR = 2_500_000, 10.0
+SHARD_WORDS, PRIOR = 3_000_000, 10.0
 #: Every shard gets the counts of words that are at least one in so many; there can be no more words than that.
 FREQUENT = 1_000_000
 _CONTEXT = np.uint64((1 << CONTEXT_BITS) - 1)
@@ -62,7 +62,8 @@ def _pack(now, before, text, keys, train):
 
 
 #: What a shard adds up for each text.
-_SUMS = {"key": "long", "tokens": "long", "known": "long", "copies": "long", "base": "double", "pairs": "double"}
+_SUMS = {"key": "long", "tokens": "int", "known": "int", "copies": "int", "base": "float", "pairs": "float"}
+_TOTALS = {"key": "int64", "tokens": "int64", "known": "int64", "copies": "int64", "base": "float64", "pairs": "float64"}
 _PACKED = ["words", "runs", "contexts", "texts", "keys", "train"]
 
 
@@ -156,8 +157,8 @@ def score_texts(df: DataFrame, train: Column, text: str = "text") -> DataFrame:
         end = words[node] == END
         first = context_weights[np.searchsorted(contexts_known, START & _CONTEXT)]
         terms -= np.where(end, np.log10(ends + first), np.log10(single + follow)[node])  # a text's start counts with its end
-        add = lambda x: np.bincount(text, weights=x, minlength=len(keys))
-        sums = [add(None).astype(np.int64), add(single[node] > 0).astype(np.int64), add(end).astype(np.int64), add(np.log10(share)[node]), add(terms)]
+        add = lambda x, kind: np.bincount(text, weights=x, minlength=len(keys)).astype(kind)
+        sums = [*(add(x, np.int32) for x in (None, single[node] > 0, end)), *(add(x, np.float32) for x in (np.log10(share)[node], terms))]
         part = (mix(keys.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         cuts = np.searchsorted(part[order], np.arange(parts + 1))
@@ -165,12 +166,13 @@ def score_texts(df: DataFrame, train: Column, text: str = "text") -> DataFrame:
 
     def total_up(table: pa.Table) -> pa.Table:
         columns = {name: pc.list_flatten(table[name]) for name in _SUMS}
+        columns |= {name: column.cast(_TOTALS[name]) for name, column in columns.items()}
         grouped = pa.table(columns).group_by("key").aggregate([(name, "sum") for name in list(_SUMS)[1:]])
         return grouped.rename_columns([name.removesuffix("_sum") for name in grouped.column_names]).select(list(_SUMS))
 
     packed = texts.mapInArrow(deal, "shard long, " + ", ".join(f"{c} binary" for c in _PACKED))
     scored = packed.groupBy("shard").applyInArrow(score, "part long, " + ", ".join(f"{c} array<{kind}>" for c, kind in _SUMS.items()))
-    sums = scored.groupBy("part").applyInArrow(total_up, ", ".join(f"{c} {kind}" for c, kind in _SUMS.items()))
+    sums = scored.groupBy("part").applyInArrow(total_up, "key long, tokens long, known long, copies long, base double, pairs double")
     each = lambda c: F.col(c) / F.col("copies")
     return df.select(key.alias("key"), *kept).join(sums, "key").select(
         *[c for c in kept], each("tokens").cast("long").alias("n_tokens"), each("known").cast("long").alias("n_known"),

@@ -54,7 +54,7 @@ def test_scores_equal_plain_counting(spark, monkeypatch, shard, frequent):
         p = {w: (single[w] + 0.5) / mass for w in words}
         score = sum(math.log10((pairs[v, w] + weight(v) * p[w]) / (single[v or None] + weight(v))) for v, w in zip([0, *words], words))
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(single[w] > 0 for w in words), total)
-        assert r.base_score == pytest.approx(sum(math.log10(p[w]) for w in words), rel=1e-9)
+        assert r.base_score == pytest.approx(sum(math.log10(p[w]) for w in words), rel=1e-6)
         assert r.score == pytest.approx(score, abs=1e-4 * len(words) + 1e-6)
 
 
