@@ -57,9 +57,14 @@ def normalize_key(df: DataFrame, key: str = "cifidnbr", source: str | None = Non
     return out
 
 
+def utc_date(col: str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col) / 86400).cast("int"))
+
+
 def timestamp_to_date(df: DataFrame, col: str) -> DataFrame:
-    """Drop the time of day (session time zone; jobs run in UTC)."""
-    return df.withColumn(col, F.to_date(F.col(col)))
+    """Drop the time of day, in UTC. A date column stays as it is."""
+    return df if isinstance(df.schema[col].dataType, DateType) else df.withColumn(col, utc_date(col))
 
 
 def filter_from_date(df: DataFrame, date_col: str, min_date: str | dt.date) -> DataFrame:

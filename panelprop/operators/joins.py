@@ -1,12 +1,11 @@
 """Equi-joins that stay balanced when one key holds a large share of rows.
 
-Hot keys are found from a seeded sample of the left side's keys (the sample
-only detects them; every row is joined). Left rows of a hot key are spread
-over ``salts`` buckets by a hash of the row, and the right rows of that key
-are copied into every bucket, so each left row still meets each matching
-right row exactly once and the result equals the plain join. The hot-key
-list is bounded: a key needs at least ``hot_share`` of the sampled rows, so
-there are at most ``1 / hot_share`` of them.
+Hot keys are those with at least ``hot_share`` of the left rows, whatever the
+size of the table, so there are at most ``1 / hot_share`` of them; one sketch
+aggregate finds them. Left rows of a hot key are spread over ``salts`` buckets
+by a hash of the row, and the right rows of that key are copied into every
+bucket, so each left row still meets each matching right row exactly once and
+the result equals the plain join.
 """
 
 from __future__ import annotations
@@ -16,33 +15,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_FRACTION = 0.01
 HOT_SHARE = 0.01
 SALTS = 32
-MIN_SAMPLED_ROWS = 100
 
 
-def hot_keys(
-    df: DataFrame,
-    keys: Sequence[str],
-    hot_share: float = HOT_SHARE,
-    fraction: float = SAMPLE_FRACTION,
-    seed: int = 7,
-    min_sampled: int = MIN_SAMPLED_ROWS,
-) -> list[tuple]:
-    """Keys holding at least ``hot_share`` of a seeded sample of the rows and
-    at least ``min_sampled`` sampled rows (small keys never need salting)."""
-    sample = df.select(*keys).sample(fraction=fraction, seed=seed)
-    counted = sample.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    total = sample.count()
-    if total == 0:
-        return []
-    rows = counted.where(F.col("_n") >= F.lit(max(hot_share * total, min_sampled))).collect()
-    return [tuple(r[k] for k in keys) for r in rows]
+def hot_keys(df: DataFrame, keys: Sequence[str], hot_share: float = HOT_SHARE) -> list[int]:
+    """Hashes (``xxhash64``) of the keys that hold at least ``hot_share`` of the rows."""
+    most = int(1 / hot_share)
+    top = F.expr(f"approx_top_k(key, {most}, {100 * most})")
+    total, found = df.select(F.xxhash64(*keys).alias("key")).agg(F.count("key"), top).first()
+    return sorted(item["item"] for item in found or () if item["count"] >= hot_share * total)
 
 
 def skew_safe_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left", salts: int = SALTS, hot: list[tuple] | None = None
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left", salts: int = SALTS, hot: list[int] | None = None
 ) -> DataFrame:
     """``left.join(right, keys, how)`` for ``how`` in inner / left, with hot
     keys salted. Without hot keys it is the plain join."""
@@ -52,14 +38,8 @@ def skew_safe_join(
     hot = hot_keys(left, keys) if hot is None else hot
     if not hot:
         return left.join(right, keys, how)
-    spark = left.sparkSession
-    schema = ", ".join(f"`{k}` {left.schema[k].dataType.simpleString()}" for k in keys)
-    hot_df = spark.createDataFrame(hot, schema).withColumn("_hot", F.lit(True))
+    is_hot = F.xxhash64(*[F.col(k).cast(left.schema[k].dataType) for k in keys]).isin(hot)
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
-    l = left.join(F.broadcast(hot_df), keys, "left").withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int")
-    ).drop("_hot")
-    r = right.join(F.broadcast(hot_df), keys, "left").withColumn(
-        "_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))
-    ).drop("_hot")
-    return l.join(r, [*keys, "_salt"], how).drop("_salt")
+    spread = left.withColumn("_salt", F.when(is_hot, F.pmod(row_hash, F.lit(salts))).otherwise(0).cast("int"))
+    copied = right.withColumn("_salt", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))))
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -108,8 +108,7 @@ def align_to_periods(
     if source_timestamp:
         ranges = None
         for _, snap in matches:
-            start = F.to_timestamp(F.lit(snap.isoformat()))
-            end = F.to_timestamp(F.lit((snap + dt.timedelta(days=1)).isoformat()))
+            start, end = (F.to_timestamp(F.lit(f"{day.isoformat()}T00:00:00Z")) for day in (snap, snap + dt.timedelta(days=1)))
             term = (F.col(source_timestamp) >= start) & (F.col(source_timestamp) < end)
             ranges = term if ranges is None else ranges | term
         kept = kept.where(ranges)
@@ -181,7 +180,7 @@ def calendar_audit(
 
     mode_ok = F.when(
         F.col(mode_col) == "feature", (n("_n_train") > 0) & (n("_n_test") > 0) & (n("_n_serving") == 0)
-    ).when(F.col(mode_col) == "inference", (n("_n_train") == 0) & (n("_n_test") == 0)).otherwise(F.lit(False))
+    ).when(F.col(mode_col) == "inference", (n("_n_serving") > 0) & (n("_n_train") == 0) & (n("_n_test") == 0)).otherwise(F.lit(False))
     format_ok = n("_bad") == 0
     order_ok = F.when(F.col(mode_col) == "feature", F.col("_max_train") < F.col("_min_test")).otherwise(F.lit(True))
     cadence_ok = (n("_n_scope") < 3) | (F.col("_spread") <= max_spread)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panelprop.functions.text import clean_category, snake_name, sql_safe_name, trim_spaces
 from panelprop.operators import periods as per
 from panelprop.operators import quality as q
-from panelprop.operators.columns import normalize_column_names, numeric_to_double, recode, rename_plan
+from panelprop.operators.columns import normalize_column_names, numeric_to_double, recode, rename_plan, utc_date
 from panelprop.operators.member_features import FEATURE_COLUMNS, add_member_features
 from panelprop.operators.rare_levels import RareLevelLumper
 from panelprop.plans import settings as s
@@ -119,7 +119,7 @@ def recode_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def timestamp_period_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responder outcomes per aligned training period and label."""
     resp = read_table(spark, data_dir, "responders").select(
-        F.to_date("purchase_period_begin_timestamp").alias("period_date"), F.col("Target").alias("target")
+        utc_date("purchase_period_begin_timestamp").alias("period_date"), F.col("Target").alias("target")
     )
     cal = s.DEFAULT_CALENDAR
     resp = resp.where(F.col("period_date") >= F.lit(cal.first_training_period))
@@ -144,7 +144,7 @@ def schema_type_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def not_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
     resp = read_table(spark, data_dir, "responders")
-    g = resp.groupBy(F.to_date("purchase_period_begin_timestamp").alias("period_date")).agg(
+    g = resp.groupBy(utc_date("purchase_period_begin_timestamp").alias("period_date")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("Target").isNull()).alias("null_target")
     )
     return g.withColumn("success", F.col("null_target") == 0)
@@ -173,7 +173,7 @@ def in_set_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     resp = read_table(spark, data_dir, "responders")
-    g = resp.groupBy(F.to_date("purchase_period_begin_timestamp").alias("period_date")).agg(
+    g = resp.groupBy(utc_date("purchase_period_begin_timestamp").alias("period_date")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("Target") == 1).alias("positives"),
         F.count_if(F.col("Target") == 0).alias("negatives"),
@@ -255,7 +255,7 @@ cad AS (SELECT run_name, COUNT(*) AS n_scope, MAX(gap) - MIN(gap) AS spread FROM
 j AS (
   SELECT runs.run_name, runs.mode, CAST(COALESCE(st.n_dates, 0) AS INTEGER) AS n_dates,
     CASE WHEN runs.mode = 'feature' THEN COALESCE(st.n_train, 0) > 0 AND COALESCE(st.n_test, 0) > 0 AND COALESCE(st.n_serving, 0) = 0
-         WHEN runs.mode = 'inference' THEN COALESCE(st.n_train, 0) = 0 AND COALESCE(st.n_test, 0) = 0 ELSE FALSE END AS mode_ok,
+         WHEN runs.mode = 'inference' THEN COALESCE(st.n_serving, 0) > 0 AND COALESCE(st.n_train, 0) = 0 AND COALESCE(st.n_test, 0) = 0 ELSE FALSE END AS mode_ok,
     COALESCE(st.bad, 0) = 0 AS format_ok,
     CASE WHEN runs.mode = 'feature' THEN COALESCE(st.max_train < st.min_test, FALSE) ELSE TRUE END AS order_ok,
     COALESCE(COALESCE(cad.n_scope, 0) < 3 OR cad.spread <= 5, FALSE) AS cadence_ok

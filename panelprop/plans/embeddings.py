@@ -20,7 +20,7 @@ def embedding_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return e.select(
         F.col("vec_id").cast("long").alias("vec_id"),
         F.col("embedding").cast("array<double>").alias("features"),
-        F.when(F.col("label") == 0, 1).when(F.col("label").isNotNull(), 0).alias("y"),
+        F.when(F.col("label") == 0, 1).otherwise(0).alias("y"),
     )
 
 
@@ -52,7 +52,7 @@ def adasyn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _ROWS_AND_PAIRS = """
 WITH e AS (
-  SELECT vec_id, CAST(embedding AS DOUBLE[]) AS v, CASE WHEN label = 0 THEN 1 WHEN label IS NOT NULL THEN 0 END AS y FROM embeddings
+  SELECT vec_id, CAST(embedding AS DOUBLE[]) AS v, CASE WHEN label = 0 THEN 1 ELSE 0 END AS y FROM embeddings
 ),
 pairs AS (
   SELECT a.vec_id AS q, a.y AS qy, b.vec_id AS n, b.y AS ny, list_distance(a.v, b.v) AS d

@@ -60,9 +60,9 @@ def gold_table(
     """Join aligned members, enrichment and (when training) labels into the gold table.
 
     Features are derived per member row; placeholder levels become NULL and
-    rare segment levels become ``Others`` (counted on these rows). Enrichment
-    and labels join on (client, period) with left joins, so repeated right
-    keys multiply rows. Training keeps rows with a label. Ints and decimals
+    rare segment levels become ``Others`` (counted on these rows). Labels and
+    enrichment join on (client, period), so repeated right keys multiply rows.
+    Training keeps rows with a label; they join first, which removes most rows. Ints and decimals
     other than the label become double.
 
     The placeholder client makes one join key very large; both joins salt
@@ -75,10 +75,11 @@ def gold_table(
     m = lump_rare_levels(m, s.RARE_LEVEL_COLUMNS, rare_threshold_pct)
     e = enrichment.select(*keys, *ENRICHMENT_FEATURES)
     hot = hot_keys(m, keys)
+    if training:
+        labels = responders.select(*keys, s.LABEL).where(F.col(s.LABEL).isNotNull())
+        m = skew_safe_join(m, labels, keys, "inner", hot=hot)
     joined = skew_safe_join(m, e, keys, "left", hot=hot)
     if training:
-        labels = responders.select(*keys, s.LABEL)
-        joined = skew_safe_join(joined, labels, keys, "left", hot=hot).where(F.col(s.LABEL).isNotNull())
         cols = [s.CLIENT_KEY, *s.GOLD_FEATURES, s.LABEL, s.PERIOD_COL, "set_type"]
     else:
         cols = [s.CLIENT_KEY, *s.GOLD_FEATURES, s.PERIOD_COL]

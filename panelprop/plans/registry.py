@@ -84,7 +84,8 @@ def champion_validation(spark: SparkSession, data_dir: str, out_dir: str | None
     base = out_dir or run_folder(spark, "champion_validation")
     decided_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     decisions.withColumn("decided_at", F.lit(decided_at)).write.mode("append").parquet(f"{base}/decisions")
-    changes = alias_changes(spark.read.parquet(f"{base}/decisions"), decided_at)
+    recorded = spark.read.parquet(f"{base}/decisions").where(F.col("decided_at") == F.lit(decided_at))  # not those of earlier runs
+    changes = alias_changes(recorded, decided_at)
     changes.write.mode("append").parquet(f"{base}/alias_events")
     return decisions
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from panelprop.operators import household as hh
 from panelprop.operators import metrics as m
@@ -113,7 +113,8 @@ def ingest_batch_files(
 
     Each file is read with its header against the declared schema (columns
     missing from a file stay missing, so the table grows when they appear).
-    Rows of a batch whose wave differs from the one in its name are reported;
+    Columns are matched by name and undeclared ones left out. Rows of a batch
+    whose wave differs from the one in its name are counted in ``_guards``;
     a batch with a repeated key is rejected whole. Batches already in the
     commit log are skipped, so an interrupted load resumes where it stopped.
     Returns the table, the guard report and the per-batch results.
@@ -127,8 +128,9 @@ def ingest_batch_files(
         headers = dict(zip(files, pool.map(header, files)))
     frames = {}
     for path in files:
-        fields = [f for f in schema.fields if f.name in headers[path]]
-        frames[path] = spark.read.option("header", True).schema(StructType(fields)).csv(path)
+        declared = {f.name: f for f in schema.fields}
+        fields = [declared.get(name, StructField(name, StringType())) for name in headers[path]]  # in the file's own order
+        frames[path] = spark.read.option("header", True).schema(StructType(fields)).csv(path).select(*[f.name for f in schema.fields if f.name in headers[path]])
     tagged = None
     for path, df in frames.items():
         part = df.select(F.lit(path).alias("_path"), F.col(file_col), F.col(time_col))
@@ -139,6 +141,8 @@ def ingest_batch_files(
     for path in order:
         g = period_guard(frames[path], file_col)
         guards = g if guards is None else guards.unionByName(g)
+    if guards is not None:
+        guards.write.mode("append").parquet(f"{table_root}/_guards")
     results = table.apply_all([(path.rsplit("/", 1)[-1], frames[path]) for path in order])
     return table, guards, results
 

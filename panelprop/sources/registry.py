@@ -12,6 +12,7 @@ import datetime as dt
 import json
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,17 +66,20 @@ class ModelRegistry:
         if seed_events is not None:
             seed_events.select("model_name", "version", "alias", "action", "event_time").write.mode("overwrite").parquet(f"{self.root}/alias_events")
 
-    def versions(self) -> DataFrame:
+    def _table(self, name: str, schema: str) -> DataFrame:
+        """A registry table; empty if it was never written. Other read errors are raised."""
         try:
-            return self.spark.read.schema(VERSION_SCHEMA).parquet(f"{self.root}/model_versions")
-        except Exception:
-            return self.spark.createDataFrame([], VERSION_SCHEMA)
+            return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
+
+    def versions(self) -> DataFrame:
+        return self._table("model_versions", VERSION_SCHEMA)
 
     def events(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(ALIAS_SCHEMA).parquet(f"{self.root}/alias_events")
-        except Exception:
-            return self.spark.createDataFrame([], ALIAS_SCHEMA)
+        return self._table("alias_events", ALIAS_SCHEMA)
 
     def artifact_path(self, model_name: str, version: int) -> str:
         return f"{self.root}/artifacts/{model_name}/v{version}"

@@ -182,7 +182,8 @@ def test_calendar_audit_rules(spark):
         ("serving_bad", "inference", "serving", "2023-01-01"), ("serving_bad", "inference", "serving", "2023-01-10"), ("serving_bad", "inference", "serving", "2023-03-01"),
     ]
     got = _audit(spark, rows)
-    assert got["ok"].valid and got["unsorted"].valid and got["serving_empty"].valid
+    assert got["ok"].valid and got["unsorted"].valid
+    assert got["serving_empty"].reason == "mode"  # an inference run needs a serving date
     assert got["serving_mixed"].reason == "mode" and got["no_test"].reason == "mode"
     assert got["slash"].reason == "format" and got["padded"].reason == "format"
     assert got["reversed"].reason == "order"

@@ -235,8 +235,8 @@ def test_skew_safe_join_equals_plain_join(spark):
         [("hot", 1, i) for i in range(400)] + [("k%d" % i, 1, i) for i in range(50)] + [(None, 1, 999)], "k string, p int, v int"
     )
     right = spark.createDataFrame([("hot", 1, "a"), ("hot", 1, "b"), ("k3", 1, "c"), (None, 1, "z")], "k string, p int, w string")
-    assert hot_keys(left, ["k", "p"], fraction=1.0) == [("hot", 1)]
+    assert hot_keys(left, ["k", "p"], hot_share=0.3) == (found := [r[0] for r in left.where("k = 'hot'").selectExpr("xxhash64(k, p)").distinct().collect()])
     for how in ("left", "inner"):
-        got = skew_safe_join(left, right, ["k", "p"], how, salts=8, hot=[("hot", 1)])
+        got = skew_safe_join(left, right, ["k", "p"], how, salts=8, hot=found)
         exp = left.join(right, ["k", "p"], how)
         assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, exp.collect()), key=str)
