@@ -61,6 +61,8 @@ def _pack(now, before, text, keys, train):
     return [x.tobytes() for x in (now[begin], runs, context, number[text], keys[present], train[present])]
 
 
+#: Pairs that are looked up at a time.
+_LOOKUP = 1 << 19
 #: What a shard adds up for each text.
 _SUMS = {"key": "long", "tokens": "int", "known": "int", "copies": "int", "base": "float", "pairs": "float"}
 _TOTALS = {"key": "int64", "tokens": "int64", "known": "int64", "copies": "int64", "base": "float64", "pairs": "float64"}
@@ -145,18 +147,28 @@ def score_texts(df: DataFrame, train: Column, text: str = "text") -> DataFrame:
         first = np.flatnonzero(np.diff(pair[order], prepend=~pair[order[:1]]))
         count = np.add.reduceat(learned[order].astype(np.int64), first)
         pairs, held = pair[order[first]], count > 0
-        nodes, contexts = (pairs >> np.uint64(CONTEXT_BITS)).astype(np.int64), pairs & _CONTEXT
-        at = np.minimum(np.searchsorted(contexts_known, contexts), len(contexts_known) - 1)
-        smooth = share[nodes] * np.where(contexts_known[at] == contexts, context_weights[at], PRIOR)
-        trie = Trie.build(words, nodes[held], contexts[held], np.log10(count[held] + smooth[held]))
-        value = trie.lookup(words[nodes], contexts)
-        value = np.where(np.isnan(value), np.log10(smooth), value)
-        terms = np.empty(len(pair))
-        terms[order] = np.repeat(value, np.diff(np.append(first, len(pair))))
+        del pair  # the arrays below are as long again
+
+        def parts_of(some: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """Word number and context of pairs, and what the pair has without being seen."""
+            nodes, contexts = (some >> np.uint64(CONTEXT_BITS)).astype(np.int64), some & _CONTEXT
+            at = np.minimum(np.searchsorted(contexts_known, contexts), len(contexts_known) - 1)
+            return nodes, contexts, share[nodes] * np.where(contexts_known[at] == contexts, context_weights[at], PRIOR)
+
+        nodes, contexts, smooth = parts_of(pairs[held])
+        trie = Trie.build(words, nodes, contexts, np.log10(count[held] + smooth))
+        del nodes, contexts, smooth, held, count
+        value = np.empty(len(pairs), np.float32)
+        for begin in range(0, len(pairs), _LOOKUP):
+            nodes, contexts, smooth = parts_of(pairs[begin : begin + _LOOKUP])
+            found = trie.lookup(words[nodes], contexts)
+            value[begin : begin + _LOOKUP] = np.where(np.isnan(found), np.log10(smooth), found)
+        terms = np.empty(len(order))
+        terms[order] = np.repeat(value, np.diff(np.append(first, len(order))))
 
         end = words[node] == END
-        first = context_weights[np.searchsorted(contexts_known, START & _CONTEXT)]
-        terms -= np.where(end, np.log10(ends + first), np.log10(single + follow)[node])  # a text's start counts with its end
+        start = context_weights[np.searchsorted(contexts_known, START & _CONTEXT)]
+        terms -= np.where(end, np.log10(ends + start), np.log10(single + follow)[node])  # a text's start counts with its end
         add = lambda x, kind: np.bincount(text, weights=x, minlength=len(keys)).astype(kind)
         sums = [*(add(x, np.int32) for x in (None, single[node] > 0, end)), *(add(x, np.float32) for x in (np.log10(share)[node], terms))]
         part = (mix(keys.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
