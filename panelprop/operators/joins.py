@@ -28,10 +28,15 @@ def hot_keys(df: DataFrame, keys: Sequence[str], hot_share: float = HOT_SHARE) -
 
 
 def skew_safe_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left", salts: int = SALTS, hot: list[int] | None = None
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left", salts: int = SALTS, hot: list[int] | None = None,
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """``left.join(right, keys, how)`` for ``how`` in inner / left, with hot
-    keys salted. Without hot keys it is the plain join."""
+    keys salted. Without hot keys it is the plain join.
+
+    ``spread_by`` names the left columns that spread a hot key's rows (all by
+    default); source columns are cheaper than derived ones, which would be
+    computed once more for the hash."""
     keys = list(keys)
     if how not in ("inner", "left"):
         raise ValueError("skew_safe_join supports inner and left joins")
@@ -39,7 +44,7 @@ def skew_safe_join(
     if not hot:
         return left.join(right, keys, how)
     is_hot = F.xxhash64(*[F.col(k).cast(left.schema[k].dataType) for k in keys]).isin(hot)
-    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    row_hash = F.xxhash64(*[F.col(c) for c in spread_by or left.columns])
     spread = left.withColumn("_salt", F.when(is_hot, F.pmod(row_hash, F.lit(salts))).otherwise(0).cast("int"))
     copied = right.withColumn("_salt", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -23,6 +23,9 @@ log = logging.getLogger(__name__)
 
 ENRICHMENT_FEATURES = ["est_household_income", "home_value", "num_children", "urbanicity", "net_worth_band"]
 
+#: Columns as extracted that tell a client's snapshot rows apart.
+SOURCE_COLUMNS = ["birthdte", "totprem", "propassets", "load_ts"]
+
 GOLD_TRAINING_TYPES = [
     ("cifidnbr", "string"),
     ("age_cust", "double"),
@@ -77,8 +80,8 @@ def gold_table(
     hot = hot_keys(m, keys)
     if training:
         labels = responders.select(*keys, s.LABEL).where(F.col(s.LABEL).isNotNull())
-        m = skew_safe_join(m, labels, keys, "inner", hot=hot)
-    joined = skew_safe_join(m, e, keys, "left", hot=hot)
+        m = skew_safe_join(m, labels, keys, "inner", hot=hot, spread_by=SOURCE_COLUMNS)
+    joined = skew_safe_join(m, e, keys, "left", hot=hot, spread_by=SOURCE_COLUMNS)
     if training:
         cols = [s.CLIENT_KEY, *s.GOLD_FEATURES, s.LABEL, s.PERIOD_COL, "set_type"]
     else:
