@@ -57,3 +57,8 @@ def with_copy_index(df: DataFrame, key_col: str = "_row_key") -> DataFrame:
     return expanded.withColumn(
         key_col, F.concat_ws("#", content_hash(cols), F.col("_copy").cast("string"))
     ).drop("_copy")
+
+
+def with_row_ids(df: DataFrame, id_col: str = "vec_id") -> DataFrame:
+    """The same rows with a 64-bit number each; repeated rows get different ones."""
+    return with_copy_index(df, "_row_key").withColumn(id_col, F.xxhash64("_row_key")).drop("_row_key")

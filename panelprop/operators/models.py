@@ -23,6 +23,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelprop.functions.random import with_row_ids
+from panelprop.session import shared_root
+
 SEED = 42
 
 
@@ -55,10 +58,12 @@ def boosted_trees(rounds: int = 100, max_depth: int = 3, rate: float = 0.1, row_
     return ClassifierSpec("boosted_trees", {"rounds": rounds, "max_depth": max_depth, "rate": rate, "row_sample": row_sample})
 
 
-def boosted_trees_leaf_budget(rounds: int = 100, max_leaves: int = 31, rate: float = 0.1, row_sample: float = 0.8) -> ClassifierSpec:
-    """Boosted trees whose depth keeps every tree within ``max_leaves`` leaves
-    (depth d has at most 2**d leaves)."""
-    depth = max(1, int(math.floor(math.log2(max_leaves))))
+def boosted_trees_leaf_budget(
+    rounds: int = 100, max_leaves: int = 31, rate: float = 0.1, row_sample: float = 0.8, max_depth: int = 30
+) -> ClassifierSpec:
+    """Boosted trees of at most ``max_depth`` whose depth keeps every tree within
+    ``max_leaves`` leaves (depth d has at most 2**d leaves)."""
+    depth = min(max_depth, max(1, int(math.floor(math.log2(max_leaves)))))
     return ClassifierSpec("boosted_trees", {"rounds": rounds, "max_depth": depth, "rate": rate, "row_sample": row_sample})
 
 
@@ -170,7 +175,8 @@ def fit_classifier(
 ):
     """Fit on rows holding a feature array and a 0/1 (or 0..k-1) label."""
     if spec.kind == "knn":
-        keyed = rows.select(F.col(features).alias("features"), F.col(label)).withColumn("_nid", _row_id(rows.select(features, label)))
+        shared_root(rows.sparkSession)  # checkpoints go to the shared folder
+        keyed = with_row_ids(rows.select(F.col(features).alias("features"), F.col(label)), "_nid").checkpoint()
         return NeighbourClassifier(spec, keyed, label)
     first = rows.select(F.size(features).alias("d")).first()
     n_features = int(first.d) if first else 0

@@ -45,6 +45,22 @@ class Calendar:
     def first_training_period(self) -> dt.date:
         return self.training_periods[0]
 
+    def require_valid(self, training: bool, max_spread: int = MAX_CADENCE_SPREAD_DAYS) -> None:
+        """Raise ``ValueError`` unless a job can run on these periods, by the
+        rules of ``calendar_audit``: training needs train dates that all
+        precede the test dates, serving needs serving dates, and the gaps
+        between neighbouring dates differ by at most ``max_spread`` days."""
+        if training and not (self.train and self.test):
+            raise ValueError("training needs at least one train and one test period")
+        if training and max(self.train) >= min(self.test):
+            raise ValueError(f"train period {max(self.train)} does not precede test period {min(self.test)}")
+        if not training and not self.serving:
+            raise ValueError("inference needs at least one serving period")
+        dates = self.training_periods if training else sorted(set(self.serving))
+        gaps = [(b - a).days for a, b in zip(dates, dates[1:])]
+        if len(gaps) > 1 and max(gaps) - min(gaps) > max_spread:
+            raise ValueError(f"periods are unevenly spaced: {min(gaps)} to {max(gaps)} days apart")
+
 
 def distinct_dates(df: DataFrame, date_col: str) -> list[dt.date]:
     """Distinct non-NULL dates of a column.

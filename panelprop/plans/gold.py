@@ -11,6 +11,7 @@ from panelprop.operators import quality as q
 from panelprop.operators.columns import normalize_column_names, numeric_to_double, sentinels_to_null
 from panelprop.operators.joins import hot_keys, skew_safe_join
 from panelprop.operators.member_features import add_member_features
+from panelprop.operators.periods import Calendar
 from panelprop.operators.rare_levels import lump_rare_levels
 from panelprop.plans import settings as s
 from panelprop.plans.settings import DEFAULT_CALENDAR as _CAL
@@ -107,18 +108,20 @@ def gold_expectations(training: bool = True) -> list[q.Expectation]:
     return rules
 
 
-def build_gold_training(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_gold_training(spark: SparkSession, data_dir: str, calendar: Calendar = _CAL) -> DataFrame:
+    calendar.require_valid(training=True)
     return gold_table(
-        members_silver(read_table(spark, data_dir, "member_snapshots")),
-        enrichment_silver(read_table(spark, data_dir, "enrichment_snapshots")),
-        responders_silver(read_table(spark, data_dir, "responders")),
+        members_silver(read_table(spark, data_dir, "member_snapshots"), calendar),
+        enrichment_silver(read_table(spark, data_dir, "enrichment_snapshots"), calendar),
+        responders_silver(read_table(spark, data_dir, "responders"), calendar),
     )
 
 
-def build_gold_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_gold_serving(spark: SparkSession, data_dir: str, calendar: Calendar = _CAL) -> DataFrame:
+    calendar.require_valid(training=False)
     return gold_table(
-        members_silver(read_table(spark, data_dir, "member_snapshots"), training=False),
-        enrichment_silver(read_table(spark, data_dir, "enrichment_snapshots"), training=False),
+        members_silver(read_table(spark, data_dir, "member_snapshots"), calendar, training=False),
+        enrichment_silver(read_table(spark, data_dir, "enrichment_snapshots"), calendar, training=False),
     )
 
 
@@ -131,17 +134,35 @@ def write_if_valid(df: DataFrame, report: DataFrame, path: str, partition_by=())
     return df, False
 
 
-def gold_training_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> tuple[DataFrame, DataFrame, bool]:
-    """Build the gold training table, run the gate, write it if the gate passes."""
-    gold = build_gold_training(spark, data_dir)
-    staged = overwrite_table(gold, (out_dir or run_folder(spark, "gold_training")) + "/_staged")
+def gold_training_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, calendar: Calendar = _CAL, known_outcomes: bool = False
+) -> tuple[DataFrame, DataFrame, bool]:
+    """Build the gold training table, run the gate, write it if the gate passes.
+
+    With ``known_outcomes``, rows whose label is neither 0 nor 1 are left out first."""
+    gold = build_gold_training(spark, data_dir, calendar)
+    if known_outcomes:
+        gold = gold.where(F.col(s.LABEL).isin(0, 1))
+    base = out_dir or run_folder(spark, "gold_training")
+    staged = overwrite_table(gold, f"{base}/_staged")
     report = q.validate(staged, gold_expectations(True))
-    table, written = write_if_valid(staged, report, (out_dir or run_folder(spark, "gold_training")) + "/table")
+    table, written = write_if_valid(staged, report, f"{base}/table")
     return table, report, written
 
 
-def gold_serving_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> tuple[DataFrame, DataFrame, bool]:
-    gold = build_gold_serving(spark, data_dir)
+def model_input(spark: SparkSession, data_dir: str, out_dir: str, calendar: Calendar = _CAL) -> DataFrame:
+    """The gold rows that models are trained and tested on: those with a known
+    outcome. Raises ``ValueError`` if they fail the quality gate."""
+    gold, report, written = gold_training_job(spark, data_dir, out_dir, calendar, known_outcomes=True)
+    if not written:
+        raise ValueError(f"the gold training table failed its quality gate: {q.gate(report)}")
+    return gold
+
+
+def gold_serving_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, calendar: Calendar = _CAL
+) -> tuple[DataFrame, DataFrame, bool]:
+    gold = build_gold_serving(spark, data_dir, calendar)
     base = out_dir or run_folder(spark, "gold_serving")
     staged = overwrite_table(gold, f"{base}/_staged")
     report = q.validate(staged, gold_expectations(False))

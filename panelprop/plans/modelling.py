@@ -282,6 +282,41 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def backtest(gold: DataFrame) -> DataFrame:
+    """One row per period of ``gold`` but the first: the logistic model, with its
+    preprocessing, fitted on all earlier periods and tested on this one.
+
+    Rows with a label other than 0 or 1 take no part. Metrics are NULL where
+    the earlier rows hold one class only.
+    """
+    rows = gold.where(F.col(s.LABEL).isin(0, 1))
+    counts = rows.groupBy(s.PERIOD_COL).agg(F.count(F.lit(1)).alias("rows"), F.sum(F.col(s.LABEL).cast("long")).alias("positives"))
+    periods = counts.orderBy(s.PERIOD_COL).collect()  # one row per period of the calendar
+    numeric, out, scored = numeric_columns(gold, exclude=ID_COLS), [], None
+    train_rows = train_positives = 0
+    for earlier, this in zip(periods, periods[1:]):
+        train_rows, train_positives = train_rows + earlier.rows, train_positives + earlier.positives
+        out.append((this[s.PERIOD_COL], train_rows, this.rows, this.positives))
+        if 0 < train_positives < train_rows:
+            train = rows.where(F.col(s.PERIOD_COL) < this[s.PERIOD_COL])
+            prep = fit_feature_matrix(train, numeric, s.CATEGORICAL_FEATURES)
+            model = mdl.fit_classifier(mdl.logistic_regression(), prep.transform(train))
+            tested = model.score(prep.transform(rows.where(F.col(s.PERIOD_COL) == this[s.PERIOD_COL])))
+            tested = tested.select(s.PERIOD_COL, F.col(s.LABEL).alias("y"), F.col("probability").alias("s"))
+            scored = tested if scored is None else scored.unionByName(tested)
+    schema = f"{s.PERIOD_COL} string, train_rows bigint, test_rows bigint, positives bigint"
+    tests = gold.sparkSession.createDataFrame(out, schema)
+    if scored is None:
+        return tests.select("*", *[F.lit(None).cast("double").alias(c) for c in ("roc_auc", "auprc_lift", "brier")])
+    ranking = m.ranking_metrics(m.threshold_table(scored, [s.PERIOD_COL]), [s.PERIOD_COL]).select(s.PERIOD_COL, "roc_auc", "auprc_lift")
+    return tests.join(ranking, s.PERIOD_COL, "left").join(m.brier(scored, [s.PERIOD_COL]), s.PERIOD_COL, "left")
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the propensity model would have done in each period, knowing only earlier ones."""
+    return backtest(overwrite_table(build_gold_training(spark, data_dir), run_folder(spark, "backtest")))
+
+
 # -- attributions --------------------------------------------------------------
 
 def linear_attributions(matrix_rows: DataFrame, coefficients: list[float], id_cols) -> DataFrame:

@@ -13,6 +13,7 @@ import json
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,25 +29,32 @@ ALIAS_SCHEMA = "model_name string, version bigint, alias string, action string,
 
 @dataclass
 class CalibratedModel:
-    """Preprocessing, classifier and Platt calibration (a, b) of one version."""
+    """Preprocessing, classifier and calibration of one version: Platt's (a, b),
+    an isotonic fit, or none."""
 
     prep: FeatureMatrixModel
     classifier: FittedClassifier
     platt: tuple[float, float] | None = None
+    isotonic: IsotonicRegressionModel | None = None
 
     def score(self, df: DataFrame, out: str = "predicted_probabilities") -> DataFrame:
         scored = self.classifier.score(self.prep.transform(df, "_features"), features="_features", out="_raw")
-        if self.platt is None:
+        if self.isotonic is not None:
+            scored = self.isotonic.setFeaturesCol("_raw").setPredictionCol("_calibrated").transform(scored)
+            prob = F.col("_calibrated")
+        elif self.platt is None:
             prob = F.col("_raw")
         else:
             a, b = self.platt
             prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.lit(a) * F.col("_raw") + F.lit(b))))
-        return scored.withColumn(out, prob).drop("_features", "_raw", "_proba")
+        return scored.withColumn(out, prob).drop("_features", "_raw", "_proba", "_calibrated")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        meta = {"prep": json.loads(self.prep.to_json()), "spec": {"kind": self.classifier.spec.kind, "params": self.classifier.spec.params}, "platt": self.platt}
+        meta = {"prep": json.loads(self.prep.to_json()), "spec": {"kind": self.classifier.spec.kind, "params": self.classifier.spec.params}, "platt": self.platt, "isotonic": self.isotonic is not None}
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").parquet(f"{path}/meta")
         self.classifier.save(f"{path}/classifier")
+        if self.isotonic is not None:
+            self.isotonic.write().overwrite().save(f"{path}/isotonic")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "CalibratedModel":
@@ -54,7 +62,8 @@ class CalibratedModel:
         prep = FeatureMatrixModel(**meta["prep"])
         spec = ClassifierSpec(meta["spec"]["kind"], meta["spec"]["params"])
         platt = tuple(meta["platt"]) if meta["platt"] is not None else None
-        return CalibratedModel(prep, load_classifier(f"{path}/classifier", spec), platt)
+        isotonic = IsotonicRegressionModel.load(f"{path}/isotonic") if meta.get("isotonic") else None
+        return CalibratedModel(prep, load_classifier(f"{path}/classifier", spec), platt, isotonic)
 
 
 class ModelRegistry:

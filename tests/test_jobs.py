@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from panelprop.operators import selection as sel
 from panelprop.plans import jobs
+from panelprop.plans.candidates import CLASSIFIERS, SAMPLERS, Candidate, draw_candidates
 from panelprop.plans.gold import build_gold_training
 from tests.compare import data_root
 
@@ -39,6 +40,8 @@ def test_sweep_timeout_marks_trial_failed(spark, gold):
 
 
 def test_spec_from_logged_trial():
-    assert jobs.spec_from_trial("logistic_regression", "{'C': 0.5, 'max_depth': 3}").params["C"] == 0.5
-    assert jobs.spec_from_trial("knn", None).kind == "knn"
-    assert jobs.spec_from_trial("lightgbm", "{'num_leaves': 7}").params["max_depth"] == 2
+    assert Candidate.from_trial("logistic_regression", "none", "{'C': 0.5, 'max_depth': 3}").spec.params["C"] == 0.5
+    assert Candidate.from_trial("knn", None, None).spec.kind == "knn"
+    assert Candidate.from_trial("lightgbm", "SMOTE", "{'num_leaves': 7}").spec.params["max_depth"] == 2
+    assert Candidate.from_trial("xgboost", "none", "{'C': 1.0, 'max_depth': 7, 'learning_rate': 0.2}").spec.params | {"rounds": 100} == {
+        "rounds": 100, "max_depth": 7, "rate": 0.2, "row_sample": 0.8}
