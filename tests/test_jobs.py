@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelprop.operators import selection as sel
 from panelprop.plans import jobs
-from panelprop.plans.candidates import CLASSIFIERS, SAMPLERS, Candidate, draw_candidates
+from panelprop.plans.candidates import Candidate
 from panelprop.plans.gold import build_gold_training
 from tests.compare import data_root
 
@@ -19,7 +19,7 @@ def gold(spark):
 
 
 def test_sweep_logs_trials_and_fold_metrics(spark, gold):
-    trials, metrics = jobs.run_sweep(spark, gold, n_trials=2, seed=11)
+    trials, metrics = jobs.run_sweep(spark, gold, n_trials=2, seed=11, pinned=jobs.FEW_TREES)
     t = trials.collect()
     assert len(t) == 3 and sum(r.parent_run_id is None for r in t) == 1
     children = [r for r in t if r.parent_run_id is not None]
