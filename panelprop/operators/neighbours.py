@@ -1,69 +1,110 @@
-"""Exact k-nearest-neighbour search by blocked pairwise comparison.
+"""Exact k-nearest-neighbour search around pivots.
 
-Query and candidate rows are hashed into blocks of bounded size. Each pair of
-(query block, candidate block) meets in one co-grouped task that computes the
-exact Euclidean distances with NumPy and keeps, per query row, its k nearest
-candidate rows ordered by (distance, id). The per-block winners (k x blocks
-rows per query) are merged with a small window per query row. No task holds
-more than two blocks, and no pair list is ever materialised as rows.
+Candidate rows are grouped around pivots, a bounded sample of them. Each query
+row first searches the group of its own nearest pivot. Its k-th neighbour there
+limits how far away better ones can be: by the triangle inequality, a group
+holds none if its pivot is farther away than that limit plus the group's
+radius, and only the other groups are searched too.
 
-The work is quadratic in the row count, as exact search must be; the block
-size bounds memory, not time.
+Groups and their query rows are cut into blocks of bounded size. A pair of
+blocks meets in one co-grouped task, which computes exact distances with NumPy
+and keeps the k nearest of each query row, so no pair list is materialised.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelprop.session import shared_root
+
 DEFAULT_BLOCK_ROWS = 2048
-_CHUNK = 64
+#: Pivots given to every task; beyond them, groups have more blocks.
+MAX_PIVOTS = 1024
+_CHUNK_VALUES = 1 << 22
+
+_ROW, _FOUND = "id long, vec array<double>", "qid long, nid long, dist2 double"
+
+
+def _squares(rows: np.ndarray, others: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Squared distances of a few rows at a time to all others, with the first row's number."""
+    step = max(1, _CHUNK_VALUES // max(1, others.size))
+    for start in range(0, len(rows), step):
+        gaps = rows[start : start + step, None, :] - others[None, :, :]
+        yield start, np.einsum("ijk,ijk->ij", gaps, gaps)
+
 
-NEIGHBOUR_SCHEMA = "qid long, nid long, dist2 double"
+def _matrix(vectors: pd.Series) -> np.ndarray:
+    return np.vstack(vectors.to_numpy()).astype(np.float64)
 
 
-def _block(id_col: str, n_blocks: int):
-    return F.pmod(F.xxhash64(F.col(id_col)), F.lit(n_blocks)).cast("int")
+def _with_home(pivots: np.ndarray):
+    """Adds each row's nearest pivot and the distance to it."""
+
+    def run(batches):
+        for rows in batches:
+            if len(rows):
+                near = [(d.argmin(1), np.sqrt(d.min(1))) for _, d in _squares(_matrix(rows["vec"]), pivots)]
+                home, gap = (np.concatenate(x) for x in zip(*near))
+                yield rows.assign(home=home.astype(np.int32), gap=gap)
+
+    return run
+
 
+def _other_groups(pivots: np.ndarray, radius: np.ndarray):
+    """One row for each further group that can hold a neighbour of a query row."""
 
-def _top_k_pairs(k: int, exclude_self: bool):
+    def run(batches):
+        for rows in batches:
+            if not len(rows):
+                continue
+            limit, home = rows["limit"].fillna(np.inf).to_numpy(), rows["home"].to_numpy()
+            for start, d in _squares(_matrix(rows["vec"]), pivots):
+                part = slice(start, start + len(d))
+                # The factor outweighs rounding, so no neighbour is lost to it.
+                able = (np.sqrt(d) <= (limit[part, None] + radius) * (1 + 1e-9)) & (radius >= 0)
+                able[np.arange(len(d)), home[part]] = False
+                row, group = np.nonzero(able)
+                yield rows.iloc[row + start][["id", "vec"]].assign(home=group.astype(np.int32))
+
+    return run
+
+
+def _nearest_in_block(k: int, exclude_self: bool):
     def run(q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or r.empty:
-            return pd.DataFrame({"qid": pd.Series([], dtype="int64"), "nid": pd.Series([], dtype="int64"), "dist2": pd.Series([], dtype="float64")})
-        qx = np.vstack(q["vec"].to_numpy()).astype(np.float64)
-        rx = np.vstack(r["vec"].to_numpy()).astype(np.float64)
-        qid = q["id"].to_numpy(np.int64)
-        rid = r["id"].to_numpy(np.int64)
-        order = np.argsort(rid, kind="stable")
-        rx, rid = rx[order], rid[order]
-        out_q, out_n, out_d = [], [], []
-        for start in range(0, len(qx), _CHUNK):
-            block = qx[start : start + _CHUNK]
-            diff = block[:, None, :] - rx[None, :, :]
-            d2 = np.einsum("ijk,ijk->ij", diff, diff)
-            ids = qid[start : start + _CHUNK]
-            if exclude_self:
-                d2 = np.where(ids[:, None] == rid[None, :], np.inf, d2)
-            take = min(k, d2.shape[1])
-            for i in range(d2.shape[0]):
-                row = d2[i]
-                # stable sort by distance keeps the smaller id first among equal distances
-                idx = np.argsort(row, kind="stable")[:take]
-                idx = idx[np.isfinite(row[idx])]
-                out_q.append(np.full(len(idx), ids[i], dtype=np.int64))
-                out_n.append(rid[idx])
-                out_d.append(row[idx])
-        if not out_q:
-            return pd.DataFrame({"qid": pd.Series([], dtype="int64"), "nid": pd.Series([], dtype="int64"), "dist2": pd.Series([], dtype="float64")})
-        return pd.DataFrame({"qid": np.concatenate(out_q), "nid": np.concatenate(out_n), "dist2": np.concatenate(out_d)})
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        if len(q) and len(r):
+            r = r.sort_values("id")  # a stable sort by distance then puts smaller ids first
+            qid, rid = q["id"].to_numpy(np.int64), r["id"].to_numpy(np.int64)
+            for start, d in _squares(_matrix(q["vec"]), _matrix(r["vec"])):
+                ids = qid[start : start + len(d)]
+                if exclude_self:
+                    d[ids[:, None] == rid[None, :]] = np.inf
+                best = np.argsort(d, axis=1, kind="stable")[:, :k]
+                d = np.take_along_axis(d, best, 1)
+                row, column = np.nonzero(np.isfinite(d))
+                found.append((ids[row], rid[best[row, column]], d[row, column]))
+        return pd.DataFrame(dict(zip(("qid", "nid", "dist2"), (np.concatenate(x) for x in zip(*found)))))
 
     return run
 
 
+def _search(queries: DataFrame, rows: DataFrame, k: int, exclude_self: bool, block_rows: int) -> DataFrame:
+    """The k nearest rows of each query row in each block of the group ``home`` that it is sent to."""
+    blocks = lambda df, name: df.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias(name))
+    sizes = F.broadcast(blocks(queries, "q_blocks").join(blocks(rows, "r_blocks"), "home"))  # one row for each pivot
+    own = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    left = queries.join(sizes, "home").select("home", own("q_blocks").alias("qb"), every("r_blocks").alias("rb"), "id", "vec")
+    right = rows.join(sizes, "home").select("home", every("q_blocks").alias("qb"), own("r_blocks").alias("rb"), "id", "vec")
+    keys = ["home", "qb", "rb"]
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(_nearest_in_block(k, exclude_self), _FOUND)
+
+
 def k_nearest(
     query: DataFrame,
     candidates: DataFrame,
@@ -80,24 +121,31 @@ def k_nearest(
     a row is never its own neighbour (matched by id, not by zero distance).
     Rows without a vector take no part.
     """
-    query = query.where(F.col(vec_col).isNotNull())
-    candidates = candidates.where(F.col(vec_col).isNotNull())
-    n_q = query.count()
-    n_r = candidates.count()
-    nq_blocks = max(1, math.ceil(n_q / block_rows))
-    nr_blocks = max(1, math.ceil(n_r / block_rows))
-    q = query.select(F.col(id_col).cast("long").alias("id"), F.col(vec_col).cast("array<double>").alias("vec"))
-    r = candidates.select(F.col(id_col).cast("long").alias("id"), F.col(vec_col).cast("array<double>").alias("vec"))
-    q_exp = q.withColumn("qb", _block("id", nq_blocks)).withColumn("rb", F.explode(F.sequence(F.lit(0), F.lit(nr_blocks - 1))))
-    r_exp = r.withColumn("rb", _block("id", nr_blocks)).withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(nq_blocks - 1))))
-    pairs = (
-        q_exp.groupBy("qb", "rb")
-        .cogroup(r_exp.groupBy("qb", "rb"))
-        .applyInPandas(_top_k_pairs(k, exclude_self), NEIGHBOUR_SCHEMA)
-    )
-    w = Window.partitionBy("qid").orderBy("dist2", "nid")
-    return (
-        pairs.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("qid", "nid", F.sqrt("dist2").alias("dist"), F.col("rank").cast("int").alias("rank"))
+    shared_root(query.sparkSession)  # checkpoints go to the shared folder
+    queries, rows = (
+        df.where(F.col(vec_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(vec_col).cast("array<double>").alias("vec"))
+        for df in (query, candidates)
     )
+    wanted = min(MAX_PIVOTS, -(-rows.count() // block_rows))
+    sample = [r.vec for r in rows.orderBy(F.xxhash64("id"), "id").limit(wanted).collect()]
+    if not sample:
+        return query.sparkSession.createDataFrame([], "qid long, nid long, dist double, rank int")
+    pivots = np.unique(np.array(sample, np.float64), axis=0)
+
+    # Of equal vectors, only those with the k + 1 smallest ids can be among the k nearest of a row.
+    copies = Window.partitionBy("vec").orderBy("id")
+    rows = rows.withColumn("copy", F.dense_rank().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
+    homes = _with_home(pivots), f"{_ROW}, home int, gap double"
+    rows, queries = rows.mapInPandas(*homes).checkpoint(), queries.mapInPandas(*homes)
+    best = Window.partitionBy("qid").orderBy("dist2", "nid")
+    nearest = lambda found: found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    found = nearest(_search(queries, rows, k, exclude_self, block_rows))
+    if len(pivots) > 1:
+        radius = np.full(len(pivots), -np.inf)
+        for group in rows.groupBy("home").agg(F.max("gap").alias("radius")).collect():
+            radius[group.home] = group.radius
+        found = found.drop("rank").checkpoint()
+        limits = found.groupBy(F.col("qid").alias("id")).agg(F.when(F.count(F.lit(1)) >= k, F.sqrt(F.max("dist2"))).alias("limit"))
+        others = queries.join(limits, "id", "left").mapInPandas(_other_groups(pivots, radius), f"{_ROW}, home int").checkpoint()
+        found = nearest(found.unionByName(_search(others, rows, k, exclude_self, block_rows)))
+    return found.select("qid", "nid", F.sqrt("dist2").alias("dist"), F.col("rank").cast("int").alias("rank"))
