@@ -43,7 +43,7 @@ def expand_counts(df: DataFrame, count_col: str, index_col: str = "_copy", chunk
     chunked = df.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long")))
     )
-    spread = chunked.repartition(F.col("_chunk"), *[F.col(c) for c in df.columns[:1]])
+    spread = chunked.repartition("_chunk", *df.columns)
     start = F.col("_chunk") * chunk
     end = F.least(n, start + chunk) - 1
     return spread.withColumn(index_col, F.explode(F.sequence(start, end))).drop("_chunk", count_col)

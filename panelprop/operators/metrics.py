@@ -68,43 +68,69 @@ def brier(df: DataFrame, group_cols: Sequence[str], y="y", s="s") -> DataFrame:
     return df.groupBy(*group_cols).agg(F.avg(F.pow(F.col(s) - F.col(y), 2)).alias("brier"))
 
 
-def threshold_table(df: DataFrame, group_cols: Sequence[str], y: str = "y", s: str = "s") -> DataFrame:
+def threshold_table(df: DataFrame, group_cols: Sequence[str], y: str = "y") -> DataFrame:
     """Per group and distinct score: pos, neg, running tp/fp (score >= t), P, N."""
     group_cols = list(group_cols)
     if not group_cols:
         raise ValueError("threshold_table needs at least one group column")
-    per_score = df.groupBy(*group_cols, s).agg(
+    per_score = df.groupBy(*group_cols, "s").agg(
         F.sum(F.col(y).cast("long")).alias("pos"), F.sum((1 - F.col(y)).cast("long")).alias("neg")
     )
-    cum = prefix_sums(per_score, group_cols, s, ["pos", "neg"], descending=True, with_totals=True)
+    cum = prefix_sums(per_score, group_cols, "s", ["pos", "neg"], descending=True, with_totals=True)
     return (
         cum.withColumnRenamed("cum_pos", "tp").withColumnRenamed("cum_neg", "fp")
         .withColumnRenamed("tot_pos", "P").withColumnRenamed("tot_neg", "N")
     )
 
 
-def ranking_metrics(thresholds: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """Exact ROC AUC (ties count half) and step-wise average precision."""
-    auc_term = F.col("neg") * (2 * F.col("tp") - F.col("pos"))
-    ap_term = F.col("pos") * F.col("tp") / (F.col("tp") + F.col("fp"))
+def score_metrics(thresholds: DataFrame, group_cols: Sequence[str], threshold: float = 0.5) -> DataFrame:
+    """All metrics of a threshold table in one aggregate.
+
+    Hard predictions are 1 from ``threshold`` on. ROC AUC is exact (ties count
+    half), average precision step-wise; ``log_loss`` is that of the hard
+    predictions. Every metric depends on the rows only through the counts of
+    each score, so the rows themselves are read once.
+    """
+    pos, neg, s = F.col("pos"), F.col("neg"), F.col("s").cast("double")
+    pred = (F.col("s") >= F.lit(threshold)).cast("int")
+    loss = lambda p: pos * _neg_log_true(p, F.lit(1)) + neg * _neg_log_true(p, F.lit(0))
     g = thresholds.groupBy(*group_cols).agg(
-        F.sum(auc_term).alias("_auc2"),
-        F.sum(ap_term).alias("_ap"),
+        F.sum(neg * (2 * F.col("tp") - pos)).alias("_auc2"),
+        F.sum(pos * F.col("tp") / (F.col("tp") + F.col("fp"))).alias("_ap"),
+        F.sum(pos * pred).alias("_hits"),
+        F.sum((pos + neg) * pred).alias("_chosen"),
+        F.sum(loss(pred)).alias("_hard"),
+        F.sum(loss(s)).alias("_soft"),
+        F.sum(pos * F.pow(s - 1, 2) + neg * F.pow(s, 2)).alias("_squares"),
         F.first("P").alias("P"),
         F.first("N").alias("N"),
     )
-    n = F.col("P") + F.col("N")
+    n, hits, chosen = F.col("P") + F.col("N"), F.col("_hits"), F.col("_chosen")
     return g.select(
         *group_cols,
         F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_auc2") / (2.0 * F.col("P") * F.col("N"))).alias("roc_auc"),
         F.when(F.col("P") > 0, F.col("_ap") / F.col("P")).otherwise(F.lit(0.0)).alias("auprc"),
         _div0(F.col("P"), n).alias("auprc_baseline"),
         F.when(F.col("P") > 0, (F.col("_ap") / F.col("P")) / (F.col("P") / n)).otherwise(F.lit(0.0)).alias("auprc_lift"),
+        _div0(hits, chosen).alias("precision"),
+        _div0(hits, F.col("P")).alias("recall"),
+        _div0(2 * hits, chosen + F.col("P")).alias("f1"),
+        _div0(n - chosen - F.col("P") + 2 * hits, n).alias("accuracy"),
+        (F.col("_hard") / n).alias("log_loss"),
+        (F.col("_soft") / n).alias("log_loss_proba"),
+        (F.col("_squares") / n).alias("brier"),
         F.col("P").alias("positives"),
         n.alias("rows"),
     )
 
 
+def ranking_metrics(thresholds: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """The metrics that depend on the order of the scores only, with row counts."""
+    return score_metrics(thresholds, group_cols).select(
+        *group_cols, "roc_auc", "auprc", "auprc_baseline", "auprc_lift", "positives", "rows"
+    )
+
+
 def roc_curve(thresholds: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     return thresholds.select(
         *group_cols,

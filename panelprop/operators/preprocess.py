@@ -24,6 +24,8 @@ from panelprop.functions.text import clean_category
 from panelprop.operators.ranking import prefix_sums
 
 MEDIAN_ACCURACY = 100_000
+#: Indicator columns of a feature matrix.
+MAX_LEVELS = 10_000
 
 
 def _num(c: str) -> Column:
@@ -93,23 +95,31 @@ def group_medians(long: DataFrame, group_col: str, value_col: str, accuracy: int
     return {r.column_name: (r.v1 + r.v2) / 2.0 for r in picks}
 
 
-def modes(df: DataFrame, cols: Sequence[str]) -> tuple[dict[str, str | None], dict[str, list[str]]]:
-    """Most frequent non-NULL cleaned level of each column (smallest on ties)
-    and the sorted levels. Level counts are combined map-side; the result is
-    bounded by the number of levels."""
-    if not cols:
-        return {}, {}
+def _level_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     long = _long(df, cols, lambda c: clean_category(c)).where(F.col("v").isNotNull())
-    counts = long.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("cnt"))
-    w = Window.partitionBy("column_name").orderBy(F.col("cnt").desc(), F.col("v").asc())
-    rows = counts.withColumn("_r", F.row_number().over(w)).collect()
-    mode = {c: None for c in cols}
+    return long.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def modes(df: DataFrame, cols: Sequence[str]) -> dict[str, str | None]:
+    """Most frequent non-NULL cleaned level of each column (smallest on ties)."""
+    if not cols:
+        return {}
+    best = _level_counts(df, cols).groupBy("column_name").agg(F.min(F.struct(-F.col("cnt"), "v")).alias("b")).select("column_name", "b.v")
+    return dict.fromkeys(cols) | dict(best.collect())
+
+
+def category_levels(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
+    """The sorted cleaned levels of each column. More than MAX_LEVELS in all are
+    an error: such a column is an identifier or free text, not a category."""
     levels: dict[str, list[str]] = {c: [] for c in cols}
-    for r in rows:
-        levels[r.column_name].append(r.v)
-        if r._r == 1:
-            mode[r.column_name] = r.v
-    return mode, {c: sorted(v) for c, v in levels.items()}
+    if not cols:
+        return levels
+    rows = _level_counts(df, cols).select("column_name", "v").limit(MAX_LEVELS + 1).collect()
+    if len(rows) > MAX_LEVELS:
+        raise ValueError(f"columns {list(cols)} have more than {MAX_LEVELS} levels; lump rare ones first")
+    for column, level in rows:
+        levels[column].append(level)
+    return {c: sorted(v) for c, v in levels.items()}
 
 
 @dataclass
@@ -140,15 +150,14 @@ class FeatureMatrixModel:
             names += [f"{c}={lvl}" for lvl in self.levels.get(c, [])]
         return names
 
-    def feature_columns(self) -> list[Column]:
-        cols = [self.scaled(c) for c in self.numeric]
-        for c in self.categorical:
-            cat = self.category(c)
-            cols += [F.when(cat == F.lit(lvl), F.lit(1.0)).otherwise(F.lit(0.0)) for lvl in self.levels.get(c, [])]
-        return cols
+    def indicators(self, c: str) -> Column:
+        """An array with a 1 at the row's level."""
+        levels = F.array(*[F.lit(x) for x in self.levels[c]])
+        return F.transform(levels, lambda level: F.coalesce((level == self.category(c)).cast("double"), F.lit(0.0)))
 
     def transform(self, df: DataFrame, out: str = "features") -> DataFrame:
-        return df.withColumn(out, F.array(*self.feature_columns()))
+        scaled = F.array(*[self.scaled(c) for c in self.numeric]).cast("array<double>")
+        return df.withColumn(out, F.concat(scaled, *[self.indicators(c) for c in self.categorical if self.levels.get(c)]))
 
     def to_json(self) -> str:
         return json.dumps(asdict(self))
@@ -180,8 +189,7 @@ def fit_feature_matrix(df: DataFrame, numeric: Sequence[str], categorical: Seque
     numeric, categorical = list(numeric), list(categorical)
     med = exact_medians(df, numeric)
     means, stds = fit_standardizer(df, numeric, med)
-    mode, levels = modes(df, categorical)
-    return FeatureMatrixModel(numeric, categorical, med, means, stds, mode, levels)
+    return FeatureMatrixModel(numeric, categorical, med, means, stds, modes(df, categorical), category_levels(df, categorical))
 
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:

@@ -14,6 +14,7 @@ from panelprop.operators import metrics as m
 from panelprop.operators import models as mdl
 from panelprop.operators.preprocess import (
     FeatureMatrixModel,
+    category_levels,
     exact_medians,
     fit_feature_matrix,
     fit_standardizer,
@@ -65,7 +66,7 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     fit, apply = _member_fit_apply(spark, data_dir)
-    mode, _ = modes(fit, MEMBER_CATEGORICAL)
+    mode = modes(fit, MEMBER_CATEGORICAL)
     filled = apply.agg(*[F.count_if(clean_category(c).isNull()).alias(c) for c in MEMBER_CATEGORICAL]).first()
     return spark.createDataFrame(
         [(c, mode[c], int(filled[c])) for c in MEMBER_CATEGORICAL], "column_name string, mode string, filled_rows bigint"
@@ -76,7 +77,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned, imputed segment levels of all rows and their 0-based position
     among the sorted training levels (NULL when unseen, i.e. all-zero)."""
     fit, apply = _member_fit_apply(spark, data_dir)
-    mode, levels = modes(fit, ["SEGMENT"])
+    mode, levels = modes(fit, ["SEGMENT"]), category_levels(fit, ["SEGMENT"])
     model = FeatureMatrixModel([], ["SEGMENT"], modes=mode, levels=levels)
     lv = F.array(*[F.lit(x) for x in levels["SEGMENT"]])
     counted = apply.groupBy(model.category("SEGMENT").alias("segment")).agg(F.count(F.lit(1)).alias("rows"))
@@ -166,23 +167,11 @@ def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- cross-validation and learning curves ------------------------------------
 
 def fold_metrics(scored: DataFrame, group_cols=("fold",)) -> DataFrame:
-    """The nine per-fold metrics on held-out rows (y, s, pred)."""
-    from panelprop.plans.scores import test_report_of
-
-    g = list(group_cols)
-    rep = test_report_of(scored, g)
-    acc = m.classification_metrics(scored, g).select(*g, "accuracy")
-    return rep.join(acc, g).select(
-        *g,
-        F.col("test_log_loss").alias("log_loss"),
-        "accuracy",
-        F.col("test_precision").alias("precision"),
-        F.col("test_recall").alias("recall"),
-        F.col("test_f1").alias("f1"),
-        F.col("test_roc_auc").alias("roc_auc"),
-        F.col("test_auprc").alias("average_precision"),
-        F.col("test_auprc_baseline").alias("response_rate"),
-        F.col("test_auprc_lift").alias("lift"),
+    """The nine per-fold metrics on held-out rows (y, s)."""
+    found = m.score_metrics(m.threshold_table(scored, group_cols), group_cols)
+    return found.select(
+        *group_cols, "log_loss", "accuracy", "precision", "recall", "f1", "roc_auc",
+        F.col("auprc").alias("average_precision"), F.col("auprc_baseline").alias("response_rate"), F.col("auprc_lift").alias("lift"),
     )
 
 
@@ -319,51 +308,34 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- attributions --------------------------------------------------------------
 
-def linear_attributions(matrix_rows: DataFrame, coefficients: list[float], id_cols) -> DataFrame:
-    """coef_j * (x_j - mean_j) per row and feature; means are one aggregate."""
-    d = len(coefficients)
-    means = matrix_rows.agg(*[F.avg(F.col("features")[j]).alias(f"m{j}") for j in range(d)]).first()
-    mu = F.array(*[F.lit(float(means[f"m{j}"])) for j in range(d)])
+def linear_attributions(rows: DataFrame, coefficients: list[float]) -> DataFrame:
+    """Add ``values``: coef_j * (x_j - mean_j) for each feature; means are one aggregate."""
+    means = rows.agg(*[F.avg(F.col("features")[j]) for j in range(len(coefficients))]).first()
+    mean = F.array(*[F.lit(float(x)) for x in means])
     coef = F.array(*[F.lit(float(c)) for c in coefficients])
-    vals = F.zip_with(F.zip_with(F.col("features"), mu, lambda x, u: x - u), coef, lambda dx, c: dx * c)
-    return matrix_rows.select(*id_cols, F.posexplode(vals).alias("feature_index", "value")).withColumn(
-        "feature_index", F.col("feature_index").cast("int")
-    )
+    return rows.withColumn("values", F.zip_with(F.zip_with("features", mean, lambda x, u: x - u), coef, lambda dx, c: dx * c))
 
 
 def _lr_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    matrix, _ = training_matrix(spark, data_dir)
-    rows = _fit_rows(matrix)
-    model = mdl.fit_classifier(mdl.logistic_regression(), rows)
-    lr = model.model.stages[-1]
-    return linear_attributions(rows, list(lr.coefficients.toArray()), [s.CLIENT_KEY, s.PERIOD_COL])
+    """Attributions of all train rows, also those without a 0/1 label, which the model is not fitted on."""
+    matrix = training_matrix(spark, data_dir)[0]
+    model = mdl.fit_classifier(mdl.logistic_regression(), _fit_rows(matrix))
+    return linear_attributions(matrix.where(F.col("set_type") == "train"), list(model.model.stages[-1].coefficients.toArray()))
 
 
 def shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact Shapley values of the logistic model's logit for each train row."""
-    return _lr_attributions(spark, data_dir).select(s.CLIENT_KEY, s.PERIOD_COL, "feature_index", "value")
+    return _lr_attributions(spark, data_dir).select(s.CLIENT_KEY, s.PERIOD_COL, F.posexplode("values").alias("feature_index", "value"))
 
 
 def shapley_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature: rows whose attributions are all below the limit, their mean
     absolute value and median."""
-    matrix, _ = training_matrix(spark, data_dir)
-    rows = _fit_rows(matrix)
-    model = mdl.fit_classifier(mdl.logistic_regression(), rows)
-    coef = list(model.model.stages[-1].coefficients.toArray())
-    d = len(coef)
-    means = rows.agg(*[F.avg(F.col("features")[j]).alias(f"m{j}") for j in range(d)]).first()
-    mu = F.array(*[F.lit(float(means[f"m{j}"])) for j in range(d)])
-    cf = F.array(*[F.lit(float(c)) for c in coef])
-    vals = F.zip_with(F.zip_with(F.col("features"), mu, lambda x, u: x - u), cf, lambda dx, c: dx * c)
-    small = rows.select(vals.alias("v")).where(F.forall("v", lambda x: F.abs(x) < F.lit(SHAPLEY_LIMIT)))
-    long = small.select(F.posexplode("v").alias("feature_index", "value"))
+    small = _lr_attributions(spark, data_dir).where(F.forall("values", lambda x: F.abs(x) < F.lit(SHAPLEY_LIMIT)))
+    long = small.select(F.posexplode("values").alias("feature_index", "value"))
     agg = long.groupBy("feature_index").agg(F.count(F.lit(1)).alias("rows"), F.avg(F.abs("value")).alias("mean_abs"))
-    med = group_medians(long, "feature_index", "value")
-    med_df = spark.createDataFrame([(int(k), v) for k, v in med.items()], "feature_index int, median double")
-    return agg.withColumn("feature_index", F.col("feature_index").cast("int")).join(med_df, "feature_index", "left").select(
-        "feature_index", "rows", "mean_abs", "median"
-    )
+    medians = list(group_medians(long, "feature_index", "value").items())
+    return agg.join(spark.createDataFrame(medians, "feature_index int, median double"), "feature_index", "left")
 
 
 # ---------------------------------------------------------------------------

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelprop.functions.random import uniform
 from panelprop.functions.text import clean_category, trim_spaces
 from panelprop.operators import calibration as cal
 from panelprop.operators import metrics as m
-from panelprop.operators.ranking import join_on_keys, rank_within
+from panelprop.operators.ranking import rank_within
 from panelprop.plans.settings import SEED
 from panelprop.sources.tables import read_table
 
@@ -60,24 +60,9 @@ def average_precision_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def test_report_of(rows: DataFrame, group_cols=VERSION) -> DataFrame:
     """The nine test metrics per group in one row."""
-    group_cols = list(group_cols)
-    cls = m.classification_metrics(rows, group_cols)
-    ll = m.log_losses(rows, group_cols)
-    br = m.brier(rows, group_cols)
-    rk = m.ranking_metrics(m.threshold_table(rows, group_cols), group_cols)
-    j = join_on_keys(join_on_keys(join_on_keys(cls, ll, group_cols), br, group_cols), rk.drop("rows"), group_cols)
-    return j.select(
-        *group_cols,
-        F.col("log_loss").alias("test_log_loss"),
-        F.col("precision").alias("test_precision"),
-        F.col("recall").alias("test_recall"),
-        F.col("f1").alias("test_f1"),
-        F.col("roc_auc").alias("test_roc_auc"),
-        F.col("auprc").alias("test_auprc"),
-        F.col("auprc_baseline").alias("test_auprc_baseline"),
-        F.col("auprc_lift").alias("test_auprc_lift"),
-        F.col("brier").alias("test_brier"),
-    )
+    found = m.score_metrics(m.threshold_table(rows, group_cols), group_cols)
+    names = ["log_loss", "precision", "recall", "f1", "roc_auc", "auprc", "auprc_baseline", "auprc_lift", "brier"]
+    return found.select(*group_cols, *[F.col(c).alias(f"test_{c}") for c in names])
 
 
 def test_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,20 +139,17 @@ def latest_member_segment(members: DataFrame, asof: DataFrame, key: str, date_co
     the member's latest snapshot on or before that date.
 
     Snapshots are first reduced to one winner per (client, snapshot date), so
-    a hot client contributes one row per date before the range join.
+    a hot client contributes one row per date. Snapshots and wanted dates of a
+    client then lie in one sequence, in which each date looks back.
     """
-    snaps = members.select(
-        trim_spaces("CIFIDNBR").alias(key),
-        F.col("EFF_BEG_DT").alias("_snap"),
-        F.struct(F.col("LOAD_TS").alias("ts"), clean_category("SEGMENT").alias("seg")).alias("_v"),
-    )
-    per_day = snaps.groupBy(key, "_snap").agg(F.max("_v").alias("_v"))
-    targets = asof.select(key, date_col).distinct()
-    cand = targets.join(per_day, (targets[key] == per_day[key]) & (per_day["_snap"] <= targets[date_col]), "left").select(
-        targets[key].alias(key), targets[date_col].alias(date_col), per_day["_snap"], per_day["_v"]
+    per_day = members.groupBy(trim_spaces("CIFIDNBR").alias(key), F.col("EFF_BEG_DT").alias("_day")).agg(
+        F.max(F.struct(F.col("LOAD_TS").alias("ts"), clean_category("SEGMENT").alias("seg"))).alias("_v")
     )
-    best = cand.groupBy(key, date_col).agg(F.max(F.struct("_snap", "_v")).alias("_b"))
-    return best.select(key, date_col, F.col("_b._v.seg").alias("segment"))
+    wanted = asof.select(key, F.col(date_col).alias("_day")).distinct()
+    both = per_day.withColumn("_wanted", F.lit(False)).unionByName(wanted.withColumn("_wanted", F.lit(True)), allowMissingColumns=True)
+    so_far = Window.partitionBy(key).orderBy("_day", "_wanted").rowsBetween(Window.unboundedPreceding, 0)
+    found = both.withColumn("_v", F.last("_v", ignorenulls=True).over(so_far)).where("_wanted")
+    return found.select(key, F.col("_day").alias(date_col), F.col("_v.seg").alias("segment"))
 
 
 def segment_lift_report(spark: SparkSession, data_dir: str) -> DataFrame:
