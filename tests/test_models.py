@@ -70,12 +70,11 @@ def test_linear_attributions_add_up(matrix):
     fitted = mdl.fit_classifier(mdl.logistic_regression(), rows)
     lr = fitted.model.stages[-1]
     coef = list(lr.coefficients.toArray())
-    attr = M.linear_attributions(rows.withColumn("_rid", F.monotonically_increasing_id()).cache(), coef, ["_rid"])
-    sums = {r._rid: r.total for r in attr.groupBy("_rid").agg(F.sum("value").alias("total")).collect()}
+    sums = [sum(r["values"]) for r in M.linear_attributions(rows, coef).select("values").collect()]
     X, _ = _arrays(rows)
     mean_logit = lr.intercept + X.mean(0) @ np.array(coef)
     logits = lr.intercept + X @ np.array(coef)
-    got = np.array(sorted(sums.values()))
+    got = np.sort(sums)
     assert np.allclose(np.sort(logits - mean_logit), got, atol=1e-9)
 
 

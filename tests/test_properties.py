@@ -142,6 +142,30 @@ def test_isotonic_is_monotone_and_clipped(spark):
     assert out["calibrated"].between(0, 1).all()
 
 
+def test_scores_without_a_calibration_fit_stay_with_null(spark):
+    fit = spark.createDataFrame([("a", 0.2, 0), ("a", 0.8, 1), ("a", 0.5, 1)], "g string, s double, y int")
+    test = spark.createDataFrame([("a", 0.35), ("b", 0.5), ("a", None)], "g string, s double")
+    isotonic = {(r.g, r.s): r.calibrated for r in cal.isotonic_apply(test, cal.isotonic_fit(fit, ["g"]), ["g"]).collect()}
+    assert isotonic == {("a", 0.35): pytest.approx(0.5), ("b", 0.5): None, ("a", None): None}
+    sigmoid = {(r.g, r.s): r.calibrated for r in cal.platt_apply(test, cal.platt_fit(fit, ["g"]), ["g"]).collect()}
+    assert 0 < sigmoid["a", 0.35] < 1 and sigmoid["b", 0.5] is None and len(sigmoid) == 3
+
+
+@pytest.mark.parametrize("exclude_self", [True, False])
+def test_nearest_rows_around_pivots_equal_all_pairs(spark, exclude_self):
+    """Clusters far apart, one vector that a third of the rows share, and an outlier."""
+    rng = np.random.default_rng(11)
+    x = np.concatenate([rng.normal(c, 1.0, (60, 3)) for c in (0, 40, 80)] + [np.full((90, 3), 40.0), np.full((1, 3), 1e4)]).round(2)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)] + [(900, None)], "vec_id long, features array<double>")
+    got = {(r.qid, r["rank"]): r.nid for r in k_nearest(df, df, 4, exclude_self=exclude_self, block_rows=16).collect()}
+    expected = {}
+    for i, v in enumerate(x):
+        d = ((x - v) ** 2).sum(1)
+        order = [j for j in np.lexsort((np.arange(len(x)), d)) if j != i or not exclude_self]
+        expected |= {(i, rank + 1): j for rank, j in enumerate(order[:4])}
+    assert got == expected
+
+
 def test_household_head_and_aggregates(spark):
     # made-up persons of two households
     rows = [
