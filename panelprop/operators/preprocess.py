@@ -38,61 +38,62 @@ def _long(df: DataFrame, cols: Sequence[str], value: callable) -> DataFrame:
     return df.select(F.explode(items).alias("_kv")).select("_kv.*")
 
 
+def _middle_shares(accuracy: int) -> list[float]:
+    """Shares on both sides of the median, farther from it than an approximate rank can err."""
+    return [max(0.0, 0.5 - 3.0 / accuracy), min(1.0, 0.5 + 3.0 / accuracy)]
+
+
+def _bracket(n: int, near: Sequence[float], whole: Sequence[float], below: int, upto: int) -> tuple:
+    """(n, below, lo, hi): a range that holds both middle ranks, and how many values lie below it."""
+    return (n, below, *near) if below <= (n - 1) // 2 and upto > n // 2 else (n, 0, *whole)
+
+
+def _medians_within(inside: DataFrame, brackets: dict) -> dict:
+    """The median of each group from its values (column_name, v) inside the bracket."""
+    if not brackets:
+        return {}
+    key = inside.schema["column_name"].dataType.simpleString()
+    known = inside.sparkSession.createDataFrame([(k, *b) for k, b in brackets.items()], f"column_name {key}, n long, below long, lo double, hi double")
+    counts = inside.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("cnt")).join(F.broadcast(known), "column_name")
+    place = F.when(F.col("hi") > F.col("lo"), (F.col("v") - F.col("lo")) / (F.col("hi") - F.col("lo"))).otherwise(F.lit(0.0))
+    ranked = prefix_sums(counts.withColumn("x", place), ["column_name"], "x", ["cnt"], tiebreak=["v"])
+    at = lambda rank: F.min(F.when(F.col("below") + F.col("cum_cnt") > rank, F.col("v")))
+    middle = ranked.groupBy("column_name").agg(at(F.floor((F.col("n") - 1) / 2)).alias("v1"), at(F.floor(F.col("n") / 2)).alias("v2"))
+    return {r.column_name: (r.v1 + r.v2) / 2.0 for r in middle.collect()}
+
+
 def exact_medians(df: DataFrame, cols: Sequence[str], accuracy: int = MEDIAN_ACCURACY) -> dict[str, float | None]:
     """Median of each column over non-NULL, non-NaN values, interpolating the
-    two middle values for an even count."""
+    two middle values for an even count. Only values near the medians become
+    rows of their own."""
+    medians: dict[str, float | None] = dict.fromkeys(cols)
     if not cols:
-        return {}
-    out: dict[str, float | None] = {c: None for c in cols}
-    out.update(group_medians(_long(df, cols, _num), "column_name", "v", accuracy))
-    return out
+        return medians
+    near = lambda x: F.percentile_approx(x, _middle_shares(accuracy), accuracy)
+    ends = df.agg(*[F.struct(F.count(x), near(x), F.array(F.min(x), F.max(x))) for x in map(_num, cols)]).first()
+    held = {c: end for c, end in zip(cols, ends) if end[0]}
+    if not held:
+        return medians
+    sides = df.agg(*[F.struct(F.count_if(_num(c) < near[0]), F.count_if(_num(c) <= near[1])) for c, (_, near, _) in held.items()]).first()
+    brackets = {c: _bracket(*end, *side) for (c, end), side in zip(held.items(), sides)}
+    inside = lambda c: F.when(_num(c).between(*brackets[c][2:]), _num(c))
+    return medians | _medians_within(_long(df, list(brackets), inside).where(F.col("v").isNotNull()), brackets)
 
 
 def group_medians(long: DataFrame, group_col: str, value_col: str, accuracy: int = MEDIAN_ACCURACY) -> dict:
     """Exact median of ``value_col`` per group of a long table (NULL and NaN skipped)."""
-    spark = long.sparkSession
-    v = F.col(value_col).cast("double")
-    long = long.select(F.col(group_col).alias("column_name"), v.alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
-    delta = 3.0 / accuracy
-    probs = [max(0.0, 0.5 - delta), min(1.0, 0.5 + delta)]
-    stats = {
-        r.column_name: r
-        for r in long.groupBy("column_name")
-        .agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("v", probs, accuracy).alias("b"), F.min("v").alias("lo0"), F.max("v").alias("hi0"))
-        .collect()
-    }
-    if not stats:
+    long = long.select(F.col(group_col).alias("column_name"), _num(value_col).alias("v")).where(F.col("v").isNotNull())
+    near = F.percentile_approx("v", _middle_shares(accuracy), accuracy)
+    ends = long.groupBy("column_name").agg(F.count("v").alias("n"), near.alias("near"), F.array(F.min("v"), F.max("v")).alias("whole")).collect()
+    if not ends:
         return {}
-    key_type = long.schema["column_name"].dataType.simpleString()
-    bounds = [(c, int(r.n), float(r.b[0]), float(r.b[1])) for c, r in stats.items()]
-    for _ in range(2):
-        bdf = spark.createDataFrame(bounds, f"column_name {key_type}, n long, lo double, hi double")
-        tagged = long.join(F.broadcast(bdf), "column_name")
-        checks = tagged.groupBy("column_name").agg(
-            F.count_if(F.col("v") < F.col("lo")).alias("below"), F.count_if(F.col("v") <= F.col("hi")).alias("upto")
-        ).collect()
-        info = {r.column_name: r for r in checks}
-        # the bracket must hold both middle ranks; otherwise fall back to the full range
-        ok = all(info[c].below <= (n - 1) // 2 and info[c].upto > n // 2 for c, n, _, _ in bounds)
-        if ok:
-            break
-        bounds = [(c, n, float(stats[c].lo0), float(stats[c].hi0)) for c, n, _, _ in bounds]
-    window = (
-        tagged.where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-        .groupBy("column_name", "v", "lo", "hi", "n")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-        .withColumn("x", F.when(F.col("hi") > F.col("lo"), (F.col("v") - F.col("lo")) / (F.col("hi") - F.col("lo"))).otherwise(F.lit(0.0)))
-    )
-    cum = prefix_sums(window, ["column_name"], "x", ["cnt"], tiebreak=["v"])
-    bdf_below = spark.createDataFrame([(c, int(info[c].below)) for c, *_ in bounds], f"column_name {key_type}, below long")
-    ranked = cum.join(F.broadcast(bdf_below), "column_name").withColumn("_upto", F.col("below") + F.col("cum_cnt"))
-    k1 = F.floor((F.col("n") - 1) / 2)
-    k2 = F.floor(F.col("n") / 2)
-    picks = ranked.groupBy("column_name").agg(
-        F.min(F.when(F.col("_upto") > k1, F.col("v"))).alias("v1"),
-        F.min(F.when(F.col("_upto") > k2, F.col("v"))).alias("v2"),
-    ).collect()
-    return {r.column_name: (r.v1 + r.v2) / 2.0 for r in picks}
+    key = long.schema["column_name"].dataType.simpleString()
+    ranges = lambda rows: F.broadcast(long.sparkSession.createDataFrame(rows, f"column_name {key}, lo double, hi double"))
+    tagged = long.join(ranges([(r.column_name, *r.near) for r in ends]), "column_name").groupBy("column_name")
+    sides = {r[0]: r[1:] for r in tagged.agg(F.count_if(F.col("v") < F.col("lo")), F.count_if(F.col("v") <= F.col("hi"))).collect()}
+    brackets = {r.column_name: _bracket(*r[1:], *sides[r.column_name]) for r in ends}
+    inside = long.join(ranges([(k, lo, hi) for k, (_, _, lo, hi) in brackets.items()]), "column_name").where("v between lo and hi")
+    return _medians_within(inside.select("column_name", "v"), brackets)
 
 
 def _level_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
