@@ -10,6 +10,7 @@ tokenizers do, so counts equal theirs.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable
 
 import ahocorasick
@@ -30,14 +31,15 @@ def read_vocabulary(model_file: str) -> dict[str, float]:
     """Text pieces of a SentencePiece model with unigram log-probabilities.
 
     The file's scores are ranks, so frequencies are taken to fall with rank by
-    Zipf's law: ln(1 / rank), normalised. Control, byte and unused pieces are
-    left out.
+    Zipf's law: ln(1 / rank), normalised. Word marks and runs of them rank last
+    in such files, and are pieces like others. Control, byte and unused pieces
+    are left out.
     """
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     ids = range(model.get_piece_size())
     pieces = [
         (model.get_score(i), model.id_to_piece(i)) for i in ids
-        if not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i) or model.is_unused(i)) and model.get_score(i) > -1e6
+        if not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i) or model.is_unused(i))
     ]
     total = math.log(sum(1 / (1 - score) for score, _ in pieces))
     return {piece: -math.log(1 - score) - total for score, piece in pieces}
@@ -80,26 +82,29 @@ def count_tokens(df: DataFrame, vocabulary: dict[str, float], text: str = "text"
     """Append the number of tokens of each text. Null or empty text: 0.
 
     Spaces become word-start marks and one is put before the text, as such
-    tokenizers do; a word runs from its mark to the next. Rows are all kept; a
-    column named like ``tokens`` is replaced.
+    tokenizers do. A word runs from its marks to the next mark that follows
+    other text, so a run of spaces stays whole; if a piece reaches over such a
+    place, texts are not split. Rows are all kept; a column named like
+    ``tokens`` is replaced.
     """
-    if any(WORD_START in piece[1:] or " " in piece for piece in vocabulary):
-        vocabulary = {p: s for p, s in vocabulary.items() if WORD_START not in p[1:] and " " not in p}  # words are split there
-    breaks = not any("\n" in piece for piece in vocabulary)  # then no piece crosses a line break, and lines split words
+    if any(re.search(f"[^{WORD_START}]{WORD_START}", piece) for piece in vocabulary):
+        split = re.compile("(?s:.+)")
+    elif any("\n" in piece for piece in vocabulary):
+        split = re.compile(f"{WORD_START}+[^{WORD_START}]*")
+    else:  # no piece crosses a line break, so lines split words
+        split = re.compile(f"{WORD_START}+[^{WORD_START}\n]*|[^{WORD_START}\n]+|\n")
 
     def prepare():
-        count, known = word_counter(vocabulary), {"": 0}
+        count, known = word_counter(vocabulary), {}
 
         def total(whole: str) -> int:
             if not whole:
                 return 0
-            whole = (whole if whole[0] in (" ", WORD_START) else " " + whole).replace(WORD_START, " ").replace(" ", " " + WORD_START)
-            words = (whole.replace("\n", " \n ") if breaks else whole).split(" ")
+            whole = whole.replace(" ", WORD_START)
             if len(known) > REMEMBERED_WORDS:
                 known.clear()
-                known[""] = 0
             sum_ = 0
-            for word in words:
+            for word in split.findall(whole if whole[0] == WORD_START else WORD_START + whole):
                 n = known.get(word)
                 if n is None:
                     n = count(word)

@@ -50,6 +50,19 @@ def test_token_counts_equal_the_unigram_tokenizer(spark, docs):
         assert r.n_tokens == len(exact.encode(r.text or "", add_special_tokens=False).ids), repr((r.text or "")[:50])
 
 
+def test_marks_and_runs_of_spaces_are_pieces(spark, docs):
+    vocabulary = token_counts.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    made = spark.createDataFrame([("in 2021",), ("x" + " " * 16 + "y",), ("a\n    b  漢字 " + " " * 40,)], "text string")
+    bytes_ = [(f"<0x{b:02X}>", -50.0) for b in range(256)]
+    for pieces in (vocabulary, vocabulary | {"of▁the": -3.0}):  # the second has a piece over two words
+        exact = Tokenizer(models.Unigram([("<unk>", 0.0), *pieces.items(), *bytes_], 0, True))
+        exact.pre_tokenizer = pre_tokenizers.Metaspace(replacement="▁", prepend_scheme="always", split=False)
+        rows = token_counts.count_tokens(made.unionByName(docs.select("text")), pieces).collect()
+        assert [r.n_tokens for r in rows[:2]] == [6, 3]
+        for r in rows:
+            assert r.n_tokens == len(exact.encode(r.text or "", add_special_tokens=False).ids), repr((r.text or "")[:50])
+
+
 def _measures(text):
     text = text or ""
     words = SPACED.findall(text)
