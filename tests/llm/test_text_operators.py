@@ -92,6 +92,17 @@ def test_boilerplate_lines_are_counted_per_host_and_copies_are_kept(spark):
     assert got[0].words_left == 90 and got[101].words_left == got[101].n_words and got[200].words_left == 180
 
 
+def test_heavy_boilerplate_is_found_and_near_copies_count_once(spark):
+    # Made up: a menu that is 40% of every page of a host, a page of only the menu, and near copies of one page.
+    menu = "\n".join(" ".join(f"menu{line}x{k}" for k in range(10)) for line in range(4))
+    page = [" ".join(f"page{line}x{k}" for k in range(10)) for line in range(20)]
+    rows = [(i, menu + "\n" + " ".join(f"w{i}x{k}" for k in range(60)), "a") for i in range(30)] + [(100, menu, "a")]
+    rows += [(200 + i, "\n".join([*page, f"edition {i}"]), "a") for i in range(30)]
+    got = {r.doc_id: r for r in line_frequency.apply_rules(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_documents=20).collect()}
+    assert [i for i, r in got.items() if not r.kept] == [100]
+    assert all(r.words_left == {0: 60, 1: 0, 2: 202}[i // 100] for i, r in got.items())
+
+
 def test_license_places_and_notices(spark, docs):
     found = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     for r in license_markup.scan_licenses(docs).collect():
