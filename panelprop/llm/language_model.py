@@ -8,9 +8,10 @@ alike, meet in one of many shards. A shard builds the trie of its pairs, looks i
 occurrences up in it, and returns a sum for each text. No task needs the whole
 model, which grows with the corpus.
 
-The counts of the most frequent words, a bounded number, are given to every
-shard. So those that would fill a shard can be split by the word before, and
-a(v) can grow with c(v); for all other words v it is constant.
+a(v) grows with c(v) for every word v. The counts of the most frequent words, a
+bounded number, are given to every shard, so that those that would fill a shard
+can be split by the word before. Of the other words a shard gets the counts of
+those that its words follow.
 """
 
 from __future__ import annotations
@@ -111,15 +112,31 @@ def score_texts(df: DataFrame, train: Column, text: str = "text") -> DataFrame:
     growth = np.log(max(distinct, 2)) / np.log(max(total, 3))  # different words grow with all words to this power
     weights = np.maximum(PRIOR, known[:, 1].astype(float) ** growth)
     often = known[known[:, 1] * np.uint64(8 * shards) > total, 0]
+    start = weights[np.searchsorted(known[:, 0], START)]
     by_context = np.argsort(known[:, 0] & _CONTEXT)
     contexts_known, context_weights = (known[:, 0] & _CONTEXT)[by_context], weights[by_context]
     mass = total + 0.5 * (distinct + 1)
 
+    def shard_of(now: np.ndarray, before: np.ndarray) -> np.ndarray:
+        spread = np.where(np.isin(now, often), mix(now ^ before), now)
+        return (spread >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+
+    def find_contexts(batches):
+        """The less frequent words that words of each shard follow."""
+        for batch in small_batches(batches, "text", 8 << 20):
+            now, before, _ = _occurrences(batch.column("text"))
+            rare = ~np.isin(before, known[:, 0])
+            before, shard = before[rare], shard_of(now[rare], before[rare])
+            order = np.lexsort((before, shard))
+            before, shard = before[order], shard[order]
+            new = np.ones(len(order), bool)
+            new[1:] = (np.diff(before) != 0) | (np.diff(shard) != 0)
+            yield pa.RecordBatch.from_arrays([pa.array(shard[new].astype(np.int64)), pa.array(before[new].view(np.int64))], ["shard", "word"])
+
     def deal(batches):
         for batch in small_batches(batches, "text", 8 << 20):
             now, before, owner = _occurrences(batch.column("text"))
-            spread = np.where(np.isin(now, often), mix(now ^ before), now)
-            shard = (spread >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+            shard = shard_of(now, before)
             order = np.argsort(shard << np.uint64(44) | now >> np.uint64(20), kind="stable")
             order = order[np.lexsort((now[order], shard[order]))] if shards >= 1 << 20 else order
             now, before, owner, shard = now[order], before[order], owner[order], shard[order].astype(np.int64)
@@ -129,7 +146,11 @@ def score_texts(df: DataFrame, train: Column, text: str = "text") -> DataFrame:
                 packed = _pack(now[a:b], before[a:b], owner[a:b], keys, marks)
                 yield pa.RecordBatch.from_arrays([pa.array(shard[a : a + 1]), *[pa.array([x], pa.binary()) for x in packed]], ["shard", *_PACKED])
 
-    def score(table: pa.Table) -> pa.Table:
+    def score(table: pa.Table, rest: pa.Table) -> pa.Table:
+        more, at = np.unique(rest["word"].to_numpy().view(np.uint64) & _CONTEXT, return_index=True)
+        more_weights = np.maximum(PRIOR, rest["n"].to_numpy()[at].astype(float) ** growth)
+        places = np.searchsorted(contexts_known, more)
+        all_contexts, all_weights = np.insert(contexts_known, places, more), np.insert(context_weights, places, more_weights)
         words, runs, context, text, keys, marks = _unpack(table)
         words, node = np.unique(words, return_inverse=True)
         node = np.repeat(node, runs)
@@ -138,8 +159,7 @@ def score_texts(df: DataFrame, train: Column, text: str = "text") -> DataFrame:
         at = np.searchsorted(words, known[:, 0])
         here = words[np.minimum(at, len(words) - 1)] == known[:, 0]
         single[at[here]] = known[here, 1]
-        follow = np.full(len(words), PRIOR)
-        follow[at[here]] = weights[here]
+        follow = np.maximum(PRIOR, single**growth)
         share = (single + 0.5) / mass
 
         pair = node.astype(np.uint64) << np.uint64(CONTEXT_BITS) | context
@@ -152,8 +172,8 @@ def score_texts(df: DataFrame, train: Column, text: str = "text") -> DataFrame:
         def parts_of(some: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             """Word number and context of pairs, and what the pair has without being seen."""
             nodes, contexts = (some >> np.uint64(CONTEXT_BITS)).astype(np.int64), some & _CONTEXT
-            at = np.minimum(np.searchsorted(contexts_known, contexts), len(contexts_known) - 1)
-            return nodes, contexts, share[nodes] * np.where(contexts_known[at] == contexts, context_weights[at], PRIOR)
+            at = np.minimum(np.searchsorted(all_contexts, contexts), len(all_contexts) - 1)
+            return nodes, contexts, share[nodes] * np.where(all_contexts[at] == contexts, all_weights[at], PRIOR)
 
         nodes, contexts, smooth = parts_of(pairs[held])
         trie = Trie.build(words, nodes, contexts, np.log10(count[held] + smooth))
@@ -167,7 +187,6 @@ def score_texts(df: DataFrame, train: Column, text: str = "text") -> DataFrame:
         terms[order] = np.repeat(value, np.diff(np.append(first, len(order))))
 
         end = words[node] == END
-        start = context_weights[np.searchsorted(contexts_known, START & _CONTEXT)]
         terms -= np.where(end, np.log10(ends + start), np.log10(single + follow)[node])  # a text's start counts with its end
         add = lambda x, kind: np.bincount(text, weights=x, minlength=len(keys)).astype(kind)
         sums = [*(add(x, np.int32) for x in (None, single[node] > 0, end)), *(add(x, np.float32) for x in (np.log10(share)[node], terms))]
@@ -183,7 +202,9 @@ def score_texts(df: DataFrame, train: Column, text: str = "text") -> DataFrame:
         return grouped.rename_columns([name.removesuffix("_sum") for name in grouped.column_names]).select(list(_SUMS))
 
     packed = texts.mapInArrow(deal, "shard long, " + ", ".join(f"{c} binary" for c in _PACKED))
-    scored = packed.groupBy("shard").applyInArrow(score, "part long, " + ", ".join(f"{c} array<{kind}>" for c, kind in _SUMS.items()))
+    heavier = vocabulary.where(F.col("n") > float(PRIOR ** (1 / growth)))  # a(v) of others is the least
+    rest = texts.select("text").mapInArrow(find_contexts, "shard long, word long").join(heavier, "word").select("shard", "word", "n")
+    scored = packed.groupBy("shard").cogroup(rest.groupBy("shard")).applyInArrow(score, "part long, " + ", ".join(f"{c} array<{kind}>" for c, kind in _SUMS.items()))
     sums = scored.groupBy("part").applyInArrow(total_up, "key long, tokens long, known long, copies long, base double, pairs double")
     each = lambda c: F.col(c) / F.col("copies")
     return df.select(key.alias("key"), *kept).join(sums, "key").select(

@@ -45,7 +45,7 @@ def test_scores_equal_plain_counting(spark, monkeypatch, shard, frequent):
     total, mass = sum(single.values()), sum(single.values()) + 0.5 * (len(single) + 1)
     monkeypatch.setattr(language_model, "FREQUENT", frequent)
     growth = math.log(len(single)) / math.log(total)
-    weight = lambda v: max(10, single[v or None] ** growth) if v == 0 or single[v] * frequent >= total else 10
+    weight = lambda v: max(10, single[v or None] ** growth)  # whether or not v is frequent
     got = language_model.score_texts(spark.createDataFrame(rows, SCHEMA), F.col("doc_id") % 3 != 0).collect()
     texts = {i: t for i, t, *_ in rows}
     assert Counter(r.doc_id for r in got) == Counter(i for i, *_ in rows)
