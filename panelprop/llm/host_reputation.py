@@ -20,6 +20,18 @@ from panelprop.session import shared_root
 #: Bounds of a prior's weight, in pages.
 MIN_WEIGHT, MAX_WEIGHT = 2.0, 1000.0
 
+_SECOND_LEVELS = {
+    "ar": "com edu gob net org", "au": "asn com edu gov id net org", "br": "com edu gov net org", "cn": "ac com edu gov net org",
+    "co": "com edu gov net org", "hk": "com edu gov idv net org", "id": "ac co go or sch web", "il": "ac co gov muni net org",
+    "in": "ac co edu firm gen gov ind net nic org res", "jp": "ac ad co ed go gr lg ne or", "ke": "ac co go ne or", "kr": "ac co go ne or pe re",
+    "mx": "com edu gob net org", "my": "com edu gov net org", "ng": "com edu gov net org", "nz": "ac co geek govt net org school",
+    "pe": "com edu gob net org", "ph": "com edu gov net org", "pk": "com edu gov net org", "pl": "com edu gov net org", "sa": "com edu gov net org",
+    "sg": "com edu gov net org", "th": "ac co go in net or", "tr": "com edu gov net org", "tw": "com edu gov idv net org", "ua": "com edu gov net org",
+    "uk": "ac co gov ltd me net nhs org plc police sch", "vn": "com edu gov net org", "za": "ac co gov net org web",
+}
+#: Common suffixes of more than one label under which sites are registered.
+PUBLIC_SUFFIXES = tuple(f"{name}.{country}" for country, names in _SECOND_LEVELS.items() for name in names.split())
+
 
 class Rule(NamedTuple):
     """Fits pages of ``host`` and its subdomains whose path starts with ``path``."""
@@ -58,19 +70,25 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return found
 
 
-def _names(host: Column) -> list[tuple[Column, Column]]:
+def _names(host: Column, suffixes: Sequence[str]) -> list[tuple[Column, Column]]:
     """For each level below the whole table (suffix, registered domain, host): a
-    host's name there, and on the level above."""
-    suffix, domain = F.substring_index(host, ".", -1), F.substring_index(host, ".", -2)
+    host's name there, and on the level above. The suffix is the longest of
+    ``suffixes`` that fits, or else the last label; the domain has one label more."""
+    last = lambda labels: F.substring_index(host, ".", -labels)
+    suffix, domain = last(1), last(2)
+    for labels in sorted({s.count(".") + 1 for s in suffixes} - {1}):
+        fits = last(labels).isin([s for s in suffixes if s.count(".") + 1 == labels])
+        suffix, domain = F.when(fits, last(labels)).otherwise(suffix), F.when(fits, last(labels + 1)).otherwise(domain)
     return [(suffix, F.lit("")), (domain, suffix), (host, domain)]
 
 
-def host_shares(pages: DataFrame, host: str = "host", good: str = "good") -> DataFrame:
+def host_shares(pages: DataFrame, host: str = "host", good: str = "good", suffixes: Sequence[str] = PUBLIC_SUFFIXES) -> DataFrame:
     """Beta posterior (alpha, beta) of each host's share of good pages.
 
     ``good`` is true, false or null (not judged). Hosts without a judged page
-    get what their domain, suffix or the whole table suggests. Rows with a
-    null host are skipped; repeated rows count each time.
+    get what their domain, suffix or the whole table suggests. ``suffixes`` are
+    the public suffixes of more than one label, in lower case. Rows with a null
+    host are skipped; repeated rows count each time.
     """
     shared_root(pages.sparkSession)  # checkpoints go to the shared folder
     hosts = pages.where(F.col(host).isNotNull()).groupBy(F.col(host).alias("unit")).agg(F.count_if(F.col(good)).alias("k"), F.count(F.col(good)).alias("n"))
@@ -78,7 +96,7 @@ def host_shares(pages: DataFrame, host: str = "host", good: str = "good") -> Dat
     k, n, mean = F.col("k"), F.col("n"), F.col("mean")
     good_pages, judged = hosts.agg(F.coalesce(F.sum("k"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
     overall, known = F.lit((good_pages + 1) / (judged + 2)), None
-    for own, above in _names(F.col("unit")):
+    for own, above in _names(F.col("unit"), suffixes):
         units = hosts.groupBy(own.alias("unit"), above.alias("above")).agg(F.sum("k").alias("k"), F.sum("n").alias("n"))
         units = units.withColumn("mean", overall) if known is None else units.join(known, "above")
         # With prior weight w, a unit's squared gap to its expectation is 1 + (n - 1) / (w + 1) times what chance alone gives.
@@ -91,7 +109,8 @@ def host_shares(pages: DataFrame, host: str = "host", good: str = "good") -> Dat
 
 
 def judge_pages(
-    pages: DataFrame, rules: Sequence[Rule] = RULES, url: str = "url", min_share: float = 0.4, deviations: float = 1.0
+    pages: DataFrame, rules: Sequence[Rule] = RULES, url: str = "url", min_share: float = 0.4, deviations: float = 1.0,
+    suffixes: Sequence[str] = PUBLIC_SUFFIXES,
 ) -> DataFrame:
     """Append host, path, rule, verdict (allow or block) and share_bound.
 
@@ -105,7 +124,7 @@ def judge_pages(
     host, path = split_address(F.col(url))
     address = pages.select(*[c for c in pages.columns if c.lower() not in new], host.alias("host"), path.alias("path"))
     judged = address.withColumn("_rule", fitting_rule(F.col("host"), F.col("path"), rules))
-    shares = host_shares(judged.select("host", (F.col("_rule.verdict") == "allow").alias("good")))
+    shares = host_shares(judged.select("host", (F.col("_rule.verdict") == "allow").alias("good")), suffixes=suffixes)
     alpha, beta = F.col("alpha"), F.col("beta")
     mean = alpha / (alpha + beta)
     bounds = shares.select("host", (mean - deviations * F.sqrt(mean * (1 - mean) / (alpha + beta + 1))).alias("share_bound"))

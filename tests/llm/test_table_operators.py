@@ -86,3 +86,13 @@ def test_shares_shrink_towards_the_domain(spark):
     a = {r.host: r.alpha / (r.alpha + r.beta) for r in host_reputation.host_shares(spark.createDataFrame(rows, "host string, good boolean")).collect()}
     assert a["bad.x.com"] < 0.2 < a["one.y.com"] < a["new.y.com"] < a["many.y.com"]
     assert a["good.x.com"] > 0.9
+
+
+def test_sites_under_a_suffix_of_two_labels_are_kept_apart(spark):
+    rows = [(f"{name}.{site}.{suffix}", site == "good") for name in "abc" for site in ("good", "bad") for suffix in ("co.uk", "city.example.jp") for _ in range(30)]
+    rows += [(f"new.{site}.{suffix}", None) for site in ("good", "bad") for suffix in ("co.uk", "city.example.jp")]
+    pages = spark.createDataFrame(rows, "host string, good boolean")
+    a = {r.host: r.alpha / (r.alpha + r.beta) for r in host_reputation.host_shares(pages, suffixes=["co.uk", "city.example.jp"]).collect()}
+    assert all(a[f"new.bad.{suffix}"] < 0.2 and a[f"new.good.{suffix}"] > 0.8 for suffix in ("co.uk", "city.example.jp"))
+    b = {r.host: r.alpha / (r.alpha + r.beta) for r in host_reputation.host_shares(pages).collect()}
+    assert b["new.bad.co.uk"] < 0.2 and b["new.good.co.uk"] > 0.8
