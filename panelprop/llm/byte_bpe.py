@@ -1,11 +1,9 @@
 """Byte-level BPE encoding and decoding of texts of any length.
 
-Long texts are cut into overlapping chunks that different tasks encode. Each
-chunk's pre-tokens are trusted from the first place at or after its nominal
-start where the chunks on both sides must agree: white space that follows
-other text always begins a pre-token, whatever came before it. A chunk
-encodes from its own such place to the next chunk's, and the ids of all chunks
-in order are those of the whole text.
+Long texts are cut into chunks that different tasks encode. Cuts are made only
+where white space follows other text: a pre-token always begins there, whatever
+came before it, so no pre-token is split and the ids of all chunks in order are
+those of the whole text.
 """
 
 from __future__ import annotations
