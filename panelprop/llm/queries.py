@@ -10,7 +10,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelprop.llm import byte_bpe, decontamination, hilbert, host_reputation, jaccard_join, language_model, license_markup, line_frequency, quality_classifier
+from panelprop.llm import (
+    byte_bpe,
+    decontamination,
+    hilbert,
+    host_reputation,
+    jaccard_join,
+    language_model,
+    license_markup,
+    line_frequency,
+    merkle,
+    quality_classifier,
+    simhash,
+    vector_codes,
+)
 from panelprop.llm import token_counts as counts
 from panelprop.sources.tables import read_table
 
@@ -120,3 +133,35 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How probable each document is; a fifth of them is kept out of the training."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", (_remainder() == 1).alias("held_out"))
     return language_model.score_texts(docs, ~F.col("held_out"))
+
+
+def row_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The place of each document in a hash tree over the table, by language.
+
+    As a test of the tree, one document in seven is altered (its length is
+    raised by one) after the tree was built; ``verified`` tells whether the
+    row as it is now still leads to the root."""
+    docs = read_table(spark, sf_dir, "documents")
+    columns = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    now = F.when(altered, merkle.row_digest([c + 1 if i == 3 else c for i, c in enumerate(columns)]))
+    leaves = docs.select("doc_id", "lang", merkle.row_digest(columns).alias("leaf"), now.alias("now"))
+    proven = merkle.prove_rows(leaves, "leaf", "doc_id", "lang")
+    folded = proven.withColumn("folded_root", merkle.fold(F.coalesce("now", "leaf"), F.col("path")))
+    return folded.select(
+        "doc_id", "leaf", "subroot", "root", merkle.path_digest(F.col("path")).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def similar_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in two bits at most."""
+    groups = simhash.similar_groups(read_table(spark, sf_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def embedding_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A 16-byte code for each embedding, and how far codes are off, also by label."""
+    coded = vector_codes.encode_vectors(read_table(spark, sf_dir, "embeddings"))
+    errors = vector_codes.with_group_error(coded.rows.select("vec_id", "label", "code", "error"), "label", "label_error")
+    return errors.select("vec_id", "code", "error", "label_error", F.lit(coded.digest).alias("codebooks_sha256"))
