@@ -1,29 +1,28 @@
-"""Classifiers on a feature array column, fitted with MLlib.
+"""Classifiers on a feature array column.
 
-Each spec builds an MLlib estimator; ``fit_classifier`` wraps the feature
-array as a vector, fits, and returns a model whose ``score`` adds the
-positive-class probability. Rows are weighted when a weight column is given.
+``fit_classifier`` fits what a spec names and returns a model whose ``score``
+adds the positive-class probability. Decision trees and boosted trees are the
+library's own, the others MLlib's. Rows are weighted when a weight column is
+given.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    GBTClassifier,
     LogisticRegression,
     MultilayerPerceptronClassifier,
     NaiveBayes,
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelprop.functions.random import with_row_ids
+from panelprop.operators.boosting import BoostedTrees, Boosting, fit_boosted_trees, fit_decision_tree
 from panelprop.session import shared_root
 
 SEED = 42
@@ -43,10 +42,7 @@ def logistic_regression(C: float = 1.0, max_iter: int = 200) -> ClassifierSpec:
 
 
 def decision_tree(max_depth: int = 3, min_rows: int = 10, impurity: str = "gini", bins: int = 256) -> ClassifierSpec:
-    """Single tree. MLlib has no minimum split size, only a minimum per child;
-    children may be as small as one row, which matches a minimum split size
-    with no leaf minimum except on nodes just under ``min_rows``. Fine
-    binning approximates exact split search."""
+    """Single tree. Nodes with fewer than ``min_rows`` rows do not split."""
     return ClassifierSpec("decision_tree", {"max_depth": max_depth, "min_rows": min_rows, "impurity": impurity, "bins": bins})
 
 
@@ -54,17 +50,16 @@ def random_forest(n_trees: int = 100, max_depth: int = 30, subset: str = "sqrt",
     return ClassifierSpec("random_forest", {"n_trees": n_trees, "max_depth": max_depth, "subset": subset, "impurity": impurity})
 
 
-def boosted_trees(rounds: int = 100, max_depth: int = 3, rate: float = 0.1, row_sample: float = 0.8) -> ClassifierSpec:
-    return ClassifierSpec("boosted_trees", {"rounds": rounds, "max_depth": max_depth, "rate": rate, "row_sample": row_sample})
+def boosted_trees(rounds: int = 100, max_depth: int = 3, rate: float = 0.1, row_sample: float = 0.8, **more) -> ClassifierSpec:
+    """Boosted trees; ``more`` are further settings of ``boosting.Boosting``."""
+    return ClassifierSpec("boosted_trees", {"rounds": rounds, "max_depth": max_depth, "rate": rate, "row_sample": row_sample, **more})
 
 
 def boosted_trees_leaf_budget(
-    rounds: int = 100, max_leaves: int = 31, rate: float = 0.1, row_sample: float = 0.8, max_depth: int = 30
+    rounds: int = 100, max_leaves: int = 31, rate: float = 0.1, row_sample: float = 0.8, max_depth: int = 5, **more
 ) -> ClassifierSpec:
-    """Boosted trees of at most ``max_depth`` whose depth keeps every tree within
-    ``max_leaves`` leaves (depth d has at most 2**d leaves)."""
-    depth = min(max_depth, max(1, int(math.floor(math.log2(max_leaves)))))
-    return ClassifierSpec("boosted_trees", {"rounds": rounds, "max_depth": depth, "rate": rate, "row_sample": row_sample})
+    """Boosted trees that grow best leaf first, to ``max_leaves`` leaves at most."""
+    return boosted_trees(rounds, max_depth, rate, row_sample, max_leaves=max_leaves, **more)
 
 
 def gaussian_naive_bayes() -> ClassifierSpec:
@@ -88,22 +83,12 @@ def _estimator(spec: ClassifierSpec, n_features: int, n_rows: float, weight_col:
             **common, **w, regParam=1.0 / (p.get("C", 1.0) * n_rows), elasticNetParam=0.0, standardization=False,
             maxIter=p.get("max_iter", 200), tol=1e-12, family="auto",
         )
-    if spec.kind == "decision_tree":
-        return DecisionTreeClassifier(
-            **common, **w, maxDepth=p.get("max_depth", 3), minInstancesPerNode=1, maxBins=p.get("bins", 256),
-            impurity=p.get("impurity", "gini"), seed=SEED,
-        )
     if spec.kind == "random_forest":
         return RandomForestClassifier(
             **common, **w, numTrees=p.get("n_trees", 100), maxDepth=min(30, p.get("max_depth", 30)),
             featureSubsetStrategy=p.get("subset", "sqrt"), impurity=p.get("impurity", "gini"), bootstrap=True, seed=SEED,
             cacheNodeIds=True, maxMemoryInMB=2048, checkpointInterval=10,
         )
-    if spec.kind == "boosted_trees":
-        return GBTClassifier(
-            **common, **w, maxIter=p.get("rounds", 100), maxDepth=p.get("max_depth", 3), stepSize=p.get("rate", 0.1),
-            subsamplingRate=p.get("row_sample", 0.8), lossType="logistic", seed=SEED,
-        )
     if spec.kind == "gaussian_nb":
         return NaiveBayes(**common, **w, modelType="gaussian")
     if spec.kind == "mlp":
@@ -131,6 +116,23 @@ class FittedClassifier:
         self.model.write().overwrite().save(path)
 
 
+@dataclass
+class TreeClassifier:
+    """Boosted trees, or one tree whose leaves hold shares of label 1."""
+
+    spec: ClassifierSpec
+    trees: BoostedTrees
+
+    def score(self, df: DataFrame, features: str = "features", out: str = "probability") -> DataFrame:
+        """Add the positive-class probability (and both probabilities as ``_proba``)."""
+        found = self.trees.logit(features)
+        p = found if self.spec.kind == "decision_tree" else F.lit(1.0) / (F.lit(1.0) + F.exp(-found))
+        return df.withColumn(out, p).withColumn("_proba", F.array(F.lit(1.0) - F.col(out), F.col(out)))
+
+    def save(self, path: str) -> None:
+        SparkSession.getActiveSession().createDataFrame([(self.trees.to_json(),)], "trees string").write.mode("overwrite").parquet(path)
+
+
 def knn(k: int = 5) -> ClassifierSpec:
     return ClassifierSpec("knn", {"k": k})
 
@@ -178,6 +180,10 @@ def fit_classifier(
         shared_root(rows.sparkSession)  # checkpoints go to the shared folder
         keyed = with_row_ids(rows.select(F.col(features).alias("features"), F.col(label)), "_nid").checkpoint()
         return NeighbourClassifier(spec, keyed, label)
+    if spec.kind == "boosted_trees":
+        return TreeClassifier(spec, fit_boosted_trees(rows, Boosting(**spec.params), features, label, weight_col))
+    if spec.kind == "decision_tree":
+        return TreeClassifier(spec, BoostedTrees(0.0, [fit_decision_tree(rows, **spec.params, features=features, label=label, weight=weight_col)]))
     first = rows.select(F.size(features).alias("d")).first()
     n_features = int(first.d) if first else 0
     n_rows = rows.agg(F.sum(F.col(weight_col)) if weight_col else F.count(F.lit(1))).first()[0] or 1.0
@@ -189,9 +195,9 @@ def fit_classifier(
 
 def load_classifier(path: str, spec: ClassifierSpec, label: str = "target"):
     if spec.kind == "knn":
-        from pyspark.sql import SparkSession
-
         return NeighbourClassifier(spec, SparkSession.getActiveSession().read.parquet(path), label)
+    if spec.kind in ("boosted_trees", "decision_tree"):
+        return TreeClassifier(spec, BoostedTrees.from_json(SparkSession.getActiveSession().read.parquet(path).first().trees))
     return FittedClassifier(spec, PipelineModel.load(path))
 
 

@@ -25,21 +25,20 @@ from panelprop.session import shared_root
 
 ID_COLS = [s.CLIENT_KEY, s.PERIOD_COL, "set_type", s.LABEL]
 
+_BOOSTING = {
+    "n_estimators": "rounds", "max_depth": "max_depth", "learning_rate": "rate", "subsample": "row_sample", "colsample_bytree": "column_sample",
+    "reg_alpha": "l1", "reg_lambda": "l2", "min_child_weight": "min_hessian",
+}
 #: For each classifier name in logged trials: what builds it, and which logged
 #: parameter sets which argument. Other logged parameters do not apply to it.
 CLASSIFIERS: dict[str, tuple[Callable[..., mdl.ClassifierSpec], dict[str, str]]] = {
     "logistic_regression": (mdl.logistic_regression, {"C": "C", "max_iter": "max_iter"}),
-    "decision_tree": (mdl.decision_tree, {"max_depth": "max_depth", "criterion": "impurity"}),
+    "decision_tree": (mdl.decision_tree, {"max_depth": "max_depth", "criterion": "impurity", "min_samples_split": "min_rows"}),
     "random_forest": (
         mdl.random_forest, {"n_estimators": "n_trees", "max_depth": "max_depth", "max_features": "subset", "criterion": "impurity"},
     ),
-    "xgboost": (
-        mdl.boosted_trees, {"n_estimators": "rounds", "max_depth": "max_depth", "learning_rate": "rate", "subsample": "row_sample"},
-    ),
-    "lightgbm": (
-        mdl.boosted_trees_leaf_budget,
-        {"n_estimators": "rounds", "num_leaves": "max_leaves", "max_depth": "max_depth", "learning_rate": "rate", "subsample": "row_sample"},
-    ),
+    "xgboost": (mdl.boosted_trees, {**_BOOSTING, "gamma": "min_gain", "colsample_bylevel": "level_column_sample"}),
+    "lightgbm": (mdl.boosted_trees_leaf_budget, {**_BOOSTING, "num_leaves": "max_leaves", "boosting_type": "mode"}),
     "gaussian_nb": (mdl.gaussian_naive_bayes, {}),
     "mlp": (mdl.multilayer_perceptron, {"hidden_layer_sizes": "hidden", "max_iter": "max_iter"}),
     "knn": (mdl.knn, {"n_neighbors": "k"}),
@@ -138,22 +137,23 @@ def _by_magnitude(low: float, high: float) -> Draw:
     return lambda rng: round(low * (high / low) ** rng.random(), 6)
 
 
+_BOOSTING_SPACE: dict[str, Draw] = {
+    "n_estimators": lambda rng: rng.randrange(100, 2001, 100), "max_depth": _whole(1, 10), "learning_rate": _by_magnitude(0.0001, 0.5),
+    "subsample": _even(0.5, 1.0), "colsample_bytree": _even(0.5, 1.0), "min_child_weight": _by_magnitude(1, 100),
+    "reg_alpha": _by_magnitude(0.0001, 1), "reg_lambda": _by_magnitude(1, 4),
+}
 #: What the search draws for each classifier and each sampler.
 SEARCH_SPACE: dict[str, dict[str, Draw]] = {
     "logistic_regression": {"C": _even(0.1, 2.0), "class_weight": _one_of("balanced", None)},
-    "decision_tree": {"max_depth": _whole(1, 30), "criterion": _one_of("gini", "entropy")},
+    "decision_tree": {
+        "max_depth": _whole(1, 30), "criterion": _one_of("gini", "entropy"), "min_samples_split": _one_of(2, 5, 10, 50, 100, 300, 500, 1000),
+    },
     "random_forest": {
         "n_estimators": lambda rng: round(10 * 120 ** rng.random()), "max_depth": _one_of(2, 3, 4, 30),
         "max_features": _one_of("sqrt", "log2", "all"), "criterion": _one_of("gini", "entropy"), "class_weight": _one_of("balanced", None),
     },
-    "xgboost": {
-        "n_estimators": lambda rng: rng.randrange(100, 2001, 100), "max_depth": _whole(1, 10),
-        "learning_rate": _by_magnitude(0.0001, 0.5), "subsample": _even(0.5, 1.0),
-    },
-    "lightgbm": {
-        "n_estimators": lambda rng: rng.randrange(100, 2001, 100), "max_depth": _whole(1, 10), "num_leaves": _whole(2, 120),
-        "learning_rate": _by_magnitude(0.0001, 0.5), "subsample": _even(0.5, 1.0),
-    },
+    "xgboost": {**_BOOSTING_SPACE, "gamma": _by_magnitude(0.0001, 5), "colsample_bylevel": _even(0.5, 1.0)},
+    "lightgbm": {**_BOOSTING_SPACE, "num_leaves": _whole(2, 120), "boosting_type": _one_of("gbdt", "dart", "goss")},
     "gaussian_nb": {},
     "mlp": {"hidden_layer_sizes": _one_of((8,), (16,), (32,), (16, 16)), "max_iter": _whole(150, 350)},
     "knn": {"n_neighbors": _whole(1, 14)},

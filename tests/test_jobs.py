@@ -42,6 +42,6 @@ def test_sweep_timeout_marks_trial_failed(spark, gold):
 def test_spec_from_logged_trial():
     assert Candidate.from_trial("logistic_regression", "none", "{'C': 0.5, 'max_depth': 3}").spec.params["C"] == 0.5
     assert Candidate.from_trial("knn", None, None).spec.kind == "knn"
-    assert Candidate.from_trial("lightgbm", "SMOTE", "{'num_leaves': 7}").spec.params["max_depth"] == 2
+    assert Candidate.from_trial("lightgbm", "SMOTE", "{'num_leaves': 7}").spec.params["max_leaves"] == 7
     assert Candidate.from_trial("xgboost", "none", "{'C': 1.0, 'max_depth': 7, 'learning_rate': 0.2}").spec.params | {"rounds": 100} == {
         "rounds": 100, "max_depth": 7, "rate": 0.2, "row_sample": 0.8}
