@@ -10,12 +10,14 @@ works on RDDs.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import RDD
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Rows of one partition. Fewer give more tasks, each with its overhead.
@@ -46,6 +48,15 @@ def matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
+def score_column(logits: Callable[[np.ndarray], np.ndarray], features: Column | str) -> Column:
+    """The result of ``logits`` for the rows of an array column."""
+
+    def score(x: pd.Series) -> pd.Series:
+        return pd.Series(logits(np.stack(x.to_numpy())) if len(x) else [], dtype="float64")
+
+    return F.pandas_udf(score, "double")(features)
+
+
 def pack_rows(rows: DataFrame, features: str = "features", label: str = "target", weight: str | None = None) -> Blocks:
     """Pack rows into blocks. Equal rows become one row with a count, so groups of
     copies take no room; partitions and their order depend on the rows alone,

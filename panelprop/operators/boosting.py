@@ -15,12 +15,11 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 import numpy as np
-import pandas as pd
 from pyspark import RDD, StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelprop.operators.blocks import Block, Blocks, pack_rows
+from panelprop.operators.blocks import Blocks, pack_rows
 from panelprop.operators.trees import Rules, Tree, bin_edges, grow, to_bins
 from panelprop.session import shared_root
 
@@ -115,16 +114,6 @@ class BoostedTrees:
     def logits(self, x: np.ndarray) -> np.ndarray:
         return self.start + sum((tree.values(x) for tree in self.trees), np.zeros(len(x)))
 
-    def logit(self, features: Column | str) -> Column:
-        """The log-odds of label 1 for an array column."""
-        model = self
-
-        @F.pandas_udf("double")
-        def score(x: pd.Series) -> pd.Series:
-            return pd.Series(model.logits(np.stack(x.to_numpy())) if len(x) else [], dtype="float64")
-
-        return score(features)
-
     def to_json(self) -> str:
         return json.dumps(asdict(self))
 

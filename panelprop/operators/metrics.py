@@ -131,23 +131,24 @@ def ranking_metrics(thresholds: DataFrame, group_cols: Sequence[str]) -> DataFra
     )
 
 
-def roc_curve(thresholds: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+def threshold_rates(thresholds: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """What the rule "score >= threshold" would give, for each distinct score."""
     return thresholds.select(
         *group_cols,
         F.col("s").alias("threshold"),
         F.try_divide(F.col("fp").cast("double"), F.col("N")).alias("fpr"),
         F.try_divide(F.col("tp").cast("double"), F.col("P")).alias("tpr"),
+        (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"),
+        (F.col("P") / (F.col("P") + F.col("N"))).alias("baseline"),
     )
 
 
+def roc_curve(thresholds: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    return threshold_rates(thresholds, group_cols).select(*group_cols, "threshold", "fpr", "tpr")
+
+
 def precision_recall_curve(thresholds: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    return thresholds.select(
-        *group_cols,
-        F.col("s").alias("threshold"),
-        (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"),
-        F.try_divide(F.col("tp").cast("double"), F.col("P")).alias("recall"),
-        (F.col("P") / (F.col("P") + F.col("N"))).alias("baseline"),
-    )
+    return threshold_rates(thresholds, group_cols).select(*group_cols, "threshold", "precision", F.col("tpr").alias("recall"), "baseline")
 
 
 def confusion_matrix(df: DataFrame, group_cols: Sequence[str], y="y", pred="pred") -> DataFrame:

@@ -1,8 +1,8 @@
 """Classifiers on a feature array column.
 
 ``fit_classifier`` fits what a spec names and returns a model whose ``score``
-adds the positive-class probability. Decision trees and boosted trees are the
-library's own, the others MLlib's. Rows are weighted when a weight column is
+adds the positive-class probability. Decision trees, boosted trees and networks
+are the library's own, the others MLlib's. Rows are weighted when a weight column is
 given.
 """
 
@@ -13,7 +13,6 @@ from dataclasses import dataclass, field
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     LogisticRegression,
-    MultilayerPerceptronClassifier,
     NaiveBayes,
     RandomForestClassifier,
 )
@@ -22,7 +21,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelprop.functions.random import with_row_ids
+from panelprop.operators.blocks import score_column
 from panelprop.operators.boosting import BoostedTrees, Boosting, fit_boosted_trees, fit_decision_tree
+from panelprop.operators.perceptron import Network, Perceptron, fit_networks
 from panelprop.session import shared_root
 
 SEED = 42
@@ -66,15 +67,12 @@ def gaussian_naive_bayes() -> ClassifierSpec:
     return ClassifierSpec("gaussian_nb", {})
 
 
-def multilayer_perceptron(hidden: tuple[int, ...] = (16,), max_iter: int = 200, solver: str = "gd", step: float = 0.1) -> ClassifierSpec:
-    """Feed-forward network with sigmoid hidden units and a softmax output.
+def multilayer_perceptron(hidden: tuple[int, ...] = (16,), max_iter: int = 200, **more) -> ClassifierSpec:
+    """Feed-forward network; ``more`` are further settings of ``perceptron.Network``."""
+    return ClassifierSpec("mlp", {"hidden": list(hidden), "max_iter": max_iter, **more})
 
-    Plain gradient descent is the default: on small, noisy tables L-BFGS
-    drives the unregularised network to saturated 0/1 outputs."""
-    return ClassifierSpec("mlp", {"hidden": list(hidden), "max_iter": max_iter, "solver": solver, "step": step})
 
-
-def _estimator(spec: ClassifierSpec, n_features: int, n_rows: float, weight_col: str | None, label: str, n_classes: int = 2):
+def _estimator(spec: ClassifierSpec, n_rows: float, weight_col: str | None, label: str):
     p = spec.params
     common = {"featuresCol": "_vec", "labelCol": label}
     w = {"weightCol": weight_col} if weight_col else {}
@@ -91,11 +89,6 @@ def _estimator(spec: ClassifierSpec, n_features: int, n_rows: float, weight_col:
         )
     if spec.kind == "gaussian_nb":
         return NaiveBayes(**common, **w, modelType="gaussian")
-    if spec.kind == "mlp":
-        return MultilayerPerceptronClassifier(
-            **common, layers=[n_features, *p.get("hidden", [16]), n_classes], maxIter=p.get("max_iter", 200), seed=SEED,
-            solver=p.get("solver", "gd"), stepSize=p.get("step", 0.03),
-        )
     raise ValueError(f"unknown classifier {spec.kind!r}")
 
 
@@ -116,21 +109,25 @@ class FittedClassifier:
         self.model.write().overwrite().save(path)
 
 
+#: What reads back the models that are the library's own.
+OWN_MODELS = {"decision_tree": BoostedTrees, "boosted_trees": BoostedTrees, "mlp": Perceptron}
+
+
 @dataclass
-class TreeClassifier:
-    """Boosted trees, or one tree whose leaves hold shares of label 1."""
+class OwnClassifier:
+    """Boosted trees, a network, or one tree whose leaves hold shares of label 1."""
 
     spec: ClassifierSpec
-    trees: BoostedTrees
+    model: BoostedTrees | Perceptron
 
     def score(self, df: DataFrame, features: str = "features", out: str = "probability") -> DataFrame:
         """Add the positive-class probability (and both probabilities as ``_proba``)."""
-        found = self.trees.logit(features)
+        found = score_column(self.model.logits, features)
         p = found if self.spec.kind == "decision_tree" else F.lit(1.0) / (F.lit(1.0) + F.exp(-found))
         return df.withColumn(out, p).withColumn("_proba", F.array(F.lit(1.0) - F.col(out), F.col(out)))
 
     def save(self, path: str) -> None:
-        SparkSession.getActiveSession().createDataFrame([(self.trees.to_json(),)], "trees string").write.mode("overwrite").parquet(path)
+        SparkSession.getActiveSession().createDataFrame([(self.model.to_json(),)], "model string").write.mode("overwrite").parquet(path)
 
 
 def knn(k: int = 5) -> ClassifierSpec:
@@ -173,7 +170,6 @@ def fit_classifier(
     features: str = "features",
     label: str = "target",
     weight_col: str | None = None,
-    n_classes: int = 2,
 ):
     """Fit on rows holding a feature array and a 0/1 (or 0..k-1) label."""
     if spec.kind == "knn":
@@ -181,13 +177,14 @@ def fit_classifier(
         keyed = with_row_ids(rows.select(F.col(features).alias("features"), F.col(label)), "_nid").checkpoint()
         return NeighbourClassifier(spec, keyed, label)
     if spec.kind == "boosted_trees":
-        return TreeClassifier(spec, fit_boosted_trees(rows, Boosting(**spec.params), features, label, weight_col))
+        return OwnClassifier(spec, fit_boosted_trees(rows, Boosting(**spec.params), features, label, weight_col))
     if spec.kind == "decision_tree":
-        return TreeClassifier(spec, BoostedTrees(0.0, [fit_decision_tree(rows, **spec.params, features=features, label=label, weight=weight_col)]))
-    first = rows.select(F.size(features).alias("d")).first()
-    n_features = int(first.d) if first else 0
+        return OwnClassifier(spec, BoostedTrees(0.0, [fit_decision_tree(rows, **spec.params, features=features, label=label, weight=weight_col)]))
+    if spec.kind == "mlp":
+        net = Network(**{**spec.params, "hidden": tuple(spec.params["hidden"])})
+        return OwnClassifier(spec, fit_networks(rows, [net], features, label, weight_col)[0])
     n_rows = rows.agg(F.sum(F.col(weight_col)) if weight_col else F.count(F.lit(1))).first()[0] or 1.0
-    est = _estimator(spec, n_features, float(n_rows), weight_col, label, n_classes)
+    est = _estimator(spec, float(n_rows), weight_col, label)
     prepared = rows.withColumn("_vec", array_to_vector(F.col(features))).withColumn(label, F.col(label).cast("double"))
     model = Pipeline(stages=[est]).fit(prepared)
     return FittedClassifier(spec, model)
@@ -196,8 +193,8 @@ def fit_classifier(
 def load_classifier(path: str, spec: ClassifierSpec, label: str = "target"):
     if spec.kind == "knn":
         return NeighbourClassifier(spec, SparkSession.getActiveSession().read.parquet(path), label)
-    if spec.kind in ("boosted_trees", "decision_tree"):
-        return TreeClassifier(spec, BoostedTrees.from_json(SparkSession.getActiveSession().read.parquet(path).first().trees))
+    if spec.kind in OWN_MODELS:
+        return OwnClassifier(spec, OWN_MODELS[spec.kind].from_json(SparkSession.getActiveSession().read.parquet(path).first().model))
     return FittedClassifier(spec, PipelineModel.load(path))
 
 

@@ -40,7 +40,10 @@ CLASSIFIERS: dict[str, tuple[Callable[..., mdl.ClassifierSpec], dict[str, str]]]
     "xgboost": (mdl.boosted_trees, {**_BOOSTING, "gamma": "min_gain", "colsample_bylevel": "level_column_sample"}),
     "lightgbm": (mdl.boosted_trees_leaf_budget, {**_BOOSTING, "num_leaves": "max_leaves", "boosting_type": "mode"}),
     "gaussian_nb": (mdl.gaussian_naive_bayes, {}),
-    "mlp": (mdl.multilayer_perceptron, {"hidden_layer_sizes": "hidden", "max_iter": "max_iter"}),
+    "mlp": (mdl.multilayer_perceptron, {
+        "hidden_layer_sizes": "hidden", "max_iter": "max_iter", "activation": "activation", "solver": "solver", "alpha": "alpha",
+        "learning_rate": "schedule", "power_t": "power", "tol": "tol", "momentum": "momentum",
+    }),
     "knn": (mdl.knn, {"n_neighbors": "k"}),
 }
 #: Classifiers whose classes can be weighted by ``class_weight``.
@@ -155,7 +158,12 @@ SEARCH_SPACE: dict[str, dict[str, Draw]] = {
     "xgboost": {**_BOOSTING_SPACE, "gamma": _by_magnitude(0.0001, 5), "colsample_bylevel": _even(0.5, 1.0)},
     "lightgbm": {**_BOOSTING_SPACE, "num_leaves": _whole(2, 120), "boosting_type": _one_of("gbdt", "dart", "goss")},
     "gaussian_nb": {},
-    "mlp": {"hidden_layer_sizes": _one_of((8,), (16,), (32,), (16, 16)), "max_iter": _whole(150, 350)},
+    "mlp": {
+        "hidden_layer_sizes": _one_of((8,), (16,), (32,), (16, 16)), "max_iter": _whole(150, 350),
+        "activation": _one_of("identity", "logistic", "tanh", "relu", "relu"), "solver": _one_of("lbfgs", "sgd", "adam", "adam", "adam"),
+        "alpha": _even(0.0001, 0.01), "learning_rate": _one_of("constant", "invscaling", "adaptive"), "power_t": _even(0.1, 0.9),
+        "tol": _even(0.0001, 0.01), "momentum": _even(0.8, 1.0),
+    },
     "knn": {"n_neighbors": _whole(1, 14)},
 }
 SAMPLER_SPACE: dict[str, dict[str, Draw]] = {

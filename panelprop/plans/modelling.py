@@ -110,13 +110,14 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_matrix(spark, data_dir)[0].select(s.CLIENT_KEY, s.PERIOD_COL, "set_type", s.LABEL, "features")
 
 
-def _fit_rows(matrix: DataFrame) -> DataFrame:
+def fit_rows(matrix: DataFrame) -> DataFrame:
+    """The rows that models are fitted on: train rows with a known outcome."""
     return matrix.where((F.col("set_type") == "train") & F.col(s.LABEL).isin(0, 1))
 
 
 def fit_and_score_test(spark: SparkSession, data_dir: str, spec: mdl.ClassifierSpec) -> DataFrame:
     matrix, _ = training_matrix(spark, data_dir)
-    model = mdl.fit_classifier(spec, _fit_rows(matrix))
+    model = mdl.fit_classifier(spec, fit_rows(matrix))
     test = matrix.where(F.col("set_type") == "test")
     return model.score(test).select(s.CLIENT_KEY, s.PERIOD_COL, s.LABEL, "probability")
 
@@ -234,7 +235,7 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and validation ROC AUC per fold as the training rows grow through
     nested random subsets of 20% to 100%."""
     matrix, _ = training_matrix(spark, data_dir)
-    rows = _fit_rows(matrix)
+    rows = fit_rows(matrix)
     shared_root(spark)
     folded = (
         stratified_folds(rows, s.LABEL, 2, s.SEED)
@@ -319,7 +320,7 @@ def linear_attributions(rows: DataFrame, coefficients: list[float]) -> DataFrame
 def _lr_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attributions of all train rows, also those without a 0/1 label, which the model is not fitted on."""
     matrix = training_matrix(spark, data_dir)[0]
-    model = mdl.fit_classifier(mdl.logistic_regression(), _fit_rows(matrix))
+    model = mdl.fit_classifier(mdl.logistic_regression(), fit_rows(matrix))
     return linear_attributions(matrix.where(F.col("set_type") == "train"), list(model.model.stages[-1].coefficients.toArray()))
 
 
@@ -393,7 +394,7 @@ def permutation_shapley_values(spark: SparkSession, data_dir: str, n_permutation
     from panelprop.operators.attribution import sampled_shapley
 
     matrix, _ = training_matrix(spark, data_dir)
-    rows = with_copy_index(_fit_rows(matrix).select(s.CLIENT_KEY, s.PERIOD_COL, "features", s.LABEL), "_row_key").checkpoint(eager=True)
+    rows = with_copy_index(fit_rows(matrix).select(s.CLIENT_KEY, s.PERIOD_COL, "features", s.LABEL), "_row_key").checkpoint(eager=True)
     model = mdl.fit_classifier(mdl.boosted_trees(), rows)
     d = rows.select(F.size("features")).first()[0]
     means = rows.agg(*[F.avg(F.col("features")[j]).alias(f"m{j}") for j in range(d)]).first()

@@ -13,8 +13,9 @@ from panelprop.operators import household as hh
 from panelprop.operators import metrics as m
 from panelprop.operators import models as mdl
 from panelprop.operators.preprocess import fit_feature_matrix
+from panelprop.session import run_folder
 from panelprop.sources.batches import BronzeTable, batch_order, period_guard
-from panelprop.sources.tables import read_table
+from panelprop.sources.tables import overwrite_table, read_table
 
 SURVEY_KEYS = ["Id", "idhogar", "time_period"]
 TRAIN_WAVES = [1, 2, 3, 4, 5, 6]
@@ -187,7 +188,7 @@ def poverty_classifier(households: DataFrame, train_waves=TRAIN_WAVES, test_wave
     train = labelled.where(F.col("time_period").isin(list(train_waves)))
     test = labelled.where(F.col("time_period").isin(list(test_waves)))
     prep = fit_feature_matrix(train, feature_cols, [])
-    model = mdl.fit_classifier(mdl.logistic_regression(C=1.0), prep.transform(train), label="_label", n_classes=len(LEVEL_ORDER))
+    model = mdl.fit_classifier(mdl.logistic_regression(C=1.0), prep.transform(train), label="_label")
     scored = model.score(prep.transform(test))
     probs = [F.coalesce(F.col("_proba")[i], F.lit(0.0)).alias(f"p_{name.replace(' ', '_')}") for i, name in enumerate(LEVEL_ORDER)]
     best = F.array_position(F.col("_proba"), F.array_max("_proba")).cast("int") - 1
@@ -195,16 +196,36 @@ def poverty_classifier(households: DataFrame, train_waves=TRAIN_WAVES, test_wave
     return scored.select("idhogar", "time_period", "poverty_level", *probs, F.element_at(names, best + 1).alias("predicted_level"))
 
 
+def household_poverty_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class probabilities of every labelled household of the test waves, from
+    the latest load of each person."""
+    households = household_features(current_persons(read_table(spark, data_dir, "survey_responses")))
+    return poverty_classifier(overwrite_table(households, run_folder(spark, "households")))
+
+
+def _level_thresholds(scored: DataFrame) -> DataFrame:
+    """The threshold table of each level against the others."""
+    levels = [F.struct(F.lit(x).alias("level"), (F.col("poverty_level") == x).cast("int").alias("y"), F.col(f"p_{x.replace(' ', '_')}").alias("s")) for x in LEVEL_ORDER]
+    return m.threshold_table(scored.select(F.explode(F.array(*levels)).alias("l")).select("l.*"), ["level"])
+
+
+def level_curves(scored: DataFrame) -> DataFrame:
+    """ROC and precision-recall curves of each poverty level against the others,
+    a row for each threshold, with the areas under them. What needs positives, or
+    negatives, is NULL without them."""
+    thresholds = _level_thresholds(scored)
+    areas = m.ranking_metrics(thresholds, ["level"]).select("level", "roc_auc", F.when(F.col("positives") > 0, F.col("auprc")).alias("average_precision"))
+    return m.threshold_rates(thresholds, ["level"]).join(F.broadcast(areas), "level")  # four levels
+
+
+def poverty_level_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the household classifier tells each level from the others."""
+    return level_curves(overwrite_table(household_poverty_classifier(spark, data_dir), run_folder(spark, "poverty_scores")))
+
+
 def macro_roc_auc(scored: DataFrame) -> float | None:
     """Mean one-vs-rest ROC AUC over the four levels."""
-    parts = None
-    for name in LEVEL_ORDER:
-        col = f"p_{name.replace(' ', '_')}"
-        part = scored.select(
-            F.lit(name).alias("level"), (F.col("poverty_level") == name).cast("int").alias("y"), F.col(col).alias("s")
-        )
-        parts = part if parts is None else parts.unionByName(part)
-    aucs = m.ranking_metrics(m.threshold_table(parts, ["level"]), ["level"]).collect()
+    aucs = m.ranking_metrics(_level_thresholds(scored), ["level"]).collect()
     vals = [r.roc_auc for r in aucs if r.roc_auc is not None]
     return sum(vals) / len(vals) if vals else None
 

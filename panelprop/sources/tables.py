@@ -8,6 +8,7 @@ readers prune partitions.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,3 +52,26 @@ def create_layer_namespaces(spark: SparkSession, env: str, location_root: str |
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`{location}")
         names.append(name)
     return names
+
+
+@dataclass(frozen=True)
+class PartitionedTable:
+    """A catalog table clustered by one column. Rows are written a partition at a
+    time: those of other values of the column stay as they are."""
+
+    spark: SparkSession
+    name: str
+    path: str
+    by: str
+
+    def replace(self, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of all rows with their values of the column."""
+        rows = rows.select(*[c for c in rows.columns if c != self.by], self.by)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(self.by).parquet(self.path)
+        if not self.spark.catalog.tableExists(self.name):
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+            self.spark.sql(f"CREATE TABLE {self.name} ({columns}) USING parquet PARTITIONED BY (`{self.by}`) LOCATION '{self.path}'")
+        self.spark.catalog.recoverPartitions(self.name)  # the catalog keeps a list of them
+
+    def read(self) -> DataFrame:
+        return self.spark.table(self.name)

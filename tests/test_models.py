@@ -24,7 +24,7 @@ def _arrays(df):
 
 def test_gaussian_naive_bayes_closed_form(matrix):
     m, _ = matrix
-    rows = M._fit_rows(m)
+    rows = M.fit_rows(m)
     got = mdl.fit_classifier(mdl.gaussian_naive_bayes(), rows).score(m.where("set_type = 'test'")).select("features", "probability").toPandas()
     X, y = _arrays(rows)
     eps = 1e-9 * X.var(axis=0).max()
@@ -54,7 +54,7 @@ def _newton_logistic(X, y, C):
 
 def test_logistic_regression_reaches_the_unique_optimum(matrix):
     m, _ = matrix
-    rows = M._fit_rows(m)
+    rows = M.fit_rows(m)
     fitted = mdl.fit_classifier(mdl.logistic_regression(C=1.0), rows)
     X, y = _arrays(rows)
     w = _newton_logistic(X, y, 1.0)
@@ -66,7 +66,7 @@ def test_logistic_regression_reaches_the_unique_optimum(matrix):
 
 def test_linear_attributions_add_up(matrix):
     m, _ = matrix
-    rows = M._fit_rows(m)
+    rows = M.fit_rows(m)
     fitted = mdl.fit_classifier(mdl.logistic_regression(), rows)
     lr = fitted.model.stages[-1]
     coef = list(lr.coefficients.toArray())
@@ -80,7 +80,7 @@ def test_linear_attributions_add_up(matrix):
 
 def test_tree_has_few_leaves_and_forest_is_deterministic(matrix):
     m, _ = matrix
-    rows = M._fit_rows(m)
+    rows = M.fit_rows(m)
     test = m.where("set_type = 'test'")
     tree = mdl.fit_classifier(mdl.decision_tree(), rows).score(test)
     assert tree.select("probability").distinct().count() <= 8
@@ -94,8 +94,8 @@ def test_sampled_shapley_adds_up_to_output_change(spark, matrix):
     from panelprop.operators.attribution import sampled_shapley
 
     m, _ = matrix
-    rows = M._fit_rows(m).limit(40).withColumn("_rid", F.monotonically_increasing_id()).cache()
-    model = mdl.fit_classifier(mdl.boosted_trees(rounds=10), M._fit_rows(m))
+    rows = M.fit_rows(m).limit(40).withColumn("_rid", F.monotonically_increasing_id()).cache()
+    model = mdl.fit_classifier(mdl.boosted_trees(rounds=10), M.fit_rows(m))
     d = rows.select(F.size("features")).first()[0]
     background = [0.0] * d
     vals = sampled_shapley(model, rows, "_rid", background, n_permutations=3, seed=1)
