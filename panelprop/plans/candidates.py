@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import ast
 import random
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -20,6 +20,7 @@ from panelprop.operators import models as mdl
 from panelprop.operators import oversampling as ov
 from panelprop.operators.preprocess import FeatureMatrixModel, fit_feature_matrix, numeric_columns
 from panelprop.operators.sampling import random_undersample
+from panelprop.operators.search import FIRST_TRIALS, Between, OneOf, Space, propose
 from panelprop.plans import settings as s
 from panelprop.session import shared_root
 
@@ -118,73 +119,71 @@ class Candidate:
         return prep, self.fit(prep.transform(gold).select("features", s.LABEL), seed)
 
 
-# -- random search -----------------------------------------------------------------
+# -- search ------------------------------------------------------------------------
 
-Draw = Callable[[random.Random], object]
-
-
-def _one_of(*values) -> Draw:
-    return lambda rng: rng.choice(values)
-
-
-def _whole(low: int, high: int) -> Draw:
-    return lambda rng: rng.randint(low, high)
-
-
-def _even(low: float, high: float) -> Draw:
-    return lambda rng: round(rng.uniform(low, high), 4)
-
-
-def _by_magnitude(low: float, high: float) -> Draw:
-    """Each order of magnitude is as likely as the next."""
-    return lambda rng: round(low * (high / low) ** rng.random(), 6)
-
-
-_BOOSTING_SPACE: dict[str, Draw] = {
-    "n_estimators": lambda rng: rng.randrange(100, 2001, 100), "max_depth": _whole(1, 10), "learning_rate": _by_magnitude(0.0001, 0.5),
-    "subsample": _even(0.5, 1.0), "colsample_bytree": _even(0.5, 1.0), "min_child_weight": _by_magnitude(1, 100),
-    "reg_alpha": _by_magnitude(0.0001, 1), "reg_lambda": _by_magnitude(1, 4),
+_BOOSTING_SPACE: Space = {
+    "n_estimators": Between(100, 2000, 100), "max_depth": Between(1, 10, 1), "learning_rate": Between(0.0001, 0.5, by_magnitude=True),
+    "subsample": Between(0.5, 1.0), "colsample_bytree": Between(0.5, 1.0), "min_child_weight": Between(1, 100, by_magnitude=True),
+    "reg_alpha": Between(0.0001, 1, by_magnitude=True), "reg_lambda": Between(1, 4, by_magnitude=True),
 }
 #: What the search draws for each classifier and each sampler.
-SEARCH_SPACE: dict[str, dict[str, Draw]] = {
-    "logistic_regression": {"C": _even(0.1, 2.0), "class_weight": _one_of("balanced", None)},
+SEARCH_SPACE: dict[str, Space] = {
+    "logistic_regression": {"C": Between(0.1, 2.0), "class_weight": OneOf(("balanced", None))},
     "decision_tree": {
-        "max_depth": _whole(1, 30), "criterion": _one_of("gini", "entropy"), "min_samples_split": _one_of(2, 5, 10, 50, 100, 300, 500, 1000),
+        "max_depth": Between(1, 30, 1), "criterion": OneOf(("gini", "entropy")), "min_samples_split": OneOf((2, 5, 10, 50, 100, 300, 500, 1000)),
     },
     "random_forest": {
-        "n_estimators": lambda rng: round(10 * 120 ** rng.random()), "max_depth": _one_of(2, 3, 4, 30),
-        "max_features": _one_of("sqrt", "log2", "all"), "criterion": _one_of("gini", "entropy"), "class_weight": _one_of("balanced", None),
+        "n_estimators": Between(10, 1200, 1, by_magnitude=True), "max_depth": OneOf((2, 3, 4, 30)),
+        "max_features": OneOf(("sqrt", "log2", "all")), "criterion": OneOf(("gini", "entropy")), "class_weight": OneOf(("balanced", None)),
     },
-    "xgboost": {**_BOOSTING_SPACE, "gamma": _by_magnitude(0.0001, 5), "colsample_bylevel": _even(0.5, 1.0)},
-    "lightgbm": {**_BOOSTING_SPACE, "num_leaves": _whole(2, 120), "boosting_type": _one_of("gbdt", "dart", "goss")},
+    "xgboost": {**_BOOSTING_SPACE, "gamma": Between(0.0001, 5, by_magnitude=True), "colsample_bylevel": Between(0.5, 1.0)},
+    "lightgbm": {**_BOOSTING_SPACE, "num_leaves": Between(2, 120, 1), "boosting_type": OneOf(("gbdt", "dart", "goss"))},
     "gaussian_nb": {},
     "mlp": {
-        "hidden_layer_sizes": _one_of((8,), (16,), (32,), (16, 16)), "max_iter": _whole(150, 350),
-        "activation": _one_of("identity", "logistic", "tanh", "relu", "relu"), "solver": _one_of("lbfgs", "sgd", "adam", "adam", "adam"),
-        "alpha": _even(0.0001, 0.01), "learning_rate": _one_of("constant", "invscaling", "adaptive"), "power_t": _even(0.1, 0.9),
-        "tol": _even(0.0001, 0.01), "momentum": _even(0.8, 1.0),
+        "hidden_layer_sizes": OneOf(((8,), (16,), (32,), (16, 16))), "max_iter": Between(150, 350, 1),
+        "activation": OneOf(("identity", "logistic", "tanh", "relu", "relu")), "solver": OneOf(("lbfgs", "sgd", "adam", "adam", "adam")),
+        "alpha": Between(0.0001, 0.01), "learning_rate": OneOf(("constant", "invscaling", "adaptive")), "power_t": Between(0.1, 0.9),
+        "tol": Between(0.0001, 0.01), "momentum": Between(0.8, 1.0),
     },
-    "knn": {"n_neighbors": _whole(1, 14)},
+    "knn": {"n_neighbors": Between(1, 14, 1)},
 }
-SAMPLER_SPACE: dict[str, dict[str, Draw]] = {
+SAMPLER_SPACE: dict[str, Space] = {
     "none": {},
-    "SMOTE": {"k_neighbors": _whole(1, 10)},
-    "BorderlineSMOTE": {"k_neighbors": _whole(1, 10), "m_neighbors": _whole(1, 10)},
-    "ADASYN": {"n_neighbors": _whole(1, 10)},
+    "SMOTE": {"k_neighbors": Between(1, 10, 1)},
+    "BorderlineSMOTE": {"k_neighbors": Between(1, 10, 1), "m_neighbors": Between(1, 10, 1)},
+    "ADASYN": {"n_neighbors": Between(1, 10, 1)},
 }
+KINDS: Space = {"classifier": OneOf(tuple(SEARCH_SPACE)), "sampler": OneOf(tuple(SAMPLER_SPACE))}
+
+
+def _filled(kinds: Mapping[str, object], draw: Callable[[Space, str, object], dict], pinned: Mapping[str, object]) -> Candidate:
+    """A candidate of the given kinds; ``draw`` finds the parameters of each."""
+    parts = [draw(space[kinds[name]], name, kinds[name]) for name, space in (("classifier", SEARCH_SPACE), ("sampler", SAMPLER_SPACE))]
+    return Candidate(kinds["classifier"], kinds["sampler"], *({k: pinned.get(k, v) for k, v in part.items()} for part in parts))
 
 
 def draw_candidates(n: int, seed: int = s.SEED, pinned: Mapping[str, object] | None = None) -> list[Candidate]:
     """``n`` random candidates. ``pinned`` fixes parameters by name, for every
     classifier or sampler that has them."""
-    rng, pinned = random.Random(seed), pinned or {}
+    rng = random.Random(seed)
+    some = lambda space, *_: {name: choose(rng) for name, choose in space.items()}
+    return [_filled(some(KINDS), some, pinned or {}) for _ in range(n)]
+
+
+def propose_candidates(
+    n: int, tried: Sequence[tuple[Candidate, float]], seed: int = s.SEED, pinned: Mapping[str, object] | None = None
+) -> list[Candidate]:
+    """The next ``n`` candidates, given the losses of those tried. The choice of
+    classifier and sampler is learned from all, their parameters from trials with the same."""
+    if len(tried) < FIRST_TRIALS:
+        return draw_candidates(n, seed + len(tried), pinned)
+    rng, out = random.Random(f"{seed} {len(tried)}"), []
 
-    def draw(space: Mapping[str, Draw]) -> dict:
-        drawn = {name: choose(rng) for name, choose in space.items()}
-        return drawn | {name: pinned[name] for name in drawn if name in pinned}
+    def learned(_, name: str, kind: object) -> dict:
+        own = [(c.params if name == "classifier" else c.sampler_params, loss) for c, loss in tried if getattr(c, name) == kind]
+        return propose((SEARCH_SPACE if name == "classifier" else SAMPLER_SPACE)[kind], own, rng)
 
-    out = []
     for _ in range(n):
-        classifier, sampler = rng.choice(list(SEARCH_SPACE)), rng.choice(list(SAMPLER_SPACE))
-        out.append(Candidate(classifier, sampler, draw(SEARCH_SPACE[classifier]), draw(SAMPLER_SPACE[sampler])))
+        kinds = propose(KINDS, [({"classifier": c.classifier, "sampler": c.sampler}, loss) for c, loss in tried], rng)
+        out.append(_filled(kinds, learned, pinned or {}))
     return out

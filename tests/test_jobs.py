@@ -19,7 +19,7 @@ def gold(spark):
 
 
 def test_sweep_logs_trials_and_fold_metrics(spark, gold):
-    trials, metrics = jobs.run_sweep(spark, gold, n_trials=2, seed=11, pinned=jobs.FEW_TREES)
+    trials, metrics = jobs.run_sweep(spark, gold, n_trials=2, seed=11, pinned={"n_estimators": 10, "max_depth": 4})
     t = trials.collect()
     assert len(t) == 3 and sum(r.parent_run_id is None for r in t) == 1
     children = [r for r in t if r.parent_run_id is not None]
