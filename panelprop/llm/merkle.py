@@ -46,14 +46,14 @@ def _numbered(nodes: DataFrame, order: Sequence[Column]) -> DataFrame:
     keys = [F.col("grp"), *order, F.col("node"), F.col("_row")]  # equal rows are told apart, so many of them still spread
     ranged = nodes.withColumn("_row", F.monotonically_increasing_id()).repartitionByRange(*keys).sortWithinPartitions(*keys).drop("_row")
     placed = ranged.withColumn("_id", F.monotonically_increasing_id()).checkpoint()
-    part = F.shiftright("_id", 33)  # an id is the place in the partition plus 2^33 times its number
-    parts = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
-    parts = parts.select("_part", F.coalesce(before, F.lit(0)).alias("_before"))  # one row for each partition
-    placed = placed.withColumn("_part", part).join(F.broadcast(parts), "_part")
-    placed = placed.withColumn("_place", F.col("_before") + F.col("_id").bitwiseAND((1 << 33) - 1)).drop("_part", "_before", "_id")
-    groups = placed.groupBy("grp").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("of"))
-    return placed.join(groups, "grp").withColumn("at", F.col("_place") - F.col("_first")).drop("_place", "_first")
+    # An id is the place in the partition plus 2^33 times its number. A large group lies in many
+    # partitions, so joining by both spreads it.
+    placed = placed.withColumn("_part", F.shiftright("_id", 33))
+    runs = placed.groupBy("_part", "grp").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    group = Window.partitionBy("grp")  # a row for each partition that holds some of it
+    before = F.sum("_n").over(group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    runs = runs.select("_part", "grp", (F.coalesce(before, F.lit(0)) - F.col("_first")).alias("_shift"), F.sum("_n").over(group).alias("of"))
+    return placed.join(runs, ["_part", "grp"]).withColumn("at", F.col("_id") + F.col("_shift")).drop("_part", "_id", "_shift")
 
 
 def _parents(level: Column) -> Column:
