@@ -22,8 +22,8 @@ def docs(spark):
 def test_bpe_equals_the_tokenizer_and_decodes_to_the_text(spark, docs):
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     bpe = byte_bpe.encoding(ranks)
-    for chunk in (1 << 16, 500):  # whole, and in many chunks
-        rows = byte_bpe.decode(byte_bpe.encode(docs, ranks, chunk_chars=chunk), ranks).collect()
+    for chunk, overlap in ((1 << 16, 1 << 10), (500, 60), (37, 12)):  # whole, and in many chunks
+        rows = byte_bpe.decode(byte_bpe.encode(docs, ranks, chunk_chars=chunk, overlap_chars=overlap), ranks).collect()
         assert Counter((r.doc_id, r.text, r.score) for r in rows) == Counter((i, t, c) for i, t, _, c in odd_rows())
         for r in rows:
             ids = bpe.encode_ordinary(r.text or "")
@@ -32,10 +32,23 @@ def test_bpe_equals_the_tokenizer_and_decodes_to_the_text(spark, docs):
     assert byte_bpe.encode(docs.limit(0), ranks).count() == 0
 
 
-def test_cuts_never_split_a_pre_token():
-    text = "one  two\n\nthree it's\n four" * 50
-    assert "".join(byte_bpe.cut(text, 7)) == text and len(byte_bpe.cut(text, 7)) > 20
-    assert byte_bpe.cut("x" * 100, 7) == ["x" * 100]
+def test_long_runs_are_encoded_and_texts_without_spaces_are_split(spark):
+    # Made up: pages that are one run of a million equal characters, and prose without a space.
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    unsplit = byte_bpe.encoding(ranks, r"(?s).+")
+    packed = lambda *parts: b"".join(i.to_bytes(4, "little") for p in parts for i in unsplit.encode_ordinary(p))
+    many = 1_000_000
+    want = {
+        " " * many: packed(" " * many), "x" + "\n" * many + "y": packed("x", "\n" * (many - 1), "\n", "y"), "a" * many: packed("a" * many),
+        "x  " + " " * many + "y!": packed("x", " " * (many + 1), " y", "!"),
+    }
+    rows = byte_bpe.decode(byte_bpe.encode(spark.createDataFrame([(t,) for t in want], "text string"), ranks), ranks).collect()
+    assert len(rows) == 4
+    for r in rows:
+        assert bytes(r.decoded) == r.text.encode() and bytes(r.ids) == want[r.text]
+    dense = "".join(f"word{i},don't''sTop{i}漢字。" for i in range(3000))
+    pieces = byte_bpe.split_long(spark.createDataFrame([("k", dense)], "key string, text string"), "key", "text", 1000, 50).orderBy("_piece").collect()
+    assert "".join(p.text for p in pieces) == dense and len(pieces) == -(-len(dense) // 1000)
 
 
 def test_token_counts_equal_the_unigram_tokenizer(spark, docs):
