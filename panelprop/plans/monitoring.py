@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -9,9 +11,11 @@ from pyspark.sql.types import NumericType
 from panelprop.functions.text import clean_category, trim_spaces
 from panelprop.operators import metrics as m
 from panelprop.operators.household import poverty_label
+from panelprop.operators.periods import Calendar
 from panelprop.operators.ranking import join_on_keys, prefix_sums
 from panelprop.plans import gold
-from panelprop.plans.settings import CLIENT_KEY, PERIOD_COL
+from panelprop.plans.settings import CLIENT_KEY, DEFAULT_CALENDAR, PERIOD_COL
+from panelprop.plans.silver import enrichment_silver, members_silver
 from panelprop.session import run_folder
 from panelprop.sources.tables import overwrite_table, read_table
 
@@ -95,6 +99,29 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return stability_index(train, serving, [c for c in serving.columns if c not in (CLIENT_KEY, PERIOD_COL)])
 
 
+def feature_drift_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model feature has shifted from each half-year to the next.
+
+    All periods of the calendar are built as one table without labels, so rare
+    levels are the same in all of them."""
+    dates = DEFAULT_CALENDAR.all_periods
+    calendar = Calendar.of(train=dates[:-1], test=dates[-1:])
+    built = gold.gold_table(
+        members_silver(read_table(spark, data_dir, "member_snapshots"), calendar),
+        enrichment_silver(read_table(spark, data_dir, "enrichment_snapshots"), calendar),
+    )
+    rows = overwrite_table(built, run_folder(spark, "feature_drift_by_period"), [PERIOD_COL])
+    features = [c for c in built.columns if c not in (CLIENT_KEY, PERIOD_COL)]
+    names = spark.createDataFrame([(c,) for c in features], "feature string")
+    found = []
+    for before, now in zip(dates, dates[1:]):
+        one = lambda day: rows.where(F.col(PERIOD_COL).cast("string") == day.isoformat())
+        index = names.join(stability_index(one(before), one(now), features), "feature", "left")
+        period = [F.lit(before.isoformat()).alias("previous_period"), F.lit(now.isoformat()).alias(PERIOD_COL)]
+        found.append(index.select(*period, "feature", F.coalesce("bins", F.lit(0)).alias("bins"), "psi"))
+    return reduce(DataFrame.unionByName, found)
+
+
 def member_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's stretches of equal segment and type, with validity dates."""
     state = F.struct("LOAD_TS", clean_category("SEGMENT").alias("segment"), F.col("EMBRTYP").alias("embrtyp"))
