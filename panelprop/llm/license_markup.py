@@ -16,34 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from panelprop.llm.frames import add_columns
+from panelprop.llm.license_templates import LICENSES, SHORT_NOTICES
 from panelprop.llm.words import ALPHANUMERIC, find_words
 
 #: Phrases that name a license, wherever they stand.
 PHRASES = (("gnu general public license", "gpl"), ("apache license", "apache"), ("cc by", "cc-by"), ("mit license", "mit"))
 
-#: Notices that put a text under a license.
-TEMPLATES = (
-    ("licensed under the apache license <<optional>> version <<end>> 2 0", "apache-2.0"),
-    ("licensed under the gnu general public license <<optional>> version <<end>> 2", "gpl-2.0"),
-    ("licensed under the gnu general public license <<optional>> version <<end>> 3", "gpl-3.0"),
-    ("released under the <<optional>> terms of the <<end>> mit license", "mit-notice"),
-    ("licensed under the <<optional>> terms of the <<end>> mit license", "mit-notice"),
-    ("licensed under <<optional>> a <<end>> <<optional>> creative commons <<end>> cc by 4 0", "cc-by-4.0"),
-    ("licensed under <<optional>> a <<end>> <<optional>> creative commons <<end>> cc by sa 4 0", "cc-by-sa-4.0"),
-    ("licensed under <<optional>> a <<end>> <<optional>> creative commons <<end>> cc by nc 4 0", "cc-by-nc-4.0"),
-    (
-        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files "
-        "the software to deal in the software without restriction",
-        "mit-text",
-    ),
-    (
-        "redistribution and use in source and binary forms with or without modification are permitted "
-        "<<optional>> subject to the limitations in the disclaimer below <<end>> provided that the following conditions are met",
-        "bsd",
-    ),
-    ("copyright <<optional>> c <<end>> <<any 8>> all rights reserved", "copyright-notice"),
-    ("all rights reserved", "all-rights-reserved"),
-)
+#: Wording that puts a text under a license.
+TEMPLATES = LICENSES + SHORT_NOTICES
 
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 
