@@ -69,9 +69,10 @@ def _best_stretch(same: np.ndarray) -> tuple[int, int]:
     return int(np.argmin(score[: end + 1])), end
 
 
-def overlaps(words: Words, index: Index, seeds: tuple[str, ...] = SEEDS) -> dict[tuple[int, int], tuple[np.ndarray, int]]:
+def overlaps(words: Words, index: Index, seeds: tuple[str, ...] = SEEDS) -> dict[tuple[int, int], tuple[np.ndarray, int, int]]:
     """For each (text, item) with a seed in common: which words of the item the
-    text matches, and the first word of the text that does."""
+    text matches, the first word of the text that does, and how many words
+    match in the best single stretch."""
     here, there = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for k, seed in enumerate(seeds):
         keys, at = seed_hashes(words, seed, k)
@@ -82,15 +83,15 @@ def overlaps(words: Words, index: Index, seeds: tuple[str, ...] = SEEDS) -> dict
         there.append(index.places[np.repeat(high - np.cumsum(many), many) + np.arange(many.sum())])
     here, there = np.concatenate(here), np.concatenate(there)
     text, item = (np.searchsorted(first, x, "right") - 1 for first, x in ((words.first, here), (index.first, there)))
-    found: dict[tuple[int, int], tuple[np.ndarray, int]] = {}
+    found: dict[tuple[int, int], tuple[np.ndarray, int, int]] = {}
     for t, i, shift in np.unique(np.stack([text, item, here - there], axis=1), axis=0).tolist():
         head, tail = int(index.first[i]), int(index.first[i + 1])
         begin, end = max(head, int(words.first[t]) - shift), min(tail, int(words.first[t + 1]) - shift)
         same = words.hashes[begin + shift : end + shift] == index.words[begin:end]
         a, b = _best_stretch(same)
-        matched, start = found.get((t, i), (np.zeros(tail - head, bool), len(words.hashes)))
+        matched, start, most = found.get((t, i), (np.zeros(tail - head, bool), len(words.hashes), 0))
         matched[begin + a - head : begin + b - head] |= same[a:b]
-        found[t, i] = matched, min(start, begin + a + shift - int(words.first[t]))
+        found[t, i] = matched, min(start, begin + a + shift - int(words.first[t])), max(most, int(same[a:b].sum()))
     return found
 
 
@@ -110,12 +111,15 @@ def _blocks(benchmark: DataFrame, text: str, item: str, size: int) -> Iterator[t
 
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", min_words: int = 8, min_percent: int = 50,
-    seeds: tuple[str, ...] = SEEDS, block_bytes: int = BLOCK_BYTES,
+    min_stretch: int = 40, seeds: tuple[str, ...] = SEEDS, block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Append ``leaks`` to each document: the items it holds, with how much of them.
 
     An item counts as held if at least ``min_words`` of its words and
-    ``min_percent`` of them all are matched in stretches where matches prevail.
+    ``min_percent`` of them all are matched in stretches where matches prevail,
+    or if ``min_stretch`` words are matched in one such stretch, however long
+    the item is. Items of fewer than ``min_words`` words count if they are
+    matched whole; those of fewer than five are not looked for.
     Each entry has the item's id, the number of matched words and the text's
     first matching word. Words are split at ASCII white space, A-Z lower-cased.
     Null or empty texts and items hold nothing. All rows are kept, repeated
@@ -131,8 +135,9 @@ def find_leaks(
 
         def compute(batch, ids=ids, index=index):
             leaks = [[] for _ in range(batch.num_rows)]
-            for (t, i), (matched, start) in overlaps(find_words(batch.column(text)), index, seeds).items():
-                if matched.sum() >= max(min_words, len(matched) * min_percent / 100):
+            for (t, i), (matched, start, most) in overlaps(find_words(batch.column(text)), index, seeds).items():
+                needed = max(min(min_words, len(matched)), len(matched) * min_percent / 100)
+                if matched.sum() >= needed or most >= min_stretch:
                     leaks[t].append({"item": ids[i], "matched": int(matched.sum()), "start": start})
             return [pa.array(leaks, entry)]
 
