@@ -17,17 +17,26 @@ from pyspark.sql.types import NumericType
 
 from panelprop.session import shared_root
 
-#: Leading bytes of a string that place it among others.
-_PREFIX_BYTES = 7
 
+def _value(df: DataFrame, name: str) -> Column:
+    """The column as a number or, of any other type, as text. Null comes first."""
+    if isinstance(df.schema[name].dataType, NumericType):
+        return F.coalesce(F.col(name).cast("double"), F.lit(float("-inf")))
+    return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
-def _number(df: DataFrame, name: str) -> Column:
-    """A number in the order of the column: strings by their first bytes. Null: -1."""
-    column = F.col(name)
-    if not isinstance(df.schema[name].dataType, NumericType):
-        prefix = F.rpad(F.substring(column.cast("binary"), 1, _PREFIX_BYTES), _PREFIX_BYTES, F.lit(b"\0"))
-        column = F.conv(F.hex(prefix), 16, 10)
-    return F.coalesce(column.cast("double"), F.lit(-1.0))
+
+def text_quantiles(df: DataFrame, value: Column, parts: int) -> list[str]:
+    """For k = 1 to parts - 1: the first text, in byte order, that with all before it
+    holds k of ``parts`` shares of the rows. Only distinct texts are sorted."""
+    counts = df.groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("n")).repartitionByRange("value")
+    counts = counts.withColumn("part", F.spark_partition_id()).checkpoint()  # keeps the partition numbers
+    before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    sums = counts.groupBy("part").agg(F.sum("n").alias("n"))  # one row for each partition
+    sums = sums.select("part", F.coalesce(before, F.lit(0)).alias("before"), F.sum("n").over(Window.partitionBy()).alias("total"))
+    running = F.col("before") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    placed = counts.join(F.broadcast(sums), "part").select("value", "total", running.alias("upto"))
+    found = placed.agg(*[F.min(F.when(F.col("upto") * parts >= F.col("total") * k, F.col("value"))) for k in range(1, parts)]).first()
+    return [v for v in found if v is not None]
 
 
 def hilbert_index(cells: Sequence[Column], bits: int) -> Column:
@@ -60,13 +69,15 @@ def hilbert_index(cells: Sequence[Column], bits: int) -> Column:
 
 def curve_position(df: DataFrame, dimensions: Sequence[str], bits: int = 4) -> Column:
     """The Hilbert index of each row over the quantiles of ``dimensions``."""
-    numbers = [_number(df, d) for d in dimensions]
-    shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    cuts = df.select(*[F.percentile_approx(x, shares).alias(f"c{i}") for i, x in enumerate(numbers)]).first()
-    cells = []
-    for x, cut in zip(numbers, cuts):
-        edges = sorted(set(cut or ()))  # repeated values share a cell
-        cells.append(sum((F.when(x > e, 1).otherwise(0) for e in edges), F.lit(0)))
+    parts, cells = 1 << bits, []
+    for name in dimensions:
+        value = _value(df, name)
+        if isinstance(df.schema[name].dataType, NumericType):
+            cuts = df.select(F.percentile_approx(value, [k / parts for k in range(1, parts)])).first()[0] or ()
+        else:
+            cuts = text_quantiles(df, value, parts)
+        # A frequent value holds several quantiles; the next one's cell lies as many further on.
+        cells.append(sum((F.when(value > cut, 1).otherwise(0) for cut in cuts), F.lit(0)))
     return hilbert_index(cells, bits)
 
 

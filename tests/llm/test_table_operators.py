@@ -28,6 +28,28 @@ def test_shards_are_equal_and_gapless(spark):
     assert hilbert.assign_shards(docs.limit(0), ["source"], 4).count() == 0
 
 
+def test_shards_can_be_told_by_texts_with_a_common_beginning(spark):
+    sources = [f"https://www.example.org/{x}" for x in "abcd"]
+    rows = [(s, i) for s in sources for i in range(100)] + [(None, 1)]
+    docs = spark.createDataFrame(rows, "source string, size int")
+    for dimensions, most in ((["source"], 2), (["source", "size"], 3)):
+        shards = Counter()
+        for r in hilbert.assign_shards(docs, dimensions, 8).select("shard", "source").where("source is not null").distinct().collect():
+            shards[r.shard] += 1
+        assert max(shards.values()) <= most and sum(shards.values()) <= 16
+    assert hilbert.text_quantiles(docs, F.coalesce("source", F.lit("")), 4) == sources[:3]
+
+
+def test_long_parts_and_short_items_are_leaks(spark):
+    # Made up: a long item of which a text holds 90 words, a part too small to count, and items of few words.
+    long, short = [f"exam{k}" for k in range(200)], "which five words are these"
+    items = spark.createDataFrame([(1, " ".join(long)), (2, short), (3, "four words only here")], "item_id long, text string")
+    texts = [prose(1, 50) + " " + " ".join(long[30:120]), prose(2, 50) + " " + short, prose(3, 50) + " " + " ".join(long[:30]), "which five words are those", prose(4, 90)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [(x["item"], x["matched"]) for x in r.leaks] for r in decontamination.find_leaks(docs, items).collect()}
+    assert got == {0: [(1, 90)], 1: [(2, 5)], 2: [], 3: [], 4: []}
+
+
 def test_leaks_are_found_with_exchanged_words_and_clean_texts_are_not(spark):
     items = [(i, " ".join(f"q{i}w{k}" for k in range(12 + i))) for i in range(10)] + [(50, None), (51, ""), (52, "two words")]
     rows, want = [], {}

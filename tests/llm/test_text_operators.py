@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from panelprop.llm import byte_bpe, license_markup, line_frequency, token_counts
+from panelprop.llm import byte_bpe, license_markup, license_templates, line_frequency, token_counts
 from tests.llm.texts import SCHEMA, odd_rows
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
@@ -142,6 +142,32 @@ def test_templates(spark, text, labels):
     assert [n.label for n in row.notices] == labels
 
 
+MIT = """Copyright (c) 2020 Some Person
+
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+GPL = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.
+
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the GNU General Public License for more details."""
+
+
+def test_whole_licenses_match_and_altered_ones_do_not(spark):
+    # Each template's own mandatory words make a text of it; every one of them matters.
+    made = {}
+    for markup, label in license_templates.LICENSES:
+        words = re.sub(r"<<optional>>.*?<<end>>", "", markup, flags=re.S)
+        made[label] = re.sub(r"<<any \d+>>", "some name", words).split()
+    texts = [(label, " ".join(words), True) for label, words in made.items()] + [("mit-text", MIT, True), ("gpl-3.0-notice", GPL, True)]
+    texts += [(label, " ".join([*words[:i], "changed", *words[i + 1 :]]), False) for label, words in made.items() for i in range(0, len(words), 9) if words[i] not in ("some", "name")]
+    texts += [("mit-text", MIT.replace("substantial", "small"), False), ("gpl-3.0-notice", GPL.replace("version 3", "version 2"), False)]
+    whole = {label for _, label in license_templates.LICENSES}
+    for r in license_markup.scan_licenses(spark.createDataFrame(texts, "label string, text string, matches boolean")).collect():
+        assert {n.label for n in r.notices} & whole == ({r.label} if r.matches else {"gpl-2.0-notice"} if "version 2 of" in r.text and r.label == "gpl-3.0-notice" else set()), r.text[:80]
+
+
 def test_digest_of_ids_is_of_little_endian_integers(spark):
     from panelprop.llm import queries
 
