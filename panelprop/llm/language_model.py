@@ -1,17 +1,22 @@
 """Log-probabilities of texts under a word-pair model learned from the same table.
 
-P(w | v) = (c(v w) + a(v) P(w)) / (c(v) + a(v)), with c the counts in training
-texts, P(w) the smoothed share of w among their words, and a(v) about as many
-as the different words that follow v. The log-probability of a text is a sum of
-terms for each word: all occurrences of a word, from training and scored texts
-alike, meet in one of many shards. A shard builds the trie of its pairs, looks its
-occurrences up in it, and returns a sum for each text. No task needs the whole
-model, which grows with the corpus.
-
-a(v) grows with c(v) for every word v. The counts of the most frequent words, a
-bounded number, are given to every shard, so that those that would fill a shard
-can be split by the word before. Of the other words a shard gets the counts of
-those that its words follow.
+For a pair that training texts hold, P(w | v) = (c(v w) + a P(w)) / (c(v) + a(v)),
+for any other a(v) P(w) / (c(v) + a(v)), with c the counts in training texts,
+P(w) the smoothed share of w among their words, a(v) about as many as the
+different words that follow v, and a the least a(v). After each v these add up
+to 1 at most, and to 1 where a(v) is the least.
+
+The log-probability of a text is a sum of terms for each word: all occurrences
+of a word, from training and scored texts alike, meet in one of many shards. A
+shard builds the trie of its pairs, looks its occurrences up in it, and returns
+a sum for each text. A shard knows c(v) of its own words, so it also adds the
+term log(c(v) + a(v)) of the pair that v begins. What it lacks is a(v) for the
+new pairs that end in its words: it returns their first words with the text,
+and a join with the vocabulary adds those terms. No task needs the whole model,
+which grows with the corpus.
+
+Words that would fill a shard are split by the word before. There are at most
+eight for each shard; all shards get their counts.
 """
 
 from __future__ import annotations
@@ -30,8 +35,6 @@ from panelprop.session import shared_root
 START, END = mix(np.array([101, 102], np.uint64))
 #: Word occurrences of a shard, and the least a(v).
 SHARD_WORDS, PRIOR = 3_000_000, 10.0
-#: Every shard gets the counts of words that are at least one in so many; there can be no more words than that.
-FREQUENT = 1_000_000
 _CONTEXT = np.uint64((1 << CONTEXT_BITS) - 1)
 
 
@@ -104,35 +107,22 @@ def score_texts(df: DataFrame, train: Column, text: str = "text") -> DataFrame:
     shards = total * 5 // 4 // SHARD_WORDS + 1
     parts = 4 * shards  # of the texts, to add up what the shards found
     end = int(END.view(np.int64))
-    top = vocabulary.where((F.col("n") * FREQUENT >= total) | (F.col("word") == end)).toArrow()
+    top = vocabulary.where((F.col("n") * (8 * shards) > total) | (F.col("word") == end)).toArrow()
     words, counts = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy().astype(np.uint64)
     ends = int(counts[words == END].sum())
     known = np.stack([np.append(words, START), np.append(counts, np.uint64(ends))], axis=1)  # each text has one start
     known = known[np.argsort(known[:, 0])]
     growth = np.log(max(distinct, 2)) / np.log(max(total, 3))  # different words grow with all words to this power
     weights = np.maximum(PRIOR, known[:, 1].astype(float) ** growth)
-    often = known[known[:, 1] * np.uint64(8 * shards) > total, 0]
     start = weights[np.searchsorted(known[:, 0], START)]
     by_context = np.argsort(known[:, 0] & _CONTEXT)
     contexts_known, context_weights = (known[:, 0] & _CONTEXT)[by_context], weights[by_context]
     mass = total + 0.5 * (distinct + 1)
 
     def shard_of(now: np.ndarray, before: np.ndarray) -> np.ndarray:
-        spread = np.where(np.isin(now, often), mix(now ^ before), now)
+        spread = np.where(np.isin(now, known[:, 0]), mix(now ^ before), now)
         return (spread >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
 
-    def find_contexts(batches):
-        """The less frequent words that words of each shard follow."""
-        for batch in small_batches(batches, "text", 8 << 20):
-            now, before, _ = _occurrences(batch.column("text"))
-            rare = ~np.isin(before, known[:, 0])
-            before, shard = before[rare], shard_of(now[rare], before[rare])
-            order = np.lexsort((before, shard))
-            before, shard = before[order], shard[order]
-            new = np.ones(len(order), bool)
-            new[1:] = (np.diff(before) != 0) | (np.diff(shard) != 0)
-            yield pa.RecordBatch.from_arrays([pa.array(shard[new].astype(np.int64)), pa.array(before[new].view(np.int64))], ["shard", "word"])
-
     def deal(batches):
         for batch in small_batches(batches, "text", 8 << 20):
             now, before, owner = _occurrences(batch.column("text"))
@@ -146,11 +136,7 @@ def score_texts(df: DataFrame, train: Column, text: str = "text") -> DataFrame:
                 packed = _pack(now[a:b], before[a:b], owner[a:b], keys, marks)
                 yield pa.RecordBatch.from_arrays([pa.array(shard[a : a + 1]), *[pa.array([x], pa.binary()) for x in packed]], ["shard", *_PACKED])
 
-    def score(table: pa.Table, rest: pa.Table) -> pa.Table:
-        more, at = np.unique(rest["word"].to_numpy().view(np.uint64) & _CONTEXT, return_index=True)
-        more_weights = np.maximum(PRIOR, rest["n"].to_numpy()[at].astype(float) ** growth)
-        places = np.searchsorted(contexts_known, more)
-        all_contexts, all_weights = np.insert(contexts_known, places, more), np.insert(context_weights, places, more_weights)
+    def score(table: pa.Table) -> pa.Table:
         words, runs, context, text, keys, marks = _unpack(table)
         words, node = np.unique(words, return_inverse=True)
         node = np.repeat(node, runs)
@@ -169,45 +155,61 @@ def score_texts(df: DataFrame, train: Column, text: str = "text") -> DataFrame:
         pairs, held = pair[order[first]], count > 0
         del pair  # the arrays below are as long again
 
-        def parts_of(some: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            """Word number and context of pairs, and what the pair has without being seen."""
-            nodes, contexts = (some >> np.uint64(CONTEXT_BITS)).astype(np.int64), some & _CONTEXT
-            at = np.minimum(np.searchsorted(all_contexts, contexts), len(all_contexts) - 1)
-            return nodes, contexts, share[nodes] * np.where(all_contexts[at] == contexts, all_weights[at], PRIOR)
-
-        nodes, contexts, smooth = parts_of(pairs[held])
-        trie = Trie.build(words, nodes, contexts, np.log10(count[held] + smooth))
-        del nodes, contexts, smooth, held, count
-        value = np.empty(len(pairs), np.float32)
+        nodes, contexts = (pairs >> np.uint64(CONTEXT_BITS)).astype(np.int64), pairs & _CONTEXT
+        trie = Trie.build(words, nodes[held], contexts[held], np.log10(count[held] + PRIOR * share[nodes[held]]))
+        del held, count
+        value, new = np.empty(len(pairs), np.float32), np.empty(len(pairs), bool)
         for begin in range(0, len(pairs), _LOOKUP):
-            nodes, contexts, smooth = parts_of(pairs[begin : begin + _LOOKUP])
-            found = trie.lookup(words[nodes], contexts)
-            value[begin : begin + _LOOKUP] = np.where(np.isnan(found), np.log10(smooth), found)
+            part = slice(begin, begin + _LOOKUP)
+            found = trie.lookup(words[nodes[part]], contexts[part])
+            at = np.minimum(np.searchsorted(contexts_known, contexts[part]), len(contexts_known) - 1)
+            listed = contexts_known[at] == contexts[part]
+            value[part] = np.where(np.isnan(found), np.log10(share[nodes[part]] * np.where(listed, context_weights[at], 1.0)), found)
+            new[part] = np.isnan(found) & ~listed  # their a(v) is added later
+        del nodes, contexts
+        times = np.diff(np.append(first, len(order)))
+        lacking = order[np.repeat(new, times)]
         terms = np.empty(len(order))
-        terms[order] = np.repeat(value, np.diff(np.append(first, len(order))))
+        terms[order] = np.repeat(value, times)
 
         end = words[node] == END
         terms -= np.where(end, np.log10(ends + start), np.log10(single + follow)[node])  # a text's start counts with its end
         add = lambda x, kind: np.bincount(text, weights=x, minlength=len(keys)).astype(kind)
         sums = [*(add(x, np.int32) for x in (None, single[node] > 0, end)), *(add(x, np.float32) for x in (np.log10(share)[node], terms))]
-        part = (mix(keys.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
-        order = np.argsort(part, kind="stable")
-        cuts = np.searchsorted(part[order], np.arange(parts + 1))
-        return pa.table({"part": range(parts)} | {name: pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(x[order])) for name, x in zip(_SUMS, (keys, *sums))})
+
+        def by_part(owners: np.ndarray, columns: dict[str, np.ndarray]) -> dict[str, pa.Array]:
+            """The columns as one list for each part of the texts."""
+            part = (mix(owners.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            cuts = pa.array(np.searchsorted(part[order], np.arange(parts + 1)), pa.int32())
+            return {name: pa.ListArray.from_arrays(cuts, pa.array(x[order])) for name, x in columns.items()}
+
+        owners = keys[text[lacking]]
+        gaps = by_part(owners, {"owners": owners, "gaps": context[lacking].view(np.int64)})
+        return pa.table({"part": range(parts)} | by_part(keys, dict(zip(_SUMS, (keys, *sums)))) | gaps)
 
     def total_up(table: pa.Table) -> pa.Table:
         columns = {name: pc.list_flatten(table[name]) for name in _SUMS}
         columns |= {name: column.cast(_TOTALS[name]) for name, column in columns.items()}
-        grouped = pa.table(columns).group_by("key").aggregate([(name, "sum") for name in list(_SUMS)[1:]])
-        return grouped.rename_columns([name.removesuffix("_sum") for name in grouped.column_names]).select(list(_SUMS))
+        grouped = pa.table(columns).group_by("key").aggregate([(name, "sum") for name in list(_SUMS)[1:]]).sort_by("key")
+        grouped = grouped.rename_columns([name.removesuffix("_sum") for name in grouped.column_names]).select(list(_SUMS))
+        owners, gaps = (pc.list_flatten(table[name]).to_numpy() for name in ("owners", "gaps"))
+        order = np.argsort(owners)
+        cuts = np.append(np.searchsorted(owners[order], grouped["key"].to_numpy()), len(order))
+        return grouped.append_column("gaps", pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(gaps[order])))
 
     packed = texts.mapInArrow(deal, "shard long, " + ", ".join(f"{c} binary" for c in _PACKED))
-    heavier = vocabulary.where(F.col("n") > float(PRIOR ** (1 / growth)))  # a(v) of others is the least
-    rest = texts.select("text").mapInArrow(find_contexts, "shard long, word long").join(heavier, "word").select("shard", "word", "n")
-    scored = packed.groupBy("shard").cogroup(rest.groupBy("shard")).applyInArrow(score, "part long, " + ", ".join(f"{c} array<{kind}>" for c, kind in _SUMS.items()))
-    sums = scored.groupBy("part").applyInArrow(total_up, "key long, tokens long, known long, copies long, base double, pairs double")
-    each = lambda c: F.col(c) / F.col("copies")
-    return df.select(key.alias("key"), *kept).join(sums, "key").select(
+    lists = ", ".join(f"{c} array<{kind}>" for c, kind in _SUMS.items())
+    scored = packed.groupBy("shard").applyInArrow(score, f"part long, {lists}, owners array<long>, gaps array<long>")
+    sums = scored.groupBy("part").applyInArrow(total_up, "key long, tokens long, known long, copies long, base double, pairs double, gaps array<long>").checkpoint()
+
+    counts = vocabulary.groupBy(F.col("word").bitwiseAND(int(_CONTEXT)).alias("gap")).agg(F.max("n").alias("n"))
+    weight = F.greatest(F.lit(PRIOR), F.pow(F.coalesce("n", F.lit(0)).cast("double"), F.lit(float(growth))))
+    later = sums.select("key", F.explode("gaps").alias("gap")).join(counts, "gap", "left").groupBy("key").agg(F.sum(F.log10(weight)).alias("later"))
+    sums = sums.drop("gaps").join(later, "key", "left").withColumn("pairs", F.col("pairs") + F.coalesce("later", F.lit(0.0)))
+    sums = sums.select([F.col(c).alias(f"_text_{c}") for c in sums.columns])  # ``df`` may have columns of these names
+    each = lambda c: F.col(f"_text_{c}") / F.col("_text_copies")
+    return df.select(key.alias("_text_key"), *kept).join(sums, "_text_key").select(
         *[c for c in kept], each("tokens").cast("long").alias("n_tokens"), each("known").cast("long").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), each("base").alias("base_score"), each("pairs").alias("score"),
     )

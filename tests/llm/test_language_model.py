@@ -31,8 +31,8 @@ def test_trie_finds_values_by_word_and_context():
     assert np.allclose(got, [-1.0, np.nan, np.nan, np.nan, -7.0], atol=1e-3, equal_nan=True)
 
 
-@pytest.mark.parametrize("shard, frequent", [(4_000_000, 1_000_000), (900, 20), (900, 1000)])
-def test_scores_equal_plain_counting(spark, monkeypatch, shard, frequent):
+@pytest.mark.parametrize("shard", [4_000_000, 5000, 900])
+def test_scores_equal_plain_counting(spark, monkeypatch, shard):
     monkeypatch.setattr(language_model, "SHARD_WORDS", shard)
     rows = odd_rows() + [(100 + i, prose(i % 20, 60), "s", "old") for i in range(60)]
     tokens = lambda t: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) + [None]
@@ -43,7 +43,6 @@ def test_scores_equal_plain_counting(spark, monkeypatch, shard, frequent):
             single.update(words)
             pairs.update(zip([0, *words], words))
     total, mass = sum(single.values()), sum(single.values()) + 0.5 * (len(single) + 1)
-    monkeypatch.setattr(language_model, "FREQUENT", frequent)
     growth = math.log(len(single)) / math.log(total)
     weight = lambda v: max(10, single[v or None] ** growth)  # whether or not v is frequent
     got = language_model.score_texts(spark.createDataFrame(rows, SCHEMA), F.col("doc_id") % 3 != 0).collect()
@@ -52,7 +51,8 @@ def test_scores_equal_plain_counting(spark, monkeypatch, shard, frequent):
     for r in got:
         words = tokens(texts[r.doc_id])
         p = {w: (single[w] + 0.5) / mass for w in words}
-        score = sum(math.log10((pairs[v, w] + weight(v) * p[w]) / (single[v or None] + weight(v))) for v, w in zip([0, *words], words))
+        share = lambda v, w: pairs[v, w] + 10 * p[w] if pairs[v, w] else weight(v) * p[w]
+        score = sum(math.log10(share(v, w) / (single[v or None] + weight(v))) for v, w in zip([0, *words], words))
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(single[w] > 0 for w in words), total)
         assert r.base_score == pytest.approx(sum(math.log10(p[w]) for w in words), rel=1e-6)
         assert r.score == pytest.approx(score, abs=1e-4 * len(words) + 1e-6)
@@ -63,3 +63,9 @@ def test_nothing_to_learn_from(spark):
     rows = language_model.score_texts(docs, F.lit(False)).collect()
     assert {(r.doc_id, r.n_tokens, r.n_known, r.train_tokens) for r in rows} == {(1, 3, 0, 0), (2, 1, 0, 0)}
     assert language_model.score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_columns_with_names_of_inner_ones_are_kept(spark):
+    docs = spark.createDataFrame([(1, "a b", 5, 6, 7)], "doc_id long, text string, key int, tokens int, copies int")
+    row = language_model.score_texts(docs, F.lit(True)).first()
+    assert (row.key, row.tokens, row.copies, row.n_tokens) == (5, 6, 7, 3)
