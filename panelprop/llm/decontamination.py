@@ -1,41 +1,47 @@
 """Finds benchmark items in training texts, also with some words exchanged.
 
 A spaced seed looks at some positions of a short run of words and ignores the
-others, so runs that differ only at ignored positions hash alike. Every run of
-every text is looked up among the benchmark's runs; around each hit the text
-is laid beside the item, word against word, and the best-matching stretch of
-that overlap decides.
+others, so runs that differ only at ignored positions hash alike. The seed
+hashes of texts and items are joined. Each text that shares one with an item is
+then laid beside that item around each common hash, word against word, and the
+best-matching stretch of that overlap decides.
+
+Texts have about four hashes a word. A bit map of the items' hashes, of bounded
+size, first drops nearly all of those that no item has.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from panelprop.llm.frames import add_columns
-from panelprop.llm.words import Words, find_words, mix
+from panelprop.llm.words import Words, find_words, mix, small_batches
+from panelprop.operators.joins import skew_safe_join
+from panelprop.session import run_folder
 
 #: Seeds: 1 looks at a word, 0 ignores it. Between them they find passages in
 #: which every third, fourth, fifth or a later word is exchanged.
 SEEDS = ("11111", "1110111", "110111", "11011011")
-_FILTER_BITS = 22
-#: Benchmark text that is compared in one pass over the training texts.
-BLOCK_BYTES = 32 << 20
+#: The least and most bits of the map of hashes: 512 KB and 16 MB. A fuller map drops less; results stay the same.
+MAP_BITS = 1 << 22, 1 << 27
+#: Items that a text is compared with at a time.
+ITEMS = 1000
+
 
 class Index(NamedTuple):
-    """Words of a block of items and their seed hashes, sorted."""
+    """Words of some items and their seed hashes, sorted."""
 
     words: np.ndarray
     first: np.ndarray
     keys: np.ndarray
     places: np.ndarray
-    filter: np.ndarray  # which low bits of keys occur
 
 
 def seed_hashes(words: Words, seed: str, salt: int) -> tuple[np.ndarray, np.ndarray]:
@@ -57,9 +63,7 @@ def build_index(texts: pa.Array, seeds: tuple[str, ...] = SEEDS) -> Index:
     found = [seed_hashes(words, seed, k) for k, seed in enumerate(seeds)]
     keys, places = (np.concatenate(x) for x in zip(*found))
     order = np.argsort(keys, kind="stable")
-    present = np.zeros(1 << _FILTER_BITS, bool)
-    present[keys & np.uint64(len(present) - 1)] = True
-    return Index(words.hashes, words.first, keys[order], places[order], present)
+    return Index(words.hashes, words.first, keys[order], places[order])
 
 
 def _best_stretch(same: np.ndarray) -> tuple[int, int]:
@@ -76,10 +80,9 @@ def overlaps(words: Words, index: Index, seeds: tuple[str, ...] = SEEDS) -> dict
     here, there = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for k, seed in enumerate(seeds):
         keys, at = seed_hashes(words, seed, k)
-        maybe = np.flatnonzero(index.filter[keys & np.uint64(len(index.filter) - 1)])
-        low, high = (np.searchsorted(index.keys, keys[maybe], side) for side in ("left", "right"))
+        low, high = (np.searchsorted(index.keys, keys, side) for side in ("left", "right"))
         many = high - low
-        here.append(np.repeat(at[maybe], many))
+        here.append(np.repeat(at, many))
         there.append(index.places[np.repeat(high - np.cumsum(many), many) + np.arange(many.sum())])
     here, there = np.concatenate(here), np.concatenate(there)
     text, item = (np.searchsorted(first, x, "right") - 1 for first, x in ((words.first, here), (index.first, there)))
@@ -95,23 +98,39 @@ def overlaps(words: Words, index: Index, seeds: tuple[str, ...] = SEEDS) -> dict
     return found
 
 
-def _blocks(benchmark: DataFrame, text: str, item: str, size: int) -> Iterator[tuple[list, list]]:
-    """The benchmark's items on the driver, a bounded block at a time."""
-    ids, texts, held = [], [], 0
-    for row in benchmark.where(F.col(text).isNotNull()).select(item, text).distinct().toLocalIterator(prefetchPartitions=False):
-        ids.append(row[0])
-        texts.append(row[1])
-        held += len(row[1])
-        if held >= size:
-            yield ids, texts
-            ids, texts, held = [], [], 0
-    if ids:
-        yield ids, texts
+def _hashes(df: DataFrame, name: str, seeds: tuple[str, ...], present: np.ndarray | None = None) -> DataFrame:
+    """One row (``name``, key) for each seed hash of each ``text`` of ``df``, of
+    those that the bit map ``present`` holds."""
+
+    def run(batches):
+        for batch in small_batches(batches, "text"):
+            words = find_words(batch.column("text"))
+            for k, seed in enumerate(seeds):
+                keys, at = seed_hashes(words, seed, k)
+                if present is not None:
+                    place = keys & np.uint64(len(present) * 64 - 1)
+                    held = (present[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+                    keys, at = keys[held], at[held]
+                owner = batch.column(name).take(pa.array(np.searchsorted(words.first, at, "right") - 1))
+                yield pa.RecordBatch.from_arrays([owner, pa.array(keys.view(np.int64))], [name, "key"])
+
+    return df.select(name, "text").mapInArrow(run, f"{name} long, key long")
+
+
+def _bit_map(keys: DataFrame) -> np.ndarray:
+    """Which low bits of ``key`` occur, 64 places a number."""
+    least, most = MAP_BITS
+    bits = min(most, max(least, 1 << (16 * keys.count()).bit_length()))
+    place = F.col("key").bitwiseAND(bits - 1)
+    found = keys.groupBy(F.shiftright(place, 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, int(key & 63)))").alias("bits")).toArrow()
+    present = np.zeros(bits // 64, np.uint64)
+    present[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return present
 
 
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", min_words: int = 8, min_percent: int = 50,
-    min_stretch: int = 40, seeds: tuple[str, ...] = SEEDS, block_bytes: int = BLOCK_BYTES,
+    min_stretch: int = 40, seeds: tuple[str, ...] = SEEDS,
 ) -> DataFrame:
     """Append ``leaks`` to each document: the items it holds, with how much of them.
 
@@ -123,24 +142,39 @@ def find_leaks(
     Each entry has the item's id, the number of matched words and the text's
     first matching word. Words are split at ASCII white space, A-Z lower-cased.
     Null or empty texts and items hold nothing. All rows are kept, repeated
-    ones too; a column named ``leaks`` is replaced. A benchmark of more than
-    ``block_bytes`` is compared in as many passes over the texts.
+    ones too; a column named ``leaks`` is replaced.
     """
+    folder = run_folder(docs.sparkSession, "leaks")
+    docs = docs.drop("leaks")
+    texts = docs.select(F.xxhash64(text).alias("doc"), F.col(text).alias("text"))
+    items = benchmark.where(F.col(text).isNotNull()).select(F.col(item).alias("item"), F.col(text).alias("text")).distinct()
+    items = items.withColumn("entry", F.xxhash64("item", "text")).checkpoint()
+    keys = _hashes(items, "entry", seeds).distinct().checkpoint()
+    hits = _hashes(texts, "doc", seeds, _bit_map(keys)).distinct().checkpoint()
+    pairs = skew_safe_join(hits, keys, ["key"], "inner").select("doc", "entry").distinct().checkpoint()
+
+    # Small tables are written, so that their size is known and texts need not be shuffled to meet them.
+    blocks = pairs.groupBy("doc").agg(F.ceil(F.count(F.lit(1)) / ITEMS).alias("blocks"))
+    named = skew_safe_join(pairs, items.withColumnRenamed("text", "words"), ["entry"], "inner").join(blocks, "doc")
+    named.groupBy("doc", F.pmod("entry", "blocks").alias("block")).agg(F.collect_list(F.struct("item", "words")).alias("items")).write.parquet(f"{folder}/pairs")
+    wanted = docs.sparkSession.read.parquet(f"{folder}/pairs").select("doc", "items")
+
     kind = benchmark.schema[item].dataType
     fields = f"struct<item:{kind.simpleString()},matched:bigint,start:bigint>"
     entry = pa.list_(pa.struct([("item", to_arrow_type(kind)), ("matched", pa.int64()), ("start", pa.int64())]))
-    docs = docs.drop("leaks").withColumn("leaks", F.array().cast(f"array<{fields}>"))
-    for ids, texts in _blocks(benchmark, text, item, block_bytes):
-        index = build_index(pa.array(texts, pa.string()), seeds)
-
-        def compute(batch, ids=ids, index=index):
-            leaks = [[] for _ in range(batch.num_rows)]
-            for (t, i), (matched, start, most) in overlaps(find_words(batch.column(text)), index, seeds).items():
-                needed = max(min(min_words, len(matched)), len(matched) * min_percent / 100)
-                if matched.sum() >= needed or most >= min_stretch:
-                    leaks[t].append({"item": ids[i], "matched": int(matched.sum()), "start": start})
-            return [pa.array(leaks, entry)]
-
-        docs = add_columns(docs, f"_found array<{fields}>", lambda compute=compute: compute, text)
-        docs = docs.withColumn("leaks", F.concat("leaks", "_found")).drop("_found")
-    return docs
+
+    def compare(batch):
+        some = pc.list_flatten(batch.column("items"))
+        near = pa.table({"item": some.field("item"), "words": some.field("words")}).group_by(["item", "words"]).aggregate([])
+        index, leaks = build_index(near["words"].combine_chunks(), seeds), [[] for _ in range(batch.num_rows)]
+        for (t, i), (matched, start, most) in overlaps(find_words(batch.column("text")), index, seeds).items():
+            needed = max(min(min_words, len(matched)), len(matched) * min_percent / 100)
+            if matched.sum() >= needed or most >= min_stretch:
+                leaks[t].append({"item": near["item"][i].as_py(), "matched": int(matched.sum()), "start": start})
+        return [pa.array(leaks, entry)]
+
+    found = add_columns(texts.join(wanted, "doc"), f"leaks array<{fields}>", lambda: compare)
+    found = found.select("doc", F.explode("leaks").alias("leak")).distinct().groupBy(F.col("doc").alias("_doc")).agg(F.collect_list("leak").alias("leaks"))
+    found.write.parquet(f"{folder}/leaks")
+    found = docs.sparkSession.read.parquet(f"{folder}/leaks")
+    return docs.join(found, F.xxhash64(text) == F.col("_doc"), "left").select(*docs.columns, F.coalesce("leaks", F.array().cast(f"array<{fields}>")).alias("leaks"))

@@ -50,7 +50,40 @@ def test_long_parts_and_short_items_are_leaks(spark):
     assert got == {0: [(1, 90)], 1: [(2, 5)], 2: [], 3: [], 4: []}
 
 
-def test_leaks_are_found_with_exchanged_words_and_clean_texts_are_not(spark):
+def plain_leaks(text: str, items: dict[int, str]) -> list[tuple]:
+    """Items of a text by laying each beside it in every position."""
+    words, found = text.lower().split(), []
+    for i, item in items.items():
+        item, matched, starts, most = item.lower().split(), set(), [], 0
+        for shift in range(-len(item), len(words)):
+            same = {k: words[k + shift] == item[k] for k in range(len(item)) if 0 <= k + shift < len(words)}
+            if not any(all(same.get(k + j, False) for j, seen in enumerate(seed) if seen == "1") and k + len(seed) - 1 in same for seed in decontamination.SEEDS for k in same):
+                continue
+            stretches = [(a, b) for a in same for b in range(a + 1, max(same) + 2)]
+            a, b = min(stretches, key=lambda x: (-sum(1 if same[k] else -1 for k in range(*x)), x[1], x[0]))
+            matched |= {k for k in range(a, b) if same[k]}
+            starts.append(a + shift)
+            most = max(most, sum(same[k] for k in range(a, b)))
+        if starts and (len(matched) >= max(min(8, len(item)), len(item) / 2) or most >= 40):
+            found.append((i, len(matched), min(starts)))
+    return found
+
+
+def test_leaks_equal_those_of_all_positions(spark, monkeypatch):
+    # Made up of few words, so that texts and items have many runs in common.
+    pick = random.Random(3)
+    draw = lambda n: " ".join(pick.choice("one two three".split()) for _ in range(n))
+    items = {i: draw(pick.randrange(5, 24)) for i in range(12)}
+    texts = [draw(pick.randrange(0, 50)) for _ in range(40)]
+    docs, benchmark = (spark.createDataFrame(list(x), "item_id long, text string") for x in (enumerate(texts), items.items()))
+    monkeypatch.setattr(decontamination, "ITEMS", 2)
+    got = decontamination.find_leaks(docs.union(docs), benchmark).collect()
+    assert len(got) == 80 and sum(len(r.leaks) for r in got) > 80
+    for r in got:
+        assert sorted(tuple(x) for x in r.leaks) == plain_leaks(texts[r.item_id], items)
+
+
+def test_leaks_are_found_with_exchanged_words_and_clean_texts_are_not(spark, monkeypatch):
     items = [(i, " ".join(f"q{i}w{k}" for k in range(12 + i))) for i in range(10)] + [(50, None), (51, ""), (52, "two words")]
     rows, want = [], {}
     for i, item in items[:10]:
@@ -60,8 +93,9 @@ def test_leaks_are_found_with_exchanged_words_and_clean_texts_are_not(spark):
             want[len(rows) - 1] = [i]
     rows += [(len(rows) + k, prose(90 + k, 300)) for k in range(5)] + [(900, None), (901, "")]
     docs, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
-    for block in (32 << 20, 100):  # one pass, and several
-        found = decontamination.find_leaks(docs, benchmark, block_bytes=block).collect()
+    for bits in (decontamination.MAP_BITS, (64, 64)):  # the second map is full
+        monkeypatch.setattr(decontamination, "MAP_BITS", bits)
+        found = decontamination.find_leaks(docs, benchmark).collect()
         assert len(found) == len(rows)
         assert {r.doc_id: [x["item"] for x in r.leaks] for r in found if r.leaks} == want
     assert all(not r.leaks for r in decontamination.find_leaks(docs, benchmark.limit(0)).collect())
