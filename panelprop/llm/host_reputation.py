@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelprop.operators.joins import skew_safe_join
 from panelprop.session import shared_root
 
 #: Bounds of a prior's weight, in pages.
@@ -129,5 +130,5 @@ def judge_pages(
     mean = alpha / (alpha + beta)
     bounds = shares.select("host", (mean - deviations * F.sqrt(mean * (1 - mean) / (alpha + beta + 1))).alias("share_bound"))
     by_host = F.when((F.col("share_bound") >= min_share) & (F.col("host") != ""), "allow").otherwise("block")
-    out = judged.join(bounds, "host")
+    out = skew_safe_join(judged, bounds, ["host"], "inner", spread_by=address.columns)  # one host may have most pages
     return out.select(*address.columns, F.col("_rule.rule").alias("rule"), F.coalesce("_rule.verdict", by_host).alias("verdict"), "share_bound")

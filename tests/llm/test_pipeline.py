@@ -20,3 +20,11 @@ def test_stages_take_effect_and_keep_clean_documents(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, str(tmp_path)).columns == docs.columns
         assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
+
+
+def test_repeated_rows_stay_once(spark, tmp_path):
+    # Made up: one row twice, one id with two texts, two rows without an id.
+    rows = [(1, prose(1, 50)), (1, prose(1, 50)), (2, prose(2, 50)), (2, prose(3, 50)), (3, prose(1, 50)), (None, prose(4, 50)), (None, prose(4, 50)), (4, None), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, str(tmp_path)).collect()
+    assert sorted(str(r.doc_id) for r in kept) == ["1", "2", "2", "4", "None", "None"]
