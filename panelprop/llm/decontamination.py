@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from panelprop.llm.frames import add_columns
+from panelprop.llm.frames import add_columns, stored
 from panelprop.llm.words import Words, find_words, mix, small_batches
 from panelprop.operators.joins import skew_safe_join
-from panelprop.session import run_folder
+from panelprop.session import shared_root
 
 #: Seeds: 1 looks at a word, 0 ignores it. Between them they find passages in
 #: which every third, fourth, fifth or a later word is exchanged.
@@ -144,7 +144,7 @@ def find_leaks(
     Null or empty texts and items hold nothing. All rows are kept, repeated
     ones too; a column named ``leaks`` is replaced.
     """
-    folder = run_folder(docs.sparkSession, "leaks")
+    shared_root(docs.sparkSession)  # checkpoints go to the shared folder
     docs = docs.drop("leaks")
     texts = docs.select(F.xxhash64(text).alias("doc"), F.col(text).alias("text"))
     items = benchmark.where(F.col(text).isNotNull()).select(F.col(item).alias("item"), F.col(text).alias("text")).distinct()
@@ -153,11 +153,9 @@ def find_leaks(
     hits = _hashes(texts, "doc", seeds, _bit_map(keys)).distinct().checkpoint()
     pairs = skew_safe_join(hits, keys, ["key"], "inner").select("doc", "entry").distinct().checkpoint()
 
-    # Small tables are written, so that their size is known and texts need not be shuffled to meet them.
     blocks = pairs.groupBy("doc").agg(F.ceil(F.count(F.lit(1)) / ITEMS).alias("blocks"))
     named = skew_safe_join(pairs, items.withColumnRenamed("text", "words"), ["entry"], "inner").join(blocks, "doc")
-    named.groupBy("doc", F.pmod("entry", "blocks").alias("block")).agg(F.collect_list(F.struct("item", "words")).alias("items")).write.parquet(f"{folder}/pairs")
-    wanted = docs.sparkSession.read.parquet(f"{folder}/pairs").select("doc", "items")
+    wanted = named.groupBy("doc", F.pmod("entry", "blocks").alias("block")).agg(F.collect_list(F.struct("item", "words")).alias("items"))
 
     kind = benchmark.schema[item].dataType
     fields = f"struct<item:{kind.simpleString()},matched:bigint,start:bigint>"
@@ -173,8 +171,6 @@ def find_leaks(
                 leaks[t].append({"item": near["item"][i].as_py(), "matched": int(matched.sum()), "start": start})
         return [pa.array(leaks, entry)]
 
-    found = add_columns(texts.join(wanted, "doc"), f"leaks array<{fields}>", lambda: compare)
+    found = add_columns(texts.join(stored(wanted.drop("block"), "items-to-compare"), "doc"), f"leaks array<{fields}>", lambda: compare)
     found = found.select("doc", F.explode("leaks").alias("leak")).distinct().groupBy(F.col("doc").alias("_doc")).agg(F.collect_list("leak").alias("leaks"))
-    found.write.parquet(f"{folder}/leaks")
-    found = docs.sparkSession.read.parquet(f"{folder}/leaks")
-    return docs.join(found, F.xxhash64(text) == F.col("_doc"), "left").select(*docs.columns, F.coalesce("leaks", F.array().cast(f"array<{fields}>")).alias("leaks"))
+    return docs.join(stored(found, "leaks"), F.xxhash64(text) == F.col("_doc"), "left").select(*docs.columns, F.coalesce("leaks", F.array().cast(f"array<{fields}>")).alias("leaks"))

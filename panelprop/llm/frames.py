@@ -1,4 +1,4 @@
-"""Columns computed from texts, added to a DataFrame in Arrow batches."""
+"""Columns computed from texts in Arrow batches, and small tables that meet texts."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from panelprop.llm.words import small_batches
+from panelprop.session import run_folder
 
 
 def add_columns(
@@ -31,3 +32,13 @@ def add_columns(
             yield pa.RecordBatch.from_arrays([batch.column(n) for n in names] + list(compute(batch)), names + new.names)
 
     return df.mapInArrow(run, StructType(kept + new.fields))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, written to the shared folder and read back.
+
+    Spark then knows their size: joined with texts they are broadcast if they
+    are small, and the texts need no shuffle; otherwise both are shuffled."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
