@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelprop.llm import byte_bpe, decontamination, jaccard_join, line_frequency, quality_classifier
+from panelprop.llm.frames import stored
 from panelprop.llm.queries import MIN_QUALITY, bpe_ranks, quality_model
 from panelprop.session import run_folder
 from panelprop.sources.tables import read_table
@@ -32,8 +33,10 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Of rows with the same id and text one stays. Rows without an id all stay."""
     groups = jaccard_join.similar_groups(docs).select("doc_id", "component_id").checkpoint()
-    kept = docs.join(groups.where("component_id < doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+    copies = stored(groups.where("component_id < doc_id").select("doc_id"), "copies")
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = stored(repeated, "repeated-ids")
     if repeated.isEmpty():
         return kept
     return kept.join(repeated, "doc_id", "left_anti").unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
