@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelprop.operators import calibration as cal
+from panelprop.operators import neighbours
 from panelprop.operators.household import household_table
 from panelprop.operators.neighbours import k_nearest
 from panelprop.operators.oversampling import smote
@@ -264,3 +265,21 @@ def test_skew_safe_join_equals_plain_join(spark):
         got = skew_safe_join(left, right, ["k", "p"], how, salts=8, hot=found)
         exp = left.join(right, ["k", "p"], how)
         assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, exp.collect()), key=str)
+
+
+def test_neighbour_search_sends_rows_to_cells_not_to_each_group():
+    rng = np.random.default_rng(4)
+    pivots, x = rng.normal(size=(64, 8)), rng.normal(size=(20, 8))
+    groups = neighbours._Groups(pivots, np.full(64, 9.0), np.arange(64, dtype=np.int32) // 16)
+    rows = pa.RecordBatch.from_pydict({"id": np.arange(20), "vec": x.tolist(), "home": np.zeros(20, np.int32), "limit": np.full(20, 1.0)})
+    sent = pa.Table.from_batches(neighbours._other_cells(groups)([rows])).to_pandas()
+    assert sorted(zip(sent["id"], sent["cell"])) == [(i, cell) for i in range(20) for cell in (1, 2, 3)]
+
+
+def test_k_nearest_leaves_out_vectors_with_missing_numbers(spark):
+    x = _vectors(50, 3, 8).tolist()
+    broken = [(100 + i, [1.0, odd, 0.0]) for i, odd in enumerate([None, float("nan"), float("inf")] * 8)]
+    df = spark.createDataFrame([*enumerate(x), *broken], "vec_id long, features array<double>")
+    whole = spark.createDataFrame([*enumerate(x)], "vec_id long, features array<double>")
+    found = [sorted(map(tuple, k_nearest(rows, rows, 3, block_rows=8).collect())) for rows in (df, whole)]
+    assert found[0] == found[1] and len(found[0]) == 150
