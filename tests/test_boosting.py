@@ -6,6 +6,7 @@ from math import factorial
 import numpy as np
 import pytest
 
+from panelprop.operators import blocks, trees
 from panelprop.operators import models as mdl
 from panelprop.operators.attribution import tree_shapley
 from panelprop.operators.boosting import BoostedTrees, Boosting, fit_boosted_trees, fit_decision_tree
@@ -136,3 +137,14 @@ def test_tree_attributions_equal_all_coalitions(spark):
             gain = lambda c: value(row, tuple(sorted((*c, j)))) - value(row, c)
             want = sum(factorial(len(c)) * factorial(n - len(c) - 1) / factorial(n) * gain(c) for c in sets)
             assert r["values"][j] == pytest.approx(want, abs=1e-9)
+
+
+def test_more_rows_fill_partitions_before_there_are_more():
+    assert [blocks.partitions(n) for n in (0, 25_000, 60_000, 1_000_000)] == [1, 1, 3, 40]
+    assert blocks.partitions(9_000_000) == 48 and blocks.partitions(40_000_000) == 200
+
+
+def test_sums_have_room_for_the_bins_of_each_feature_only():
+    x, node = np.array([[0, 2], [1, 0], [1, 2]], np.uint8), np.array([0, 1, 1])
+    sums = trees._add_by_bin(x, node, [np.array([1.0, 2.0, 4.0])], 2, np.array([2, 3]))
+    assert sums.tolist() == [[[1, 0, 0, 0, 1], [0, 6, 2, 0, 4]]]
