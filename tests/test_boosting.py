@@ -5,10 +5,11 @@ from math import factorial
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from panelprop.operators import blocks, trees
 from panelprop.operators import models as mdl
-from panelprop.operators.attribution import tree_shapley
+from panelprop.operators.attribution import sampled_shapley, tree_shapley
 from panelprop.operators.boosting import BoostedTrees, Boosting, fit_boosted_trees, fit_decision_tree
 
 
@@ -148,3 +149,13 @@ def test_sums_have_room_for_the_bins_of_each_feature_only():
     x, node = np.array([[0, 2], [1, 0], [1, 2]], np.uint8), np.array([0, 1, 1])
     sums = trees._add_by_bin(x, node, [np.array([1.0, 2.0, 4.0])], 2, np.array([2, 3]))
     assert sums.tolist() == [[[1, 0, 0, 0, 1], [0, 6, 2, 0, 4]]]
+
+
+def test_sampled_attributions_shuffle_steps_once_and_without_vectors(spark, capsys):
+    rows, _, _ = _table(spark, 50)
+    keyed = rows.withColumn("key", F.monotonically_increasing_id()).localCheckpoint()
+    values = sampled_shapley(mdl.fit_classifier(mdl.boosted_trees(rounds=2), rows), keyed, "key", [0.0] * 4, 2)
+    values.explain("formatted")
+    shuffles = [part for part in capsys.readouterr().out.split("\n\n") if "Exchange\n" in part]
+    assert len(shuffles) == 1 and "_order" not in shuffles[0]
+    assert values.count() == rows.count() * 4
