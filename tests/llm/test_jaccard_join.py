@@ -58,6 +58,33 @@ def test_equals_all_pairs(spark, monkeypatch, seed, limits):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == _expected(rows) and len(got) == len(rows)
 
 
+def test_comparisons_follow_the_shingles_not_the_keys(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "PART_SHINGLES", 1000)
+    met = spark.createDataFrame([(k, 2, 10) for k in range(500)] + [(900, 40, 2500)], "key long, texts long, shingles long")
+    got = {r["key"]: r for r in jaccard_join.comparisons(met).collect()}
+    assert len(got) == 501 and got[900].parts == 3 and got[900].batch == 900
+    assert all(got[k].parts == 1 and -6 <= got[k].batch < 0 for k in range(500))
+
+
+def test_counts_overlaps_of_many_texts_at_once():
+    """Many texts of one make, few of which are linked: all are compared, none one by one."""
+    pick = np.random.default_rng(5)
+    sets = [np.unique(np.concatenate([np.flatnonzero(pick.random(60) < pick.uniform(0.5, 1)), pick.integers(100, 10**9, 4)])) for _ in range(300)]
+    first = np.cumsum([0, *map(len, sets)])
+    calls, overlaps = [], jaccard_join._overlaps
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(jaccard_join, "_overlaps", lambda *a: calls.append(len(a[2])) or overlaps(*a))
+        found = jaccard_join.linked(np.concatenate(sets), first, np.zeros(300, int), 80)
+    root = list(range(300))
+    for a, b in found:
+        root = [root[a] if r == root[b] else r for r in root]
+    for a in range(300):
+        for b in range(a):
+            both = len(np.intersect1d(sets[a], sets[b]))
+            assert root[a] == root[b] or 100 * both < 80 * (len(sets[a]) + len(sets[b]) - both)
+    assert found and sum(calls) <= 300 and len(calls) < 100
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame(odd_rows(), SCHEMA)
     got = jaccard_join.similar_groups(docs).collect()
