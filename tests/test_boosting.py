@@ -159,3 +159,25 @@ def test_sampled_attributions_shuffle_steps_once_and_without_vectors(spark, caps
     shuffles = [part for part in capsys.readouterr().out.split("\n\n") if "Exchange\n" in part]
     assert len(shuffles) == 1 and "_order" not in shuffles[0]
     assert values.count() == rows.count() * 4
+
+
+def test_indicators_are_added_up_together(monkeypatch):
+    random = np.random.default_rng(3)
+    sizes, node = np.array([2, 5, 2, 1, 2]), np.sort(random.integers(0, 4, 900)) // 2 * 2  # nodes 1 and 3 are empty
+    x = np.stack([random.integers(0, size, 900) for size in sizes], 1).astype(np.uint8)
+    values, passes, bincount = [random.normal(size=900), np.ones(900)], [], np.bincount
+    monkeypatch.setattr(trees, "_PRODUCT_ROWS", 100)
+    monkeypatch.setattr(np, "bincount", lambda *a: passes.append(1) or bincount(*a))
+    got = trees._add_by_bin(x, node, values, 4, sizes)
+    assert len(passes) == 4  # two features with other than two bins, two values
+    first = np.cumsum(sizes) - sizes
+    for n in range(4):
+        for k, size in enumerate(sizes):
+            for b in range(size):
+                own = (node == n) & (x[:, k] == b)
+                assert np.allclose(got[:, n, first[k] + b], [v[own].sum() for v in values])
+
+
+def test_indicators_have_two_bins(spark):
+    rows = spark.createDataFrame([([float(k % 2), float(k == 7), 3.0],) for k in range(1000)], "features array<double>")
+    assert [e.tolist() for e in trees.bin_edges(rows)] == [[0.0], [0.0], []]
