@@ -58,3 +58,11 @@ def test_unknown_settings_are_errors():
     for wrong in ({"activation": "step"}, {"solver": "newton"}, {"schedule": "daily"}):
         with pytest.raises(ValueError):
             Network(**wrong)
+
+
+def test_slopes_are_taken_for_hidden_units_only(monkeypatch):
+    seen, (activate, slope) = [], ACTIVATIONS["tanh"]
+    monkeypatch.setitem(ACTIVATIONS, "tanh", (activate, lambda a: seen.append(a.shape[1]) or slope(a)))
+    net = Network(hidden=(4, 2), activation="tanh")
+    net.loss_and_gradient(net.start(5), np.ones((3, 5)), np.ones(3), np.ones(3))
+    assert seen == [2, 4]  # not for the five features
