@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from panelprop.operators import blocks, trees
 from panelprop.operators import models as mdl
-from panelprop.operators.attribution import sampled_shapley, tree_shapley
+from panelprop.operators.attribution import _Leaf, sampled_shapley, tree_shapley
 from panelprop.operators.boosting import BoostedTrees, Boosting, fit_boosted_trees, fit_decision_tree
+from panelprop.operators.trees import Tree
 
 
 def _table(spark, n=600, seed=0, parts=3):
@@ -181,3 +182,20 @@ def test_indicators_are_added_up_together(monkeypatch):
 def test_indicators_have_two_bins(spark):
     rows = spark.createDataFrame([([float(k % 2), float(k == 7), 3.0],) for k in range(1000)], "features array<double>")
     assert [e.tolist() for e in trees.bin_edges(rows)] == [[0.0], [0.0], []]
+
+
+def test_ranges_are_checked_on_columns():
+    x = np.array([[0.0, 5.0, 1.0], [2.0, 5.0, 3.0], [2.0, 5.0, 9.0], [np.nan, 5.0, 3.0]])
+    leaf = _Leaf(1.0, [2, 0], np.array([1.0, -np.inf]), np.array([3.0, 1.0]))
+    assert leaf.passed(np.ascontiguousarray(x.T)).tolist() == [2, 1, 0, 1]
+
+
+def test_rows_find_their_leaf():
+    tree = Tree()
+    for _ in range(5):
+        tree.add((0, 0, 0))
+    tree.feature[0], tree.threshold[0], tree.left[0], tree.right[0] = 1, 0.5, 1, 2
+    tree.feature[2], tree.threshold[2], tree.left[2], tree.right[2] = 0, 3.0, 3, 4
+    x = np.array([[9.0, 0.5], [3.0, 0.6], [3.1, 0.6], [np.nan, 7.0]])
+    assert tree.leaf_of(x).tolist() == tree.leaf_of(np.asfortranarray(x)).tolist() == [1, 3, 4, 3]
+    assert len(tree.leaf_of(x[:0])) == 0
