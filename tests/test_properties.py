@@ -283,3 +283,18 @@ def test_k_nearest_leaves_out_vectors_with_missing_numbers(spark):
     whole = spark.createDataFrame([*enumerate(x)], "vec_id long, features array<double>")
     found = [sorted(map(tuple, k_nearest(rows, rows, 3, block_rows=8).collect())) for rows in (df, whole)]
     assert found[0] == found[1] and len(found[0]) == 150
+
+
+def test_neighbour_search_rules_out_groups_of_correlated_vectors():
+    rng = np.random.default_rng(6)
+    mix = rng.normal(size=(4, 30))
+    rows, x = (rng.normal(size=(n, 4)) @ mix for n in (40_000, 50))
+    rows, x = np.vstack([rows, rows[:1]]), np.vstack([x, rows[:1]])
+    axes = neighbours._Axes.of(rows[:5000])
+    block = neighbours._Block(np.arange(len(rows)), rows, axes, 1.0)
+    q, near, found = neighbours._closest(x, np.full(len(x), -1), np.full(len(x), np.inf), block, 5, True)
+    distances = np.stack([((rows - one) ** 2).sum(1) for one in x])
+    nearest = np.argsort(distances, axis=1, kind="stable")[:, :5]
+    assert near.reshape(-1, 5).tolist() == nearest.tolist()
+    limit = found.reshape(-1, 5)[:, -1]
+    assert (block.groups.least(x) <= block.groups.reach(x, limit)).mean() < 0.2
